@@ -125,10 +125,32 @@ def week_start(ts: Column | str) -> Column:
     return F.to_date(F.date_trunc("week", ts))
 
 
+EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
+
+
 def micros(ts: Column | str) -> Column:
-    """Microseconds since the epoch of a zone-less timestamp."""
+    """Microseconds since the epoch of a zone-less timestamp.
+
+    Computed as a plain difference of wall-clock times, so the session time
+    zone (and its daylight-saving jumps) plays no part.
+    """
     ts = F.col(ts) if isinstance(ts, str) else ts
-    return F.unix_micros(ts.cast("timestamp"))
+    return F.timestamp_diff("MICROSECOND", F.expr(EPOCH_NTZ), ts)
+
+
+def as_instant(ts: Column | str) -> Column:
+    """A zone-less timestamp read as a UTC instant (``timestamp``), independent of the session zone.
+
+    Watermarks and stream windows need instants; ``as_wall_clock`` turns the
+    result back.
+    """
+    return F.timestamp_micros(micros(ts))
+
+
+def as_wall_clock(instant: Column | str) -> Column:
+    """Inverse of ``as_instant``: the UTC wall-clock time of an instant, as ``timestamp_ntz``."""
+    instant = F.col(instant) if isinstance(instant, str) else instant
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.expr(EPOCH_NTZ))
 
 
 def seconds_between(start: Column | str, end: Column | str) -> Column:

@@ -26,6 +26,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from classlake.functions.course import micros
+
 
 def _cols(names):
     return [F.col(n) if isinstance(n, str) else n for n in names]
@@ -84,7 +86,7 @@ def trailing_time_counts(df: DataFrame, key: Sequence[str], ts: str, width_us: i
     maps new column names to aggregate expressions.
     """
     key = list(key)
-    t = F.unix_micros(F.col(ts).cast("timestamp"))
+    t = micros(ts)
     bucket = F.floor(t / F.lit(width_us))
     base = df.withColumn("__t", t)
     own = base.withColumn("__bucket", bucket).withColumn("__target", F.lit(True))

@@ -450,3 +450,32 @@ def approx_duration_quantiles(spark: SparkSession, data_dir: str, accuracy: int
         F.percentile_approx("duration_ms", [0.5, 0.9, 0.99], accuracy).alias("q"))
     return a.select("command", F.col("q")[0].alias("q50"), F.col("q")[1].alias("q90"),
                     F.col("q")[2].alias("q99"))
+
+
+def learner_error_digest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A short readable digest of each learner's failures, such as '42P01×12, 42601×3'.
+
+    Counts per (learner, code) are a plain aggregate; the list of codes of one
+    learner (a few distinct values) is formatted by a per-value function.
+    """
+    from classlake.functions.text import error_digest
+    s = statements(spark, data_dir).filter(failed()).select("learner_id", "sqlstate")
+    per = s.groupBy("learner_id", "sqlstate").agg(F.count(F.lit(1)).alias("n"))
+    g = per.groupBy("learner_id").agg(
+        F.collect_list(F.struct(F.col("sqlstate").alias("code"), "n")).alias("pairs"), F.sum("n").alias("total"))
+    return g.select("learner_id", error_digest("pairs").alias("digest"), F.col("total").cast("long"))
+
+
+def slow_statement_page(spark: SparkSession, data_dir: str, page: int = 3, page_size: int = 100) -> DataFrame:
+    """One page of the slowest-first statement listing (OFFSET / LIMIT), with positions from 1.
+
+    Order: duration descending with NULLs last, then log_seq.  Spark keeps a
+    bounded top-(offset + limit) per task, so the page costs no full sort.
+    """
+    s = statements(spark, data_dir).select("log_seq", "learner_id", "duration_ms")
+    order = [F.col("duration_ms").desc_nulls_last(), F.col("log_seq").asc()]
+    top = s.orderBy(*order).limit(page * page_size)
+    w = Window.orderBy(*order)
+    ranked = top.withColumn("position", F.row_number().over(w).cast("int"))
+    return ranked.filter(F.col("position") > (page - 1) * page_size).select(
+        "position", "log_seq", "learner_id", "duration_ms")

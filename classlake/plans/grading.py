@@ -276,3 +276,42 @@ def learner_progress_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return j.select("learner_id", "login", "task_id",
                     F.coalesce("pushes", F.lit(0)).alias("pushes"), "first_push", "final_score",
                     (F.col("first_push") <= F.col("due_at")).alias("started_on_time"))
+
+
+def grade_board_with_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The grade board with each learner's login and name as stored (NULL when unknown)."""
+    board = grade_board(spark, data_dir)
+    l = load(spark, data_dir, "learners").select("learner_id", "login", "full_name")
+    return board.join(l, "learner_id", "left").select(
+        "learner_id", "login", "full_name", "tasks_graded", "total_score", "weighted_pct")
+
+
+def grade_board_csv_export(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Export the named grade board to CSV files and return the rows read back from them."""
+    from classlake.session import scratch_path
+    from classlake.sources.exchange import read_csv, write_csv
+    board = grade_board_with_names(spark, data_dir)
+    target = path or f"{scratch_path(spark, 'grade_board_csv')}"
+    write_csv(board, target)
+    return read_csv(spark, target, board.schema)
+
+
+# Embedded Derby database living inside the Spark JVM.  It is visible only to
+# that one process, so it serves single-machine runs; on a cluster pass the
+# JDBC URL of a shared database instead.
+DERBY_URL = "jdbc:derby:memory:classlake;create=true"
+DERBY_DRIVER = "org.apache.derby.jdbc.EmbeddedDriver"
+
+
+def grades_jdbc_copy(spark: SparkSession, data_dir: str, url: str = DERBY_URL,
+                     driver: str | None = DERBY_DRIVER, table: str = "GRADES_COPY",
+                     partitions: int = 4) -> DataFrame:
+    """Copy grades into a database table over JDBC and read it back in parallel grade_id ranges."""
+    from classlake.sources.exchange import cast_like, jdbc_read_ranges, jdbc_write
+    grades = load(spark, data_dir, "grades")
+    jdbc_write(grades, url, table, driver)
+    lo, hi = grades.agg(F.min("grade_id"), F.max("grade_id")).first()
+    lo = 0 if lo is None else lo
+    hi = lo if hi is None else hi
+    back = jdbc_read_ranges(spark, url, table, "grade_id", lo, hi + 1, partitions, driver)
+    return cast_like(back, grades.schema)

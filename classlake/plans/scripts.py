@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from classlake.functions.course import body_key, squash_body, trim_ws
+from classlake.functions.course import body_key, micros, statement_fingerprint, trim_ws
 from classlake.operators.graph import connected_components
 from classlake.operators.relational import latest_row
 from classlake.sources.tables import load, register, scripts
@@ -90,8 +90,7 @@ def submission_timing(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("learner_id", "task_id").agg(F.min("pushed_at").alias("first_push"))
     t = load(spark, data_dir, "tasks").select("task_id", "opens_at", "due_at")
     j = s.join(F.broadcast(t), "task_id")
-    hours = (F.unix_micros(F.col("first_push").cast("timestamp"))
-             - F.unix_micros(F.col("opens_at").cast("timestamp"))) / F.lit(3_600_000_000.0)
+    hours = (micros("first_push") - micros("opens_at")) / F.lit(3_600_000_000.0)
     return j.select("learner_id", "task_id", "first_push", hours.alias("hours_after_open"),
                     F.datediff(F.to_date("due_at"), F.to_date("first_push")).cast("int").alias("days_before_due"))
 
@@ -135,8 +134,8 @@ def late_submission_view(spark: SparkSession, data_dir: str, name: str = "late_s
     spark.sql(f"""
         CREATE OR REPLACE TEMPORARY VIEW {name} AS
         SELECT s.script_id, s.learner_id, s.task_id, s.pushed_at, t.due_at,
-               CAST(floor((unix_micros(CAST(s.pushed_at AS TIMESTAMP))
-                           - unix_micros(CAST(t.due_at AS TIMESTAMP))) / 60000000) AS BIGINT) AS late_minutes
+               CAST(floor(timestampdiff(MICROSECOND, t.due_at, s.pushed_at) / 60000000) AS BIGINT)
+                 AS late_minutes
         FROM (SELECT DISTINCT * FROM scripts) s
         JOIN tasks t ON s.task_id = t.task_id
         WHERE t.due_at IS NOT NULL AND s.pushed_at > t.due_at""")
@@ -159,3 +158,54 @@ def task_tag_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     pairs = a.join(b, "tag").filter(F.col("task_a") < F.col("task_b"))
     return pairs.groupBy("task_a", "task_b").agg(F.array_sort(F.collect_set("tag")).alias("shared")) \
         .select("task_a", "task_b", "shared", F.size("shared").cast("int").alias("n_shared"))
+
+
+def script_statements_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per statement of each saved script, through a table function called with LATERAL.
+
+    Bodies are cut at semicolons outside quoted literals and ``--`` comments;
+    pieces holding only comments and white space are dropped.
+    """
+    from classlake.functions.text import SplitStatements
+    spark.udtf.register("split_statements", SplitStatements)
+    scripts(spark, data_dir).select("script_id", "body").createOrReplaceTempView("__scripts_once")
+    return spark.sql("""
+        SELECT s.script_id, p.ordinal, p.statement
+        FROM __scripts_once s, LATERAL split_statements(s.body) p""")
+
+
+def replay_script(spark: SparkSession, text: str) -> DataFrame:
+    """Run a saved SQL script statement by statement; return the last statement's result.
+
+    Statements run in order through ``spark.sql`` against whatever tables and
+    views the session has registered, so earlier statements (views, temporary
+    functions) are visible to later ones.
+    """
+    from classlake.functions.text import split_statements
+    result = None
+    for _, stmt in split_statements(text):
+        result = spark.sql(stmt)
+    if result is None:
+        raise ValueError("the script holds no statement")
+    return result
+
+
+def saved_script_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the course's start-up smoke-test script and return its last result.
+
+    Loads and registers the course tables, splits every saved script into
+    statements, counts the course smoke test (``select 1+1`` in any spelling,
+    comments ignored) across them, and replays a two-statement script: the
+    smoke test itself, then a query over the registered tables and those
+    counts.
+    """
+    register(spark, data_dir)
+    pieces = script_statements_split(spark, data_dir)
+    smoke = pieces.filter(statement_fingerprint("statement") == "select ? + ?")
+    counts = smoke.agg(F.count(F.lit(1)).alias("smoke_tests"),
+                       F.count_distinct("script_id").alias("scripts_with_smoke_test"))
+    counts.createOrReplaceTempView("__smoke_counts")
+    script = "select 1 + 1 AS smoke;\n" \
+             "SELECT smoke_tests, scripts_with_smoke_test, (SELECT count(*) FROM scripts) AS scripts " \
+             "FROM __smoke_counts;"
+    return replay_script(spark, script)

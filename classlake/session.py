@@ -14,7 +14,6 @@ need from it is a few runtime options and two shared folders:
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -39,18 +38,27 @@ def configure(spark: SparkSession) -> SparkSession:
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by the session."""
-    path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        path = spark.conf.get("spark.checkpoint.dir", None)
-        if path:
-            spark.sparkContext.setCheckpointDir(path)
-            path = spark.sparkContext.getCheckpointDir()
+    """The shared checkpoint folder of the session.
+
+    Taken from ``spark.checkpoint.dir``; when the session names none, a
+    folder under the warehouse directory (shared storage on a cluster) is
+    used and registered with the SparkContext.
+    """
+    sc = spark.sparkContext
+    path = sc.getCheckpointDir()
+    if path:
+        return path
+    path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: iterative and streaming jobs need a "
-            "shared folder to cut lineage and keep progress")
-    return path
+        path = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+    sc.setCheckpointDir(path)
+    return sc.getCheckpointDir()
+
+
+def stream_state_dir(spark: SparkSession, name: str) -> str:
+    """Folder for one streaming query's progress, beside the checkpoint folder."""
+    base = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_dir(spark)
+    return f"{base.rstrip('/')}/streams/{name}"
 
 
 def store_dir(spark: SparkSession) -> str:
@@ -62,6 +70,5 @@ def store_dir(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """A fresh folder under the checkpoint directory for one run of a job."""
-    base = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_dir(spark)
-    return os.path.join(base.rstrip("/"), f"{name}-{uuid.uuid4().hex}")
+    """A fresh folder under the store directory for one run of a job."""
+    return f"{store_dir(spark)}/{name}/run-{uuid.uuid4().hex}"

@@ -76,6 +76,21 @@ def declared_schema(name: str) -> StructType:
     return StructType.fromDDL(ddl)
 
 
+def column_names(name: str) -> list[str]:
+    """Declared column names of a table, read from its DDL without a session."""
+    ddl = COURSE_SCHEMAS.get(name) or SAMPLE_SCHEMAS[name]
+    names, depth, start = [], 0, 0
+    for i, ch in enumerate(ddl + ","):
+        if ch in "<(":
+            depth += 1
+        elif ch in ">)":
+            depth -= 1
+        elif ch == "," and depth == 0:
+            names.append(ddl[start:i].strip().split(" ", 1)[0])
+            start = i + 1
+    return names
+
+
 def _shape(schema: StructType) -> list[tuple[str, str]]:
     return [(f.name, f.dataType.simpleString()) for f in schema.fields]
 
