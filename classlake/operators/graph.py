@@ -20,8 +20,16 @@ from classlake.session import checkpoint_dir
 
 
 def _cut(df: DataFrame) -> DataFrame:
+    """Materialise a round's result in the checkpoint folder and drop its lineage.
+
+    An empty result has no partitions, so there is nothing to checkpoint and
+    Spark would keep the lineage; it is replaced by a fresh empty frame.
+    """
     checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    out = df.checkpoint(eager=True)
+    if out.rdd.getNumPartitions() == 0:
+        return df.sparkSession.createDataFrame([], df.schema)
+    return out
 
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
@@ -80,9 +88,12 @@ def follow_links(links: DataFrame, node: str = "node", nxt: str = "next") -> Dat
     with_link = base.filter(F.col("t").isNotNull())
     known = base.select("v")
 
-    def double(ptr: DataFrame, stop: DataFrame) -> DataFrame:
-        """ptr: v, j, d, done.  Jump until 2^rounds links or a stop node."""
+    def double(ptr: DataFrame) -> DataFrame:
+        """ptr: v, j, d, done.  Jump until 2^rounds links or until every pointer is done."""
+        ptr = _cut(ptr)
         for _ in range(rounds):
+            if ptr.filter(~F.col("done")).limit(1).count() == 0:
+                break
             hop = ptr.select(F.col("v").alias("j"), F.col("j").alias("j2"),
                              F.col("d").alias("d2"), F.col("done").alias("done2"))
             ptr = ptr.join(hop, "j", "left").select(
@@ -99,16 +110,18 @@ def follow_links(links: DataFrame, node: str = "node", nxt: str = "next") -> Dat
         .join(ends.select(F.col("v").alias("j"), "stop"), "j", "left") \
         .join(known.select(F.col("v").alias("j"), F.lit(True).alias("is_known")), "j", "left") \
         .select("v", "j", "d", (F.coalesce("stop", F.lit(False)) | F.col("is_known").isNull()).alias("done"))
-    first = double(ptr, ends)
+    first = double(ptr)
     finished = first.filter("done").select(F.col("v").alias("node"), F.col("j").alias("last"),
                                           F.col("d").alias("steps"), F.lit(False).alias("in_loop"))
     looping = first.filter(~F.col("done"))
     # Nodes on loops: where jumps longer than the node count land.
-    on_loop = looping.select(F.col("j").alias("v")).distinct()
-    on_loop = _cut(on_loop)
+    on_loop = _cut(looping.select(F.col("j").alias("v")).distinct())
+    if on_loop.limit(1).count() == 0:
+        return finished
     # Loop id (smallest member) and loop length, by doubling a min along the loop.
-    lp = with_link.join(on_loop, "v").select("v", F.col("t").alias("j"), F.col("v").alias("m"))
-    for _ in range(rounds):
+    lp = _cut(with_link.join(on_loop, "v").select("v", F.col("t").alias("j"), F.col("v").alias("m")))
+    loop_nodes = on_loop.count()
+    for _ in range(max(1, (loop_nodes - 1).bit_length() + 1)):
         hop = lp.select(F.col("v").alias("j"), F.col("j").alias("j2"), F.col("m").alias("m2"))
         lp = _cut(lp.join(hop, "j").select("v", F.col("j2").alias("j"), F.least("m", "m2").alias("m")))
     loop_len = lp.groupBy("m").agg(F.count(F.lit(1)).alias("c"))
@@ -118,7 +131,7 @@ def follow_links(links: DataFrame, node: str = "node", nxt: str = "next") -> Dat
                                                                  F.lit(1).cast("long").alias("d"))
     tail_ptr = tail_ptr.join(on_loop.select(F.col("v").alias("j"), F.lit(True).alias("stop")), "j", "left") \
         .select("v", "j", "d", F.coalesce("stop", F.lit(False)).alias("done"))
-    tails = double(tail_ptr, on_loop)
+    tails = double(tail_ptr)
     off_loop = tails.join(on_loop, "v", "left_anti").select(
         "v", F.col("j").alias("entry"), F.col("d").alias("tail"))
     on_loop_rows = on_loop.select("v", F.col("v").alias("entry"), F.lit(0).cast("long").alias("tail"))
