@@ -63,16 +63,18 @@ def activity_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``level`` is 0 for (cohort, command) rows, 1 for cohort subtotals and 2 for
     the grand total, so subtotal NULLs are told apart from NULL data values.
+    The log is first reduced to one row per (learner, command), so the join to
+    learners and the rollup see a few rows per learner, not every statement.
     """
-    s = statements(spark, data_dir).select("learner_id", "command")
+    s = statements(spark, data_dir).groupBy("learner_id", "command").agg(F.count(F.lit(1)).alias("n"))
     learners = load(spark, data_dir, "learners").select("learner_id", "cohort_id")
     j = s.join(learners, "learner_id", "left")
     r = j.rollup("cohort_id", "command").agg(
         F.grouping_id().alias("gid"),
-        F.count(F.lit(1)).alias("statements"),
+        F.sum("n").alias("statements"),
         F.count_distinct("learner_id").alias("learners"))
     level = F.when(F.col("gid") == 0, 0).when(F.col("gid") == 1, 1).otherwise(2).cast("int")
-    return r.select(level.alias("level"), "cohort_id", "command", "statements", "learners")
+    return r.select(level.alias("level"), "cohort_id", "command", F.col("statements").cast("long"), "learners")
 
 
 def duration_rows_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,16 +99,43 @@ def duration_rows_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact continuous and discrete duration percentiles and the modal row count per command."""
-    statements(spark, data_dir).createOrReplaceTempView("__dedup_log")
-    return spark.sql("""
-        SELECT command,
-               percentile_cont(0.5) WITHIN GROUP (ORDER BY duration_ms) AS p50,
-               percentile_cont(0.95) WITHIN GROUP (ORDER BY duration_ms) AS p95,
-               percentile_disc(0.99) WITHIN GROUP (ORDER BY duration_ms) AS p99_disc,
-               mode(rows_out, true) AS mode_rows
-        FROM __dedup_log
-        GROUP BY command""")
+    """Exact continuous and discrete duration percentiles and the modal row count per command.
+
+    p50 and p95 interpolate between the two nearest ranks (percentile_cont);
+    p99_disc is the smallest value whose cumulative share reaches 0.99
+    (percentile_disc, rank ceil(0.99 n)).  The ranks are found by a
+    distributed selection (``operators.quantiles``), so no command's values
+    are gathered in one task.
+    """
+    from classlake.operators.quantiles import most_frequent, values_at_ranks
+    s = statements(spark, data_dir).select("command", "duration_ms", "rows_out")
+    d = s.filter(F.col("duration_ms").isNotNull()).select("command", "duration_ms")
+    n = d.groupBy("command").agg(F.count(F.lit(1)).alias("n"))
+    pos = {p: F.lit(1.0) + (F.col("n") - 1) * F.lit(p) for p in (0.5, 0.95)}
+    wanted = {
+        "p50_lo": F.floor(pos[0.5]), "p50_hi": F.ceil(pos[0.5]),
+        "p95_lo": F.floor(pos[0.95]), "p95_hi": F.ceil(pos[0.95]),
+        "p99": F.ceil(F.col("n") * F.lit(0.99))}
+    targets = None
+    for name, r in wanted.items():
+        part = n.select("command", F.lit(name).alias("what"), r.cast("long").alias("rank"))
+        targets = part if targets is None else targets.unionByName(part)
+    vals = values_at_ranks(d, ["command"], "duration_ms", targets.select("command", "rank").distinct()) \
+        .withColumnRenamed("command", "vc").withColumnRenamed("rank", "vr")
+    at = targets.join(vals, F.col("command").eqNullSafe(F.col("vc")) & (F.col("rank") == F.col("vr"))) \
+        .select("command", "what", "v")
+    wide = at.groupBy("command").pivot("what", list(wanted)).agg(F.first("v")).withColumnRenamed("command", "wc")
+    frac = {p: pos[p] - F.floor(pos[p]) for p in (0.5, 0.95)}
+    per = n.join(wide, F.col("command").eqNullSafe(F.col("wc"))).select(
+        F.col("command").alias("pc"),
+        (F.col("p50_lo") + frac[0.5] * (F.col("p50_hi") - F.col("p50_lo"))).alias("p50"),
+        (F.col("p95_lo") + frac[0.95] * (F.col("p95_hi") - F.col("p95_lo"))).alias("p95"),
+        F.col("p99").alias("p99_disc"))
+    mode = most_frequent(s, ["command"], "rows_out").withColumnRenamed("command", "mc")
+    groups = s.select("command").distinct()
+    out = groups.join(per, F.col("command").eqNullSafe(F.col("pc")), "left") \
+        .join(mode, F.col("command").eqNullSafe(F.col("mc")), "left")
+    return out.select("command", "p50", "p95", "p99_disc", F.col("rows_out").cast("long").alias("mode_rows"))
 
 
 def slow_statement_filter(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -418,22 +447,27 @@ def learner_activity_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cohort_weekly_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weekly activity per cohort, its rank among cohorts that week and change from the week before."""
-    s = statements(spark, data_dir).select("learner_id", "started_at", failed().alias("f"))
+    """Weekly activity per cohort, its rank among cohorts that week and change from the week before.
+
+    Statements are first counted per (learner, week); only those small rows
+    meet the learners table.
+    """
+    s = statements(spark, data_dir).select("learner_id", week_start("started_at").alias("week_start"),
+                                           failed().alias("f"))
+    per = s.groupBy("learner_id", "week_start").agg(F.count(F.lit(1)).alias("n"), count_if(F.col("f")).alias("nf"))
     learners = load(spark, data_dir, "learners").select("learner_id", "cohort_id") \
         .filter(F.col("cohort_id").isNotNull())
-    j = s.join(learners, "learner_id").withColumn("week_start", week_start("started_at"))
+    j = per.join(learners, "learner_id")
     a = j.groupBy("cohort_id", "week_start").agg(
-        F.count(F.lit(1)).alias("statements"), F.count_distinct("learner_id").alias("active"),
-        count_if(F.col("f")).alias("nf"))
+        F.sum("n").alias("statements"), F.count(F.lit(1)).alias("active"), F.sum("nf").alias("nf"))
     prev = a.select("cohort_id", F.date_add("week_start", 7).alias("week_start"),
                     F.col("statements").alias("prev_statements"))
     w = Window.partitionBy("week_start").orderBy(F.col("statements").desc())
     return a.join(prev, ["cohort_id", "week_start"], "left").select(
-        "cohort_id", "week_start", "statements", "active",
+        "cohort_id", "week_start", F.col("statements").cast("long"), "active",
         (F.col("nf") / F.col("statements")).alias("fail_rate"),
         F.dense_rank().over(w).cast("int").alias("week_rank"),
-        (F.col("statements") - F.col("prev_statements")).alias("change"))
+        (F.col("statements") - F.col("prev_statements")).cast("long").alias("change"))
 
 
 def approx_daily_learners(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:

@@ -108,7 +108,7 @@ def enrolled_learners(spark: SparkSession, data_dir: str) -> DataFrame:
         Window.orderBy("upload_id").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("off"))
     top = learners.agg(F.max("learner_id")).scalar()
     within = Window.partitionBy("upload_id").orderBy("line_no")
-    new = r.join(F.broadcast(offsets), "upload_id").select(
+    new = r.join(offsets, "upload_id").select(
         (F.coalesce(top, F.lit(0)) + F.col("off") + F.row_number().over(within)).cast("long").alias("learner_id"),
         "login", "full_name", "email", "cohort_id", F.lit(None).cast("long").alias("mentor_id"),
         F.lit(1).alias("perm_mask"), F.col("enrolled_on").cast("timestamp_ntz").alias("enrolled_at"),

@@ -141,3 +141,21 @@ def test_order_revenue_by_region_small(spark, small):
     got = {r["r_name"]: (r["n_orders"], float(r["revenue"])) for r in order_revenue_by_region(spark, small).collect()}
     assert got == {"AFRICA": (304, 77647605.48), "AMERICA": (339, 87407488.51), "ASIA": (277, 67035749.77),
                    "EUROPE": (243, 64013253.57), "MIDDLE EAST": (337, 78342694.28)}
+
+
+def test_values_at_ranks_many_passes(spark):
+    from classlake.operators.quantiles import most_frequent, values_at_ranks
+    # Made-up values: one huge group with heavy ties and a long tail, a tiny group and a NULL group key.
+    rnd = random.Random(11)
+    rows = [("big", float(round(rnd.lognormvariate(0, 3), 3))) for _ in range(20000)]
+    rows += [("big", 5.0)] * 3000 + [("small", -1.5), ("small", 2.0)] + [(None, 7.0), (None, 7.0), (None, 1.0)]
+    df = spark.createDataFrame(rows, "g string, x double")
+    by = {}
+    for g, x in rows:
+        by.setdefault(g, []).append(x)
+    wanted = [(g, r) for g, xs in by.items() for r in sorted({1, len(xs), (len(xs) + 1) // 2, max(1, len(xs) * 99 // 100)})]
+    targets = spark.createDataFrame(wanted, "g string, rank long")
+    got = {(r["g"], r["rank"]): r["v"] for r in values_at_ranks(df, ["g"], "x", targets, buckets=16, finish_rows=50).collect()}
+    assert got == {(g, r): sorted(by[g])[r - 1] for g, r in wanted}
+    modes = {r["g"]: r["x"] for r in most_frequent(df, ["g"], "x").collect()}
+    assert modes["big"] == 5.0 and modes[None] == 7.0 and modes["small"] == -1.5
