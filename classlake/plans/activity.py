@@ -23,7 +23,7 @@ def _day(col="started_at"):
 
 def failure_rate_by_command(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failure rate and mean duration per command, for commands seen at least ten times."""
-    s = statements(spark, data_dir)
+    s = statements(spark, data_dir, ["command", "sqlstate", "duration_ms"])
     agg = s.groupBy("command").agg(
         F.count(F.lit(1)).alias("statements"),
         count_if(failed()).alias("failed"),
@@ -35,7 +35,7 @@ def failure_rate_by_command(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_counts_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact distinct learners, sessions, statement texts and statements per day."""
-    s = statements(spark, data_dir).withColumn("day", _day())
+    s = statements(spark, data_dir, ["started_at", "learner_id", "session_id", "statement"]).withColumn("day", _day())
     return s.groupBy("day").agg(
         F.count_distinct("learner_id").alias("learners"),
         F.count_distinct("session_id").alias("sessions"),
@@ -45,7 +45,7 @@ def distinct_counts_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def command_mix_per_learner(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per learner, statements of each kind as one wide row (a manual pivot)."""
-    s = statements(spark, data_dir)
+    s = statements(spark, data_dir, ["learner_id", "command", "sqlstate"])
     cmd = F.col("command")
     return s.groupBy("learner_id").agg(
         count_if(cmd == "SELECT").alias("n_select"),
@@ -66,7 +66,7 @@ def activity_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     The log is first reduced to one row per (learner, command), so the join to
     learners and the rollup see a few rows per learner, not every statement.
     """
-    s = statements(spark, data_dir).groupBy("learner_id", "command").agg(F.count(F.lit(1)).alias("n"))
+    s = statements(spark, data_dir, ["learner_id", "command"]).groupBy("learner_id", "command").agg(F.count(F.lit(1)).alias("n"))
     learners = load(spark, data_dir, "learners").select("learner_id", "cohort_id")
     j = s.join(learners, "learner_id", "left")
     r = j.rollup("cohort_id", "command").agg(
@@ -79,7 +79,7 @@ def activity_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duration_rows_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spread of durations and the least-squares line of duration on rows returned, per command."""
-    s = statements(spark, data_dir).filter(
+    s = statements(spark, data_dir, ["command", "duration_ms", "rows_out"]).filter(
         F.col("command").isNotNull() & F.col("duration_ms").isNotNull() & F.col("rows_out").isNotNull())
     x = F.col("rows_out").cast("double")
     y = F.col("duration_ms")
@@ -108,7 +108,7 @@ def duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     are gathered in one task.
     """
     from classlake.operators.quantiles import most_frequent, values_at_ranks
-    s = statements(spark, data_dir).select("command", "duration_ms", "rows_out")
+    s = statements(spark, data_dir, ["command", "duration_ms", "rows_out"]).select("command", "duration_ms", "rows_out")
     d = s.filter(F.col("duration_ms").isNotNull()).select("command", "duration_ms")
     n = d.groupBy("command").agg(F.count(F.lit(1)).alias("n"))
     pos = {p: F.lit(1.0) + (F.col("n") - 1) * F.lit(p) for p in (0.5, 0.95)}
@@ -156,7 +156,7 @@ def duration_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     d = F.col("duration_ms")
     band = (F.when(d.isNull(), "unknown").when(d < 10, "fast").when(d < 1000, "normal")
             .when(d < 60000, "slow").otherwise("very slow"))
-    s = statements(spark, data_dir).withColumn("band", band)
+    s = statements(spark, data_dir, ["duration_ms", "sqlstate"]).withColumn("band", band)
     return s.groupBy("band").agg(F.count(F.lit(1)).alias("statements"), count_if(failed()).alias("failed"))
 
 
@@ -184,7 +184,7 @@ def referenced_table_names(spark: SparkSession, data_dir: str) -> DataFrame:
     kw = "|".join(TABLE_KEYWORDS)
     pattern = (r"(?i)(?<![\p{L}\p{N}_])(?:" + kw + r")(?![\p{L}\p{N}_])\s+"
                r"(?=([\p{L}_][\p{L}\p{N}_]*))")
-    s = statements(spark, data_dir).select(
+    s = statements(spark, data_dir, ["learner_id", "statement"]).select(
         "log_seq", "learner_id",
         F.array_distinct(F.transform(F.regexp_extract_all("statement", F.lit(pattern), 1),
                                      lambda x: F.lower(x))).alias("names"))
@@ -195,7 +195,7 @@ def referenced_table_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekly_report_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly statement counts with printable ISO week labels and formatted means."""
-    s = statements(spark, data_dir).withColumn("week_start", week_start("started_at"))
+    s = statements(spark, data_dir, ["started_at", "duration_ms"]).withColumn("week_start", week_start("started_at"))
     a = s.groupBy("week_start").agg(F.count(F.lit(1)).alias("statements"),
                                     F.avg("duration_ms").alias("avg_ms"))
     label = F.format_string("%d-W%02d", F.expr("extract(YEAROFWEEK FROM week_start)"),
@@ -209,7 +209,7 @@ def weekly_report_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statements, failures and learners by ISO weekday and hour of day."""
-    s = statements(spark, data_dir).select(iso_dow("started_at").alias("iso_dow"),
+    s = statements(spark, data_dir, ["started_at", "learner_id", "sqlstate"]).select(iso_dow("started_at").alias("iso_dow"),
                                            F.hour("started_at").alias("hour"), "learner_id", "sqlstate")
     return s.groupBy("iso_dow", "hour").agg(F.count(F.lit(1)).alias("statements"),
                                             count_if(failed()).alias("failed"),
@@ -218,7 +218,7 @@ def hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def errors_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statement and failure counts per cohort, joining the log to learners and cohorts."""
-    s = statements(spark, data_dir).select("learner_id", failed().alias("f"))
+    s = statements(spark, data_dir, ["learner_id", "sqlstate"]).select("learner_id", failed().alias("f"))
     # Pre-aggregate per learner before joining: the join then sees one row per
     # learner instead of every statement, whatever the skew of the log.
     per_learner = s.groupBy("learner_id").agg(F.count(F.lit(1)).alias("n"), count_if(F.col("f")).alias("nf"))
@@ -243,7 +243,7 @@ def slowest_statements_per_learner(spark: SparkSession, data_dir: str, n: int =
     The rank filter lets Spark keep only the top rows per learner in each task
     before the shuffle, so a learner with a huge log still moves three rows.
     """
-    s = statements(spark, data_dir).filter(F.col("duration_ms").isNotNull()) \
+    s = statements(spark, data_dir, ["learner_id", "duration_ms"]).filter(F.col("duration_ms").isNotNull()) \
         .select("learner_id", "log_seq", "duration_ms")
     s = s.join(load(spark, data_dir, "learners").select("learner_id"), "learner_id", "left_semi")
     w = Window.partitionBy("learner_id").orderBy(F.col("duration_ms").desc(), F.col("log_seq").asc())
@@ -252,7 +252,7 @@ def slowest_statements_per_learner(spark: SparkSession, data_dir: str, n: int =
 
 
 def _per_learner_counts(spark, data_dir):
-    return statements(spark, data_dir).groupBy("learner_id").agg(F.count(F.lit(1)).alias("statements"))
+    return statements(spark, data_dir, ["learner_id"]).groupBy("learner_id").agg(F.count(F.lit(1)).alias("statements"))
 
 
 def above_average_learners(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -275,7 +275,7 @@ def learners_active_both_months(spark: SparkSession, data_dir: str) -> DataFrame
 
 def repeated_statement_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Texts each learner ran successfully more than once: all runs EXCEPT ALL failed runs."""
-    s = statements(spark, data_dir)
+    s = statements(spark, data_dir, ["learner_id", "statement", "sqlstate"])
     a = s.groupBy("learner_id", "statement").agg(F.count(F.lit(1)).alias("runs"),
                                                   count_if(failed()).alias("failures"))
     return a.select("learner_id", "statement", (F.col("runs") - F.col("failures")).alias("extra_runs")) \
@@ -286,13 +286,13 @@ def duration_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Histogram of durations on a log10 scale: 12 buckets over [-1, 5) plus under/overflow."""
     d = F.col("duration_ms")
     bucket = F.when(d > 0, F.width_bucket(F.log10(d), F.lit(-1.0), F.lit(5.0), F.lit(12))).cast("int")
-    s = statements(spark, data_dir).select(bucket.alias("bucket"))
+    s = statements(spark, data_dir, ["duration_ms"]).select(bucket.alias("bucket"))
     return s.groupBy("bucket").agg(F.count(F.lit(1)).alias("statements"))
 
 
 def statement_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statements grouped by shape (literals replaced) to find the most common query forms."""
-    s = statements(spark, data_dir).select(fingerprint_of("statement").alias("fingerprint"),
+    s = statements(spark, data_dir, ["statement", "learner_id", "sqlstate"]).select(fingerprint_of("statement").alias("fingerprint"),
                                            "learner_id", failed().alias("f"))
     return s.groupBy("fingerprint").agg(F.count(F.lit(1)).alias("statements"),
                                         F.count_distinct("learner_id").alias("learners"),
@@ -306,7 +306,7 @@ def frequent_statement_shapes(spark: SparkSession, data_dir: str, share: float =
     distinct shapes is far below the number of statements, so the exact
     answer costs no more than a sketch would and meets any error bound.
     """
-    s = statements(spark, data_dir).select(fingerprint_of("statement").alias("fingerprint"))
+    s = statements(spark, data_dir, ["statement"]).select(fingerprint_of("statement").alias("fingerprint"))
     counts = s.groupBy("fingerprint").agg(F.count(F.lit(1)).alias("est_count"))
     total = counts.agg(F.sum("est_count")).scalar()
     return counts.filter(F.col("est_count") >= total * F.lit(share))
@@ -326,7 +326,7 @@ SQLSTATE_CLASSES = [
 def sqlstate_class_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statements per SQLSTATE class, named through an inline VALUES lookup."""
     lookup = spark.createDataFrame(SQLSTATE_CLASSES, "class_code string, class_name string")
-    s = statements(spark, data_dir).select(
+    s = statements(spark, data_dir, ["sqlstate"]).select(
         F.coalesce(F.substring("sqlstate", 1, 2), F.lit("00")).alias("class_code"))
     counts = s.groupBy("class_code").agg(F.count(F.lit(1)).alias("statements"))
     return counts.join(F.broadcast(lookup), "class_code", "left").select("class_code", "class_name", "statements")
@@ -336,7 +336,7 @@ def sqlstate_category_function(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statements and learners per error category, through a SQL function registered by name."""
     from classlake.functions.course import register_sqlstate_category
     name = register_sqlstate_category(spark)
-    statements(spark, data_dir).createOrReplaceTempView("__dedup_log")
+    statements(spark, data_dir, ["sqlstate", "learner_id"]).createOrReplaceTempView("__dedup_log")
     return spark.sql(f"""
         SELECT {name}(sqlstate) AS category, count(*) AS statements,
                count(DISTINCT learner_id) AS learners
@@ -345,7 +345,7 @@ def sqlstate_category_function(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_activity_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily statements and learners for every day of the log's span, zero-filled."""
-    s = statements(spark, data_dir).withColumn("day", _day())
+    s = statements(spark, data_dir, ["started_at", "learner_id"]).withColumn("day", _day())
     daily = s.groupBy("day").agg(F.count(F.lit(1)).alias("statements"),
                                  F.count_distinct("learner_id").alias("learners"))
     span = daily.agg(F.min("day").alias("lo"), F.max("day").alias("hi"))
@@ -372,7 +372,7 @@ def failure_streak_max(spark: SparkSession, data_dir: str) -> DataFrame:
     ``running_sums``), and runs are then ordinary grouped counts, so no task
     holds a whole learner's history.
     """
-    s = statements(spark, data_dir).select("learner_id", "log_seq", "started_at",
+    s = statements(spark, data_dir, ["learner_id", "started_at", "sqlstate"]).select("learner_id", "log_seq", "started_at",
                                            failed().alias("f")).withColumn("day", _day())
     r = running_sums(s, ["learner_id"], "day", _by_day_order(),
                      {"ok_before": F.when(F.col("f"), 0).otherwise(1)})
@@ -389,7 +389,7 @@ def failure_streak_max(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def failures_last_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each statement, the learner's statements and failures in the hour up to it."""
-    s = statements(spark, data_dir).select("log_seq", "learner_id", "started_at", failed().alias("f"))
+    s = statements(spark, data_dir, ["learner_id", "started_at", "sqlstate"]).select("log_seq", "learner_id", "started_at", failed().alias("f"))
     out = trailing_time_counts(s, ["learner_id"], "started_at", 3_600_000_000, {
         "failures_1h": F.count(F.when(F.col("f"), F.lit(1))),
         "statements_1h": F.count(F.lit(1))})
@@ -398,7 +398,7 @@ def failures_last_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def running_failure_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running failure count and the mean duration of the last ten statements, per learner."""
-    s = statements(spark, data_dir).select("log_seq", "learner_id", "started_at", "duration_ms",
+    s = statements(spark, data_dir, ["learner_id", "started_at", "duration_ms", "sqlstate"]).select("log_seq", "learner_id", "started_at", "duration_ms",
                                            failed().alias("f")).withColumn("day", _day())
     r = running_sums(s, ["learner_id"], "day", _by_day_order(), {
         "failures_so_far": F.when(F.col("f"), 1).otherwise(0).cast("long"),
@@ -409,7 +409,7 @@ def running_failure_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gap_between_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seconds since the previous statement of the same session, and the next command."""
-    s = statements(spark, data_dir).filter(F.col("session_id").isNotNull()) \
+    s = statements(spark, data_dir, ["session_id", "started_at", "command"]).filter(F.col("session_id").isNotNull()) \
         .select("log_seq", "session_id", "started_at", "command")
     w = Window.partitionBy("session_id").orderBy("started_at", "log_seq")
     prev_t = F.lag("started_at").over(w)
@@ -452,7 +452,7 @@ def cohort_weekly_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     Statements are first counted per (learner, week); only those small rows
     meet the learners table.
     """
-    s = statements(spark, data_dir).select("learner_id", week_start("started_at").alias("week_start"),
+    s = statements(spark, data_dir, ["learner_id", "started_at", "sqlstate"]).select("learner_id", week_start("started_at").alias("week_start"),
                                            failed().alias("f"))
     per = s.groupBy("learner_id", "week_start").agg(F.count(F.lit(1)).alias("n"), count_if(F.col("f")).alias("nf"))
     learners = load(spark, data_dir, "learners").select("learner_id", "cohort_id") \
@@ -479,7 +479,7 @@ def approx_daily_learners(spark: SparkSession, data_dir: str, rsd: float = 0.01)
 
 def approx_duration_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
     """Approximate 50th, 90th and 99th duration percentiles per command (rank error 1/accuracy)."""
-    s = statements(spark, data_dir).select("command", "duration_ms")
+    s = statements(spark, data_dir, ["command", "duration_ms"]).select("command", "duration_ms")
     a = s.groupBy("command").agg(
         F.percentile_approx("duration_ms", [0.5, 0.9, 0.99], accuracy).alias("q"))
     return a.select("command", F.col("q")[0].alias("q50"), F.col("q")[1].alias("q90"),
@@ -493,7 +493,7 @@ def learner_error_digest(spark: SparkSession, data_dir: str) -> DataFrame:
     learner (a few distinct values) is formatted by a per-value function.
     """
     from classlake.functions.text import error_digest
-    s = statements(spark, data_dir).filter(failed()).select("learner_id", "sqlstate")
+    s = statements(spark, data_dir, ["learner_id", "sqlstate"]).filter(failed()).select("learner_id", "sqlstate")
     per = s.groupBy("learner_id", "sqlstate").agg(F.count(F.lit(1)).alias("n"))
     g = per.groupBy("learner_id").agg(
         F.collect_list(F.struct(F.col("sqlstate").alias("code"), "n")).alias("pairs"), F.sum("n").alias("total"))
@@ -506,7 +506,7 @@ def slow_statement_page(spark: SparkSession, data_dir: str, page: int = 3, page_
     Order: duration descending with NULLs last, then log_seq.  Spark keeps a
     bounded top-(offset + limit) per task, so the page costs no full sort.
     """
-    s = statements(spark, data_dir).select("log_seq", "learner_id", "duration_ms")
+    s = statements(spark, data_dir, ["learner_id", "duration_ms"]).select("log_seq", "learner_id", "duration_ms")
     order = [F.col("duration_ms").desc_nulls_last(), F.col("log_seq").asc()]
     top = s.orderBy(*order).limit(page * page_size)
     w = Window.orderBy(*order)

@@ -161,7 +161,7 @@ def purge_departed_learner_logs(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def cohort_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = statements(spark, data_dir).select("learner_id", "started_at", failed().alias("f"))
+    s = statements(spark, data_dir, ["learner_id", "started_at", "sqlstate"]).select("learner_id", "started_at", failed().alias("f"))
     per = s.groupBy("learner_id").agg(F.count(F.lit(1)).alias("n"), count_if(F.col("f")).alias("nf"),
                                       F.max("started_at").alias("last"))
     l = load(spark, data_dir, "learners").select("learner_id", "cohort_id")

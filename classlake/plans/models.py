@@ -39,7 +39,7 @@ def _score(model, df: DataFrame, keep: list[str]) -> DataFrame:
 def learner_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per learner: activity, failures, scripts and grades, with label = has left."""
     l = load(spark, data_dir, "learners").select("learner_id", "enrolled_at", "left_at", "perm_mask")
-    s = statements(spark, data_dir).select("learner_id", "started_at", failed().alias("f"))
+    s = statements(spark, data_dir, ["learner_id", "started_at", "sqlstate"]).select("learner_id", "started_at", failed().alias("f"))
     act = s.groupBy("learner_id").agg(
         F.count(F.lit(1)).alias("statements"), count_if(F.col("f")).alias("failures"),
         F.count_distinct(F.to_date("started_at")).alias("active_days"),
@@ -78,7 +78,7 @@ def dropout_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def statement_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per statement: text, command, client app and the learner's failures in the hour before."""
-    s = statements(spark, data_dir).select("log_seq", "learner_id", "session_id", "started_at", "command",
+    s = statements(spark, data_dir, ["learner_id", "session_id", "started_at", "command", "statement", "in_txn", "sqlstate"]).select("log_seq", "learner_id", "session_id", "started_at", "command",
                                            "statement", "in_txn", failed().alias("f"))
     hist = trailing_time_counts(s.select("log_seq", "learner_id", "started_at", "f"), ["learner_id"], "started_at",
                                 3_600_000_000, {"fails_1h": F.count(F.when(F.col("f"), 1)),

@@ -23,7 +23,7 @@ def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     Two plain aggregates instead of a window per session: the first success
     of each session, then the failures ordered before it.
     """
-    s = statements(spark, data_dir).filter(F.col("session_id").isNotNull()) \
+    s = statements(spark, data_dir, ["session_id", "started_at", "sqlstate"]).filter(F.col("session_id").isNotNull()) \
         .select("session_id", "log_seq", "started_at", failed().alias("f"))
     pos = F.struct("started_at", "log_seq")
     per = s.groupBy("session_id").agg(
@@ -54,7 +54,7 @@ def statements_in_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     limited to one learner's sessions of one day.  Among covering sessions the
     latest connected_at wins, ties to the larger session_id.
     """
-    loose = statements(spark, data_dir).filter(F.col("session_id").isNull()) \
+    loose = statements(spark, data_dir, ["learner_id", "started_at", "session_id"]).filter(F.col("session_id").isNull()) \
         .select("log_seq", "learner_id", "started_at")
     sessions = load(spark, data_dir, "db_sessions").select(
         F.col("session_id").alias("sid"), "learner_id", "connected_at", "disconnected_at")

@@ -116,15 +116,22 @@ def register(spark: SparkSession, data_dir: str, names=None) -> dict[str, DataFr
     return frames
 
 
-def statements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The statement log with re-shipped copies removed (one row per log_seq).
-
-    Copies of a log_seq are identical rows, so any column can be read from
-    the surviving one.  The dedup shuffles on log_seq, which is uniformly
-    spread, so it stays balanced even when one learner owns a large share of
-    the log; later per-learner aggregates combine map-side.
+def statements(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """The statement log with re-shipped copies removed: one row per log_seq.
+
+    Copies of a log_seq are identical rows, so removing repeated rows of
+    ``log_seq`` plus the wanted ``columns`` (all columns when omitted) leaves
+    exactly one row per statement.  Selecting the columns first keeps the
+    shuffle narrow, and the repeat removal is a hash aggregation on those
+    columns (partial on the map side), spread by log_seq and the statement's
+    own values, so one learner owning much of the log does not make a hot
+    partition; later per-learner aggregates combine map-side.
     """
-    return load(spark, data_dir, "statement_log").dropDuplicates(["log_seq"])
+    log = load(spark, data_dir, "statement_log")
+    if columns is None:
+        return log.distinct()
+    keep = ["log_seq"] + [c for c in columns if c != "log_seq"]
+    return log.select(*keep).distinct()
 
 
 def scripts(spark: SparkSession, data_dir: str) -> DataFrame:
