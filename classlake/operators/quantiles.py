@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -43,21 +44,21 @@ def values_at_ranks(data: DataFrame, group: Sequence[str], value: str, targets:
     """
     group = list(group)
     g = [f"__g{i}" for i in range(len(group))]
-    d = _cut(data.select(*[F.col(c).alias(n) for c, n in zip(group, g)], F.col(value).cast("double").alias("v")))
+    # Every pass reads the same rows, so keep them; the passes' own lineage
+    # is cut at the end of each pass below.
+    d = data.select(*[F.col(c).alias(n) for c, n in zip(group, g)],
+                    F.col(value).cast("double").alias("v")).persist(StorageLevel.MEMORY_AND_DISK)
     t = targets.select(*[F.col(c).alias(n) for c, n in zip(group, g)], F.col("rank").cast("long").alias("rank"))
-    bounds = d.groupBy(*g).agg(F.min("v").alias("lo"), F.max("v").alias("hi"))
+    bounds = d.groupBy(*g).agg(F.min("v").alias("lo"), F.max("v").alias("hi"), F.count(F.lit(1)).alias("size"))
     state = t.join(bounds, _on(t, bounds, g)).select(
-        *[t[c] for c in g], "rank", "lo", "hi", F.lit(0).cast("long").alias("below"),
-        F.lit(None).cast("long").alias("size"))
-    state = _cut(state)
+        *[t[c] for c in g], "rank", "lo", "hi", F.lit(0).cast("long").alias("below"), "size")
     found = []
     for _ in range(max_passes):
         done = state.filter(F.col("lo") == F.col("hi"))
         found.append(done.select(*g, "rank", F.col("lo").alias("v")))
         small = state.filter((F.col("lo") < F.col("hi")) & (F.col("size") <= finish_rows))
         found.append(_finish(d, small, g))
-        active = _cut(state.filter((F.col("lo") < F.col("hi"))
-                                   & (F.col("size").isNull() | (F.col("size") > finish_rows))))
+        active = state.filter((F.col("lo") < F.col("hi")) & (F.col("size") > finish_rows))
         if active.limit(1).count() == 0:
             break
         j = d.join(active, _on(d, active, g)).filter((F.col("v") >= F.col("lo")) & (F.col("v") <= F.col("hi")))

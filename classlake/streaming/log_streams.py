@@ -26,8 +26,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from classlake.functions.course import as_instant, as_wall_clock, failed, op_norm
-from classlake.session import store_dir, stream_state_dir
-from classlake.sources.store import list_versions, read_latest, write_version
+from classlake.session import checkpoint_dir, store_dir, stream_state_dir
+from classlake.sources.store import is_folder, merge_into_partitions, path_exists
 from classlake.sources.tables import column_names, declared_schema, load
 
 LOG_COLUMNS = column_names("statement_log")
@@ -53,10 +53,26 @@ def read_stream(spark: SparkSession, folder: str, table: str, files: str | None
 
 
 def table_stream(spark: SparkSession, data_dir: str, table: str, files_per_batch: int | None = None) -> DataFrame:
-    """A stored table of the data folder read as a stream (new files are new input)."""
+    """A stored table of the data folder read as a stream (new files are new input).
+
+    The table is either a Parquet folder ``<table>.parquet`` or one or more
+    Parquet files named ``<table>*.parquet`` directly in the data folder.
+    """
+    folder = f"{data_dir.rstrip('/')}/{table}.parquet"
+    if is_folder(spark, folder):
+        return read_stream(spark, folder, table, None, files_per_batch)
     return read_stream(spark, data_dir.rstrip("/"), table, f"{table}*.parquet", files_per_batch)
 
 
+# Number of learner buckets that partition the streamed result tables.
+LEARNER_BUCKETS = 64
+
+
+def learner_bucket(col: str):
+    """Partition bucket of a learner: a stable hash of its id."""
+    return F.pmod(F.xxhash64(F.col(col)), F.lit(LEARNER_BUCKETS)).cast("int")
+
+
 def _run(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:
@@ -88,23 +104,6 @@ def statement_log_stream_restart(spark: SparkSession, data_dir: str) -> DataFram
     return spark.read.parquet(out).select(*LOG_COLUMNS)
 
 
-def _upsert_by_key(spark: SparkSession, table: str, key: list[str], drop_stale=None):
-    """foreachBatch writer: replace rows of ``table`` that share a key with the batch."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        if list_versions(spark, table):
-            current = read_latest(spark, table).select(*batch.columns)
-            if drop_stale is not None:
-                current = drop_stale(current, batch)
-            current = current.join(batch.select(*key), key, "left_anti")
-            nxt = current.unionByName(batch)
-        else:
-            nxt = batch
-        write_version(spark, nxt, table, view=False)
-
-    return write
-
-
 def failure_rate_stream(spark: SparkSession, data_dir: str, late_after: str = "2 hours") -> DataFrame:
     """Ten-minute statement and failure counts from the log stream, late statements left out.
 
@@ -118,11 +117,17 @@ def failure_rate_stream(spark: SparkSession, data_dir: str, late_after: str = "2
     agg = on_time.withColumn("__t", as_instant("started_at")).withWatermark("__t", "3 hours").groupBy(
         F.window("__t", "10 minutes").alias("w")).agg(
         F.count(F.lit(1)).alias("statements"), F.count(F.when(failed(), 1)).alias("failed"))
-    rows = agg.select(as_wall_clock("w.start").alias("window_start"), "statements", "failed")
-    q = (rows.writeStream.outputMode("update").foreachBatch(_upsert_by_key(spark, name, ["window_start"]))
+    rows = agg.select(as_wall_clock("w.start").alias("window_start"), "statements", "failed") \
+        .withColumn("day", F.to_date("window_start"))
+    out = f"{store_dir(spark)}/{name}"
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        merge_into_partitions(spark, out, batch, "day", ["window_start"])
+
+    q = (rows.writeStream.outputMode("update").foreachBatch(write)
          .option("checkpointLocation", stream_state_dir(spark, name)).trigger(availableNow=True).start())
     _run(q)
-    return read_latest(spark, name).select("window_start", "statements", "failed")
+    return spark.read.parquet(out).select("window_start", "statements", "failed")
 
 
 def _drop_merged_sessions(current: DataFrame, batch: DataFrame) -> DataFrame:
@@ -218,12 +223,20 @@ def activity_sessions_stream(spark: SparkSession, data_dir: str, gap_minutes: in
     rows = s.groupBy("learner_id").applyInPandasWithState(
         _sessionize(gap_us), SESSION_ROWS, SESSION_STATE, "update", GroupStateTimeout.EventTimeTimeout)
     rows = rows.select("learner_id", as_wall_clock("window_start").alias("window_start"),
-                       as_wall_clock("window_end").alias("window_end"), "statements", "failed")
-    writer = _upsert_by_key(spark, name, ["learner_id", "window_start"], drop_stale=_drop_merged_sessions)
-    q = (rows.writeStream.outputMode("update").foreachBatch(writer)
+                       as_wall_clock("window_end").alias("window_end"), "statements", "failed") \
+        .withColumn("bucket", learner_bucket("learner_id"))
+    out = f"{store_dir(spark)}/{name}"
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        # A merged session replaces sessions of the same learner, which live
+        # in the same bucket, so only the buckets of the batch are rewritten.
+        merge_into_partitions(spark, out, batch, "bucket", ["learner_id", "window_start"],
+                              drop_stale=_drop_merged_sessions)
+
+    q = (rows.writeStream.outputMode("update").foreachBatch(write)
          .option("checkpointLocation", stream_state_dir(spark, name)).trigger(availableNow=True).start())
     _run(q)
-    return read_latest(spark, name).select("learner_id", "window_start", "window_end", "statements", "failed")
+    return spark.read.parquet(out).select("learner_id", "window_start", "window_end", "statements", "failed")
 
 
 def grade_changes_stream_merge(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
@@ -237,24 +250,48 @@ def grade_changes_stream_merge(spark: SparkSession, data_dir: str, files_per_bat
     from classlake.operators.relational import latest_row
 
     tag = _tag(data_dir)
-    winners_table = f"grade_change_winners-{tag}"
-    grades_table = f"grades_streamed-{tag}"
+    winners_path = f"{store_dir(spark)}/grade_change_winners-{tag}"
+    grades_path = f"{store_dir(spark)}/grades_streamed-{tag}"
     grades = load(spark, data_dir, "grades")
+    cols = grades.columns
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         c = batch.select("learner_id", "task_id", "change_id", "changed_at", "score", "source",
-                         op_norm("op").alias("op"))
-        if list_versions(spark, winners_table):
-            c = read_latest(spark, winners_table).select(*c.columns).unionByName(c)
+                         op_norm("op").alias("op")).withColumn("bucket", learner_bucket("learner_id"))
+        if c.isEmpty():
+            return
+        checkpoint_dir(spark)
+        touched = c.select("bucket").distinct().checkpoint(eager=True)
+        if path_exists(spark, winners_path):
+            old = spark.read.parquet(winners_path).join(F.broadcast(touched), "bucket", "left_semi")
+            c = old.select(*c.columns).unionByName(c)
         win = latest_row(c, ["learner_id", "task_id"], ["changed_at", "change_id"],
-                         ["change_id", "changed_at", "score", "source", "op"])
-        win = write_version(spark, win, winners_table, view=False)
-        write_version(spark, apply_changes(grades, win), grades_table, view=False)
+                         ["change_id", "changed_at", "score", "source", "op", "bucket"])
+        # Winners and grades of a learner share a bucket: only touched buckets
+        # are recomputed and rewritten.
+        merge_into_partitions(spark, winners_path, win, "bucket", ["learner_id", "task_id"])
+        win_now = spark.read.parquet(winners_path).join(F.broadcast(touched), "bucket", "left_semi")
+        base = grades.withColumn("bucket", learner_bucket("learner_id")).join(F.broadcast(touched), "bucket", "left_semi")
+        live = apply_changes(base.drop("bucket"), win_now.drop("bucket")).withColumn("live", F.lit(True))
+        # Deleted keys stay as tombstone rows, so a bucket whose grades were
+        # all deleted is still rewritten (an empty partition would not be).
+        gone = win_now.filter(F.col("op") == "delete").select(
+            *[F.col(c) if c in ("learner_id", "task_id") else F.lit(None).cast(grades.schema[c].dataType).alias(c)
+              for c in cols], F.lit(False).alias("live"))
+        nxt = live.unionByName(gone).withColumn("bucket", learner_bucket("learner_id"))
+        nxt = nxt.checkpoint(eager=True)
+        if nxt.isEmpty():
+            return
+        nxt.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(grades_path)
 
     s = table_stream(spark, data_dir, "grade_changes", files_per_batch)
-    q = (s.writeStream.foreachBatch(apply).option("checkpointLocation", stream_state_dir(spark, grades_table))
+    q = (s.writeStream.foreachBatch(apply).option("checkpointLocation", stream_state_dir(spark, f"grades_streamed-{tag}"))
          .trigger(availableNow=True).start())
     _run(q)
-    if not list_versions(spark, grades_table):
+    if not path_exists(spark, grades_path):
         return grades
-    return read_latest(spark, grades_table).select(*grades.columns)
+    streamed = spark.read.parquet(grades_path).filter("live").select(*cols)
+    # Buckets never touched by any change keep their rows as they are.
+    done = spark.read.parquet(winners_path).select("bucket").distinct()
+    untouched = grades.withColumn("bucket", learner_bucket("learner_id")).join(done, "bucket", "left_anti").select(*cols)
+    return streamed.unionByName(untouched)

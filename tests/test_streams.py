@@ -114,3 +114,29 @@ def test_activity_sessions_stream_restart_merges_late_rows(spark, tmp_path):
     got = {(r["learner_id"], pd.Timestamp(r["window_start"])): (pd.Timestamp(r["window_end"]), r["statements"], r["failed"])
            for r in out.collect()}
     assert got == sessions(log)
+
+
+def test_grade_stream_delete_empties_bucket(spark, tmp_path):
+    import datetime as dt
+    from decimal import Decimal
+    # Made-up grades and changes: one learner's only grade is deleted, so its
+    # bucket ends with no live rows; another key is upserted twice out of order.
+    folder = str(tmp_path / "tiny")
+    t0 = dt.datetime(2026, 10, 1, 12, 0)
+    grades = spark.createDataFrame(
+        [(1, 501, 101, Decimal("7.50"), "graded", t0, "auto"), (2, 502, 101, None, "pending", None, None)],
+        "grade_id bigint, learner_id bigint, task_id int, score decimal(5,2), status string, "
+        "graded_at timestamp_ntz, grader string")
+    changes = spark.createDataFrame(
+        [(10, 501, 101, "delete", None, t0 + dt.timedelta(hours=1), "manual"),
+         (12, 502, 101, "upsert", Decimal("9.00"), t0 + dt.timedelta(hours=3), "appeal"),
+         (11, 502, 101, " UPSERT", Decimal("8.00"), t0 + dt.timedelta(hours=2), "autograder"),
+         (12, 502, 101, "upsert", Decimal("9.00"), t0 + dt.timedelta(hours=3), "appeal")],
+        "change_id bigint, learner_id bigint, task_id int, op string, score decimal(5,2), "
+        "changed_at timestamp_ntz, source string")
+    grades.coalesce(1).write.parquet(folder + "/grades.parquet")
+    changes.coalesce(1).write.parquet(folder + "/grade_changes.parquet")
+    out = log_streams.grade_changes_stream_merge(spark, folder)
+    want = grading.merged_grades(spark, folder)
+    assert out.exceptAll(want).count() == 0 and want.exceptAll(out).count() == 0
+    assert [(r["grade_id"], r["score"], r["grader"]) for r in out.collect()] == [(2, Decimal("9.00"), "appeal")]
