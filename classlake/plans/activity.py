@@ -425,16 +425,19 @@ def learner_activity_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each active learner's place in the distribution of statement counts.
 
     Ranks come from the histogram of counts (one row per distinct count), so
-    no window spans all learners; only learners with the same count are
-    ordered among themselves to cut deciles.
+    no window spans all learners; learners with the same count are numbered
+    by id in id ranges to cut deciles.
     """
     per = _per_learner_counts(spark, data_dir)
     hist = per.groupBy("statements").agg(F.count(F.lit(1)).alias("k"))
     wh = Window.orderBy("statements").rowsBetween(Window.unboundedPreceding, -1)
     hist = hist.select("statements", "k", F.coalesce(F.sum("k").over(wh), F.lit(0)).alias("below"))
     n = per.agg(F.count(F.lit(1))).scalar()
-    within = Window.partitionBy("statements").orderBy("learner_id")
-    j = per.join(F.broadcast(hist), "statements").withColumn("pos", F.col("below") + F.row_number().over(within))
+    # Position among learners with the same count, by learner_id, counted in
+    # id ranges so that a count shared by very many learners is not one task.
+    same = running_sums(per.withColumn("__ids", F.floor(F.col("learner_id") / F.lit(65536))),
+                        ["statements"], "__ids", ["learner_id"], {"__within": F.lit(1)})
+    j = same.join(hist, "statements").withColumn("pos", F.col("below") + F.col("__within"))
     q = (n / F.lit(10)).cast("long")
     rem = n % F.lit(10)
     big = q + 1
