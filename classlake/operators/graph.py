@@ -5,7 +5,7 @@
                              doubling), with loop detection.
 * ``walk_up``              - step-by-step walk that also records the path.
 
-Each round is a join plus an aggregate; the driver only loops over rounds
+Each round is a join plus an aggregate; Spark's driver only loops over rounds
 and reads one count per round.  Round results are checkpointed to the
 session's checkpoint folder, so the lineage stays short and a lost executor
 only recomputes the last round.

@@ -126,7 +126,7 @@ def top_learners_per_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
 def cohort_task_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Graded learners for every (cohort, task) pair, including pairs with none.
 
-    The grid is the product of two fixed reference tables (cohorts and
+    The grid is the product of two fixed lookup tables (cohorts and
     tasks, a few dozen rows each); the counts come from one grouped join.
     """
     cohorts = load(spark, data_dir, "cohorts").select("cohort_id")

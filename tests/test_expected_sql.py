@@ -1,4 +1,4 @@
-"""Each job with reference SQL returns exactly the rows DuckDB computes from the same tables."""
+"""Each job with expected-result SQL returns exactly the rows DuckDB computes from the same tables."""
 
 from __future__ import annotations
 
@@ -18,7 +18,7 @@ FOLDERS = ["sf0.01", "odd"]
 
 @pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("name", CASES)
-def test_matches_reference_sql(spark, name, folder):
+def test_matches_expected_sql(spark, name, folder):
     where = data_dir(folder)
     if not os.path.isdir(where):
         pytest.skip(f"no {folder} data")
