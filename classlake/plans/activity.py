@@ -165,14 +165,13 @@ def params_typed_read(spark: SparkSession, data_dir: str) -> DataFrame:
     from classlake.functions.course import json_int
     s = load(spark, data_dir, "statement_log").filter(F.col("params").isNotNull()) \
         .select("log_seq", "params").dropDuplicates(["log_seq"])
-    j = F.from_json("params", "fetch string, timeout_ms string, app string, __bad string",
-                    {"columnNameOfCorruptRecord": "__bad"})
-    p = s.select("log_seq", j.alias("j"))
-    ok = F.col("j").isNotNull() & F.col("j.__bad").isNull()
+    p = s.select("log_seq", F.try_parse_json("params").alias("v"))
+    ok = F.coalesce(F.col("v").isNotNull() & F.schema_of_variant("v").startswith("OBJECT"), F.lit(False))
+    member = {m: F.try_variant_get("v", f"$.{m}", "string") for m in ("fetch", "timeout_ms", "app")}
     return p.select("log_seq",
-                    F.when(ok, json_int(F.col("j.fetch"))).alias("fetch"),
-                    F.when(ok, json_int(F.col("j.timeout_ms"))).alias("timeout_ms"),
-                    F.when(ok, F.col("j.app")).alias("app"))
+                    F.when(ok, json_int(member["fetch"])).alias("fetch"),
+                    F.when(ok, json_int(member["timeout_ms"])).alias("timeout_ms"),
+                    F.when(ok, member["app"]).alias("app"))
 
 
 # Keywords after which an exercise table name follows.

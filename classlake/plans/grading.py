@@ -168,7 +168,7 @@ def grade_board(spark: SparkSession, data_dir: str) -> DataFrame:
         "learner_id",
         F.coalesce("tasks_graded", F.lit(0)).alias("tasks_graded"),
         F.coalesce("total", F.lit(0)).cast("decimal(10,2)").alias("total_score"),
-        (F.lit(100.0) * F.col("wsum") / F.col("w")).alias("weighted_pct"))
+        F.try_divide(F.lit(100.0) * F.col("wsum"), F.col("w")).alias("weighted_pct"))
 
 
 def grade_board_persist(spark: SparkSession, data_dir: str, name: str = "grade_board") -> DataFrame:

@@ -22,31 +22,44 @@ def learner_name_normalise(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.char_length("name_norm").cast("int").alias("name_chars"))
 
 
-PROFILE_SCHEMA = "city string, tz string, remote boolean, langs array<string>, __bad string"
-
-
 def _profiles(spark, data_dir):
+    """Learners with a profile, parsed as a JSON variant; ``valid`` when it is a JSON object."""
     l = load(spark, data_dir, "learners").filter(F.col("profile").isNotNull()).select("learner_id", "profile")
-    j = F.from_json("profile", PROFILE_SCHEMA, {"columnNameOfCorruptRecord": "__bad"})
-    p = l.select("learner_id", "profile", j.alias("j"))
-    ok = F.col("j").isNotNull() & F.col("j.__bad").isNull() & F.trim("profile").startswith("{")
+    p = l.select("learner_id", F.try_parse_json("profile").alias("v"))
+    ok = F.col("v").isNotNull() & F.schema_of_variant("v").startswith("OBJECT")
     return p.withColumn("valid", F.coalesce(ok, F.lit(False)))
 
 
+def _member_type(name: str):
+    return F.schema_of_variant(F.try_variant_get("v", f"$.{name}", "variant"))
+
+
+def _langs():
+    return F.try_variant_get("v", "$.langs", "array<variant>")
+
+
 def learner_profile_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """City, time zone, remote flag and language count from each JSON profile."""
+    """City, time zone, remote flag and language count from each JSON profile.
+
+    A profile that is not a JSON object gives ``valid`` false and NULL fields;
+    ``remote`` is read only when it is a JSON boolean.
+    """
     p = _profiles(spark, data_dir)
     v = F.col("valid")
+    langs = _langs()
     return p.select("learner_id", "valid",
-                    F.when(v, F.col("j.city")).alias("city"), F.when(v, F.col("j.tz")).alias("tz"),
-                    F.when(v, F.col("j.remote")).alias("remote"),
-                    F.when(v, F.size("j.langs")).cast("int").alias("n_langs"))
+                    F.when(v, F.try_variant_get("v", "$.city", "string")).alias("city"),
+                    F.when(v, F.try_variant_get("v", "$.tz", "string")).alias("tz"),
+                    F.when(v & (_member_type("remote") == "BOOLEAN"),
+                           F.try_variant_get("v", "$.remote", "boolean")).alias("remote"),
+                    F.when(v & langs.isNotNull(), F.size(langs)).cast("int").alias("n_langs"))
 
 
 def profile_languages_expand(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per language listed in a valid profile, with its 1-based position."""
     p = _profiles(spark, data_dir).filter("valid")
-    return p.select("learner_id", F.posexplode("j.langs").alias("pos", "lang")).select(
+    texts = F.transform(_langs(), lambda e: F.try_variant_get(e, "$", "string"))
+    return p.select("learner_id", F.posexplode(texts).alias("pos", "lang")).select(
         "learner_id", (F.col("pos") + 1).cast("int").alias("position"), "lang")
 
 

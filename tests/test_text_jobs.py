@@ -270,3 +270,20 @@ def test_task_order_per_learner(spark, folder):
         want[lid] = ([int(x) for x in t["task_id"]], " | ".join(paths))
     got = {r["learner_id"]: (list(r["task_order"]), r["paths"]) for r in scripts.task_order_per_learner(spark, data_dir(folder)).collect()}
     assert got == want
+
+
+def test_profile_json_edges(spark, tmp_path):
+    # Made-up profiles: wrong member types, truncated text, a top-level array.
+    rows = [(1, '{"remote": "yes", "city": "X", "langs": "python"}'), (2, '{"langs": [1, {"a": 2}, "c++"], "remote": false}'),
+            (3, '{"city": '), (4, "[1, 2]"), (5, None), (6, '{"tz": "Asia/Omsk", "langs": []}')]
+    learners = spark.createDataFrame(
+        [(i, f"l{i}", None, None, None, None, 1, None, None, p) for i, p in rows],
+        "learner_id bigint, login string, full_name string, email string, cohort_id int, mentor_id bigint, "
+        "perm_mask int, enrolled_at timestamp_ntz, left_at timestamp_ntz, profile string")
+    folder = str(tmp_path / "profiles")
+    learners.write.parquet(folder + "/learners.parquet")
+    got = {r["learner_id"]: tuple(r)[1:] for r in people.learner_profile_fields(spark, folder).collect()}
+    assert got == {1: (True, "X", None, None, None), 2: (True, None, None, False, 3), 3: (False, None, None, None, None),
+                   4: (False, None, None, None, None), 6: (True, None, "Asia/Omsk", None, 0)}
+    langs = sorted(tuple(r) for r in people.profile_languages_expand(spark, folder).collect())
+    assert langs == [(2, 1, "1"), (2, 2, '{"a":2}'), (2, 3, "c++")]
