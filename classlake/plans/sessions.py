@@ -49,23 +49,38 @@ def statements_in_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach each statement without a session id to the learner's session covering its time.
 
     A session covers [connected_at, disconnected_at), open-ended when never
-    closed.  Sessions are listed once per calendar day they cover and joined
-    on (learner, day), so the range join becomes an equi-join whose pairs are
-    limited to one learner's sessions of one day.  Among covering sessions the
-    latest connected_at wins, ties to the larger session_id.
+    closed; among covering sessions the latest connected_at wins, ties to the
+    larger session_id.  The range match becomes equi-joins:
+
+    * closed sessions are listed once per clock hour they span and joined on
+      (learner, hour), so candidate pairs stay within one learner's hour;
+    * a never-closed session covers everything after it starts, so only the
+      latest one started before the statement matters: sessions opened the
+      same day join on (learner, day), and for earlier days one carried-in
+      session per (learner, day) is found by an aggregate.
     """
-    loose = statements(spark, data_dir, ["learner_id", "started_at", "session_id"]).filter(F.col("session_id").isNull()) \
-        .select("log_seq", "learner_id", "started_at")
+    loose = statements(spark, data_dir, ["learner_id", "started_at", "session_id"]) \
+        .filter(F.col("session_id").isNull()).select("log_seq", "learner_id", "started_at") \
+        .withColumn("day", F.to_date("started_at")) \
+        .withColumn("hour", F.date_trunc("hour", F.col("started_at")).cast("timestamp_ntz"))
     sessions = load(spark, data_dir, "db_sessions").select(
         F.col("session_id").alias("sid"), "learner_id", "connected_at", "disconnected_at")
-    last_day = loose.agg(F.max(F.to_date("started_at"))).scalar()
-    valid = sessions.filter(F.col("disconnected_at").isNull() | (F.col("connected_at") < F.col("disconnected_at")))
-    end_day = F.coalesce(F.to_date("disconnected_at"), F.greatest(last_day, F.to_date("connected_at")))
-    days = valid.withColumn("day", F.explode(F.sequence(F.to_date("connected_at"), end_day)))
-    cand = loose.withColumn("day", F.to_date("started_at")).join(days, ["learner_id", "day"]).filter(
-        (F.col("connected_at") <= F.col("started_at"))
-        & (F.col("disconnected_at").isNull() | (F.col("started_at") < F.col("disconnected_at"))))
-    best = cand.groupBy("log_seq").agg(F.max(F.struct("connected_at", "sid")).alias("b"))
+    pick = F.struct("connected_at", "sid")
+    hour = F.expr("INTERVAL 1 HOUR")
+    closed = sessions.filter(F.col("connected_at") < F.col("disconnected_at")).withColumn(
+        "hour", F.explode(F.sequence(F.date_trunc("hour", "connected_at").cast("timestamp_ntz"),
+                                     F.date_trunc("hour", "disconnected_at").cast("timestamp_ntz"), hour)))
+    in_closed = loose.join(closed, ["learner_id", "hour"]).filter(
+        (F.col("connected_at") <= F.col("started_at")) & (F.col("started_at") < F.col("disconnected_at"))) \
+        .select("log_seq", pick.alias("c"))
+    never = sessions.filter(F.col("disconnected_at").isNull()).withColumn("day", F.to_date("connected_at"))
+    same_day = loose.join(never.drop("disconnected_at"), ["learner_id", "day"]) \
+        .filter(F.col("connected_at") <= F.col("started_at")).select("log_seq", pick.alias("c"))
+    days = loose.select("learner_id", "day").distinct()
+    earlier = days.join(never.withColumnRenamed("day", "opened"), "learner_id") \
+        .filter(F.col("opened") < F.col("day")).groupBy("learner_id", "day").agg(F.max(pick).alias("c"))
+    carried = loose.join(earlier, ["learner_id", "day"]).select("log_seq", "c")
+    best = in_closed.unionByName(same_day).unionByName(carried).groupBy("log_seq").agg(F.max("c").alias("b"))
     return loose.join(best, "log_seq", "left").select(
         "log_seq", "learner_id", "started_at", F.col("b.sid").alias("session_id"))
 
