@@ -407,17 +407,24 @@ def running_failure_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gap_between_statements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Seconds since the previous statement of the same session, and the next command."""
-    s = statements(spark, data_dir, ["session_id", "started_at", "command"]).filter(F.col("session_id").isNotNull()) \
-        .select("log_seq", "session_id", "started_at", "command")
-    w = Window.partitionBy("session_id").orderBy("started_at", "log_seq")
-    prev_t = F.lag("started_at").over(w)
-    return s.select(
-        "log_seq", "session_id",
-        F.lag("log_seq").over(w).alias("prev_log_seq"),
-        ((micros("started_at") - micros(prev_t)) / F.lit(1_000_000.0)).alias("gap_seconds"),
-        F.lead("command").over(w).alias("next_command"),
-        (F.row_number().over(w) == 1).alias("is_first"))
+    """Seconds since the previous statement of the same session, and the next command.
+
+    Statements are numbered within their session (in day chunks, see
+    ``running_sums``); the previous and next statements are then found by
+    equi-joins on (session, number - 1) and (session, number + 1), keys that
+    are spread evenly however long one session is.
+    """
+    s = statements(spark, data_dir, ["session_id", "started_at", "command"]) \
+        .filter(F.col("session_id").isNotNull()).withColumn("day", _day())
+    r = running_sums(s, ["session_id"], "day", ["started_at", "log_seq"], {"rn": F.lit(1).cast("long")})
+    prev = r.select("session_id", (F.col("rn") + 1).alias("rn"), F.col("log_seq").alias("prev_log_seq"),
+                    F.col("started_at").alias("prev_t"))
+    nxt = r.select("session_id", (F.col("rn") - 1).alias("rn"), F.col("command").alias("next_command"))
+    j = r.join(prev, ["session_id", "rn"], "left").join(nxt, ["session_id", "rn"], "left")
+    return j.select(
+        "log_seq", "session_id", "prev_log_seq",
+        ((micros("started_at") - micros("prev_t")) / F.lit(1_000_000.0)).alias("gap_seconds"),
+        "next_command", (F.col("rn") == 1).alias("is_first"))
 
 
 def learner_activity_deciles(spark: SparkSession, data_dir: str) -> DataFrame:

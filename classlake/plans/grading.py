@@ -109,18 +109,32 @@ def top_scores_with_ties(spark: SparkSession, data_dir: str, n: int = 10) -> Dat
 
 
 def top_learners_per_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learners ranked within their cohort by total graded score (row number, rank, dense rank)."""
+    """Learners ranked within their cohort by total graded score (row number, rank, dense rank).
+
+    Ranks come from counts instead of one window per cohort: per (cohort,
+    total) the number of learners, accumulated over the distinct totals, gives
+    rank and dense rank; learners sharing a total are numbered by id in id
+    ranges (``running_sums``) for the row number.
+    """
+    from classlake.operators.running import running_sums
     g = load(spark, data_dir, "grades")
     tot = g.groupBy("learner_id").agg(
         F.coalesce(F.sum("score"), F.lit(0)).cast("decimal(12,2)").alias("total_score"))
     l = load(spark, data_dir, "learners").filter(F.col("cohort_id").isNotNull()).select("learner_id", "cohort_id")
     j = tot.join(l, "learner_id")
-    w = Window.partitionBy("cohort_id").orderBy(F.col("total_score").desc())
-    w_id = Window.partitionBy("cohort_id").orderBy(F.col("total_score").desc(), F.col("learner_id"))
-    return j.select("cohort_id", "learner_id", "total_score",
-                    F.row_number().over(w_id).cast("int").alias("row_num"),
-                    F.rank().over(w).cast("int").alias("rnk"),
-                    F.dense_rank().over(w).cast("int").alias("dense"))
+    levels = j.groupBy("cohort_id", "total_score").agg(F.count(F.lit(1)).alias("k"))
+    higher = Window.partitionBy("cohort_id").orderBy(F.col("total_score").desc()) \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    levels = levels.select("cohort_id", "total_score",
+                           F.coalesce(F.sum("k").over(higher), F.lit(0)).alias("above"),
+                           F.coalesce(F.count(F.lit(1)).over(higher), F.lit(0)).alias("levels_above"))
+    same = running_sums(j.withColumn("__ids", F.floor(F.col("learner_id") / F.lit(65536))),
+                        ["cohort_id", "total_score"], "__ids", ["learner_id"], {"__pos": F.lit(1)})
+    out = same.join(levels, ["cohort_id", "total_score"])
+    return out.select("cohort_id", "learner_id", "total_score",
+                      (F.col("above") + F.col("__pos")).cast("int").alias("row_num"),
+                      (F.col("above") + 1).cast("int").alias("rnk"),
+                      (F.col("levels_above") + 1).cast("int").alias("dense"))
 
 
 def cohort_task_grid(spark: SparkSession, data_dir: str) -> DataFrame:
