@@ -51,15 +51,15 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
         pulled = m.select(F.col("a").alias("node"), "m").union(m.select(F.col("b").alias("node"), "m")) \
             .groupBy("node").agg(F.min("m").alias("m"))
         step = labels.join(pulled, "node", "left").select(
-            "node", F.least("label", F.coalesce("m", "label")).alias("label"))
+            "node", F.col("label").alias("old"), F.least("label", F.coalesce("m", "label")).alias("label"))
         hop = step.select(F.col("node").alias("label"), F.col("label").alias("label2"))
         shortcut = step.join(hop, "label", "left").select(
-            "node", F.least("label", F.coalesce("label2", "label")).alias("label"))
-        shortcut = _cut(shortcut)
-        changed = shortcut.join(labels.withColumnRenamed("label", "old"), "node") \
-            .filter(F.col("label") != F.col("old")).limit(1).count()
-        labels = shortcut
-        if changed == 0:
+            "node", F.least("label", F.coalesce("label2", "label")).alias("label"), "old")
+        # One job per round: the new labels are materialised with a flag
+        # telling whether they moved, and the check reads the stored rows.
+        shortcut = _cut(shortcut.withColumn("moved", F.col("label") != F.col("old")))
+        labels = shortcut.select("node", "label")
+        if shortcut.filter("moved").limit(1).count() == 0:
             break
     return labels.withColumnRenamed("label", "component")
 
