@@ -72,6 +72,24 @@ def read_latest(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.parquet(version_path(spark, table, versions[-1]))
 
 
+def _repoint(spark: SparkSession, name: str, path: str, schema) -> None:
+    """Point the catalog name at ``path``, replacing only an entry this store made.
+
+    An existing table is dropped only when it is an external table stored
+    under this store's folder for ``name`` (dropping it removes the catalog
+    entry, not files); any other table of that name is left alone and the
+    call fails.
+    """
+    if spark.catalog.tableExists(name):
+        info = {r[0].strip(): (r[1] or "").strip() for r in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
+        own = f"{store_dir(spark)}/{name}/"
+        location = info.get("Location", "")
+        if info.get("Type", "").upper() != "EXTERNAL" or own.split(":", 1)[-1].lstrip("/") not in location:
+            raise ValueError(f"table {name} exists and was not created by this store; not replacing it")
+        spark.sql(f"DROP TABLE {name}")
+    spark.catalog.createTable(name, path=path, source="parquet", schema=schema)
+
+
 def save_named_table(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     """Store ``df`` as a named table, replacing its whole contents.
 
@@ -82,8 +100,7 @@ def save_named_table(spark: SparkSession, df: DataFrame, name: str) -> DataFrame
     """
     out = write_version(spark, df, name, view=False)
     path = version_path(spark, name, list_versions(spark, name)[-1])
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.catalog.createTable(name, path=path, source="parquet", schema=out.schema)
+    _repoint(spark, name, path, out.schema)
     return spark.table(name)
 
 
@@ -93,9 +110,7 @@ def open_named_table(spark: SparkSession, name: str) -> DataFrame:
     if not versions:
         raise FileNotFoundError(f"no stored version of {name}")
     path = version_path(spark, name, versions[-1])
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    df = spark.read.parquet(path)
-    spark.catalog.createTable(name, path=path, source="parquet", schema=df.schema)
+    _repoint(spark, name, path, spark.read.parquet(path).schema)
     return spark.table(name)
 
 

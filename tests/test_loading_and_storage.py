@@ -231,3 +231,13 @@ def test_statement_log_ingest_rerun_replaces_partitions(spark, sf001):
     a = maintenance.statement_log_ingest(spark, sf001).count()
     b = maintenance.statement_log_ingest(spark, sf001).count()
     assert a == b
+
+
+def test_named_table_never_replaces_a_foreign_table(spark):
+    from classlake.sources.store import save_named_table
+    # A made-up managed table owned by someone else under the name we would use.
+    spark.sql("CREATE TABLE foreign_board (x INT) USING parquet")
+    spark.sql("INSERT INTO foreign_board VALUES (1)")
+    with pytest.raises(ValueError):
+        save_named_table(spark, spark.range(3), "foreign_board")
+    assert spark.table("foreign_board").count() == 1
