@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from classlake.functions.course import count_if, failed, norm_text
+from classlake.operators.running import running_sums
 from classlake.sources.roster import parse_roster
 from classlake.sources.store import save_named_table, store_dir, write_version
 from classlake.sources.tables import COURSE_KEYS, COURSE_SCHEMAS, load, statements
@@ -94,8 +95,8 @@ def enrolled_learners(spark: SparkSession, data_dir: str) -> DataFrame:
 
     New ids continue above the current maximum in (upload_id, line_no) order.
     Ids are the rank of each row, computed as a per-upload row number plus the
-    running count of earlier uploads (a window over one row per upload), so
-    no window spans all new rows.
+    running count of earlier uploads (summed in upload-id ranges), so no
+    window spans all new rows or all uploads.
     """
     learners = load(spark, data_dir, "learners")
     r = accepted_roster(spark, data_dir).withColumn("key", norm_text("login"))
@@ -103,9 +104,10 @@ def enrolled_learners(spark: SparkSession, data_dir: str) -> DataFrame:
     first = r.groupBy("key").agg(F.min(F.struct("upload_id", "line_no")).alias("k"))
     r = r.join(first, "key").filter((F.col("upload_id") == F.col("k.upload_id")) & (F.col("line_no") == F.col("k.line_no")))
     from pyspark.sql import Window
-    per_upload = r.groupBy("upload_id").agg(F.count(F.lit(1)).alias("n"))
-    offsets = per_upload.select("upload_id", F.coalesce(F.sum("n").over(
-        Window.orderBy("upload_id").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("off"))
+    per_upload = r.groupBy("upload_id").agg(F.count(F.lit(1)).alias("n")) \
+        .withColumn("__range", F.floor(F.col("upload_id") / F.lit(1 << 20)))
+    offsets = running_sums(per_upload, [], "__range", ["upload_id"], {"upto": F.col("n")}) \
+        .select("upload_id", (F.col("upto") - F.col("n")).alias("off"))
     top = learners.agg(F.max("learner_id")).scalar()
     within = Window.partitionBy("upload_id").orderBy("line_no")
     new = r.join(offsets, "upload_id").select(
