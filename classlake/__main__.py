@@ -4,7 +4,7 @@
     python -m classlake run <job> <data_dir> [--show N] [--out PATH]
 
 The session is created here with local defaults unless ``--master`` names a
-cluster; ``spark.checkpoint.dir`` and ``classlake.store.dir`` can be passed
+cluster; ``spark.checkpoint.dir`` and ``spark.classlake.store.dir`` can be passed
 with ``--conf key=value``.
 """
 

@@ -7,7 +7,7 @@ need from it is a few runtime options and two shared folders:
   label propagation) and where streaming queries keep their progress.  On a
   cluster this must be a shared file system; the jobs read it from the
   session and fail clearly when it is missing.
-* ``classlake.store.dir`` - root of the tables the jobs write (new table
+* ``spark.classlake.store.dir`` - root of the tables the jobs write (new table
   versions, persisted boards, quarantine tables).  When the option is unset
   the session's warehouse directory is used.
 """
@@ -18,7 +18,7 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-STORE_CONF = "classlake.store.dir"
+STORE_CONF = "spark.classlake.store.dir"
 
 
 def configure(spark: SparkSession) -> SparkSession:

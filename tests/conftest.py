@@ -40,7 +40,7 @@ def spark():
                .config("spark.local.dir", os.path.join(run, "local"))
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
-    session.conf.set("classlake.store.dir", os.path.join(run, "store"))
+    session.conf.set("spark.classlake.store.dir", os.path.join(run, "store"))
     configure(session)
     yield session
     session.stop()

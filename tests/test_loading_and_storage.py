@@ -201,7 +201,7 @@ def test_grade_board_persist_survives_restart(spark, sf001):
     again = grading.grade_board_persist(spark, sf001)
     assert again.exceptAll(first).count() == 0 and first.exceptAll(again).count() == 0
     expected = sorted(tuple(r) for r in first.collect())
-    store = spark.conf.get("classlake.store.dir")
+    store = spark.conf.get("spark.classlake.store.dir")
     repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
     code = textwrap.dedent(f"""
         import sys
@@ -209,7 +209,7 @@ def test_grade_board_persist_survives_restart(spark, sf001):
         from pyspark.sql import SparkSession
         spark = (SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false")
                  .config("spark.sql.warehouse.dir", {store + '/wh2'!r}).getOrCreate())
-        spark.conf.set("classlake.store.dir", {store!r})
+        spark.conf.set("spark.classlake.store.dir", {store!r})
         from classlake.sources.store import open_named_table
         rows = sorted(tuple(r) for r in open_named_table(spark, "grade_board").collect())
         print(repr(rows))
