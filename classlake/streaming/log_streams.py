@@ -73,6 +73,19 @@ def learner_bucket(col: str):
     return F.pmod(F.xxhash64(F.col(col)), F.lit(LEARNER_BUCKETS)).cast("int")
 
 
+def _once(batch: DataFrame, write) -> None:
+    """Run a foreachBatch writer on a persisted batch.
+
+    The writer runs several actions on the batch; persisting it computes the
+    micro-batch (and any state update function in it) once, not per action.
+    """
+    batch.persist()
+    try:
+        write(batch)
+    finally:
+        batch.unpersist()
+
+
 def _run(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:
@@ -122,7 +135,7 @@ def failure_rate_stream(spark: SparkSession, data_dir: str, late_after: str = "2
     out = f"{store_dir(spark)}/{name}"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        merge_into_partitions(spark, out, batch, "day", ["window_start"])
+        _once(batch, lambda b: merge_into_partitions(spark, out, b, "day", ["window_start"]))
 
     q = (rows.writeStream.outputMode("update").foreachBatch(write)
          .option("checkpointLocation", stream_state_dir(spark, name)).trigger(availableNow=True).start())
@@ -230,8 +243,8 @@ def activity_sessions_stream(spark: SparkSession, data_dir: str, gap_minutes: in
     def write(batch: DataFrame, batch_id: int) -> None:
         # A merged session replaces sessions of the same learner, which live
         # in the same bucket, so only the buckets of the batch are rewritten.
-        merge_into_partitions(spark, out, batch, "bucket", ["learner_id", "window_start"],
-                              drop_stale=_drop_merged_sessions)
+        _once(batch, lambda b: merge_into_partitions(spark, out, b, "bucket", ["learner_id", "window_start"],
+                                                     drop_stale=_drop_merged_sessions))
 
     q = (rows.writeStream.outputMode("update").foreachBatch(write)
          .option("checkpointLocation", stream_state_dir(spark, name)).trigger(availableNow=True).start())
@@ -256,6 +269,9 @@ def grade_changes_stream_merge(spark: SparkSession, data_dir: str, files_per_bat
     cols = grades.columns
 
     def apply(batch: DataFrame, batch_id: int) -> None:
+        _once(batch, lambda b: apply_batch(b))
+
+    def apply_batch(batch: DataFrame) -> None:
         c = batch.select("learner_id", "task_id", "change_id", "changed_at", "score", "source",
                          op_norm("op").alias("op")).withColumn("bucket", learner_bucket("learner_id"))
         if c.isEmpty():
