@@ -522,3 +522,48 @@ def slow_statement_page(spark: SparkSession, data_dir: str, page: int = 3, page_
     ranked = top.withColumn("position", F.row_number().over(w).cast("int"))
     return ranked.filter(F.col("position") > (page - 1) * page_size).select(
         "position", "log_seq", "learner_id", "duration_ms")
+
+
+def learner_retention_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many learners of each cohort and enrolment week are still active N weeks later.
+
+    Learners are grouped by cohort (NULL included) and the ISO week of
+    enrolled_at.  For every week offset at which at least one of them ran a
+    statement, ``active`` counts those who did and ``share`` divides by the
+    group's size.  Offsets are whole ISO weeks from the enrolment week (negative
+    when a learner ran statements before enrolling).  Activity is reduced to one
+    row per (learner, week) before it meets the learners table.
+    """
+    weeks = statements(spark, data_dir, ["learner_id", "started_at"]).select(
+        "learner_id", week_start("started_at").alias("week")).distinct()
+    l = load(spark, data_dir, "learners").select("learner_id", "cohort_id",
+                                                  week_start("enrolled_at").alias("enrol_week"))
+    size = l.groupBy("cohort_id", "enrol_week").agg(F.count(F.lit(1)).alias("enrolled")) \
+        .select(F.col("cohort_id").alias("sc"), F.col("enrol_week").alias("sw"), "enrolled")
+    act = weeks.join(l, "learner_id").select(
+        "cohort_id", "enrol_week", "learner_id",
+        (F.datediff("week", "enrol_week") / F.lit(7)).cast("int").alias("week_offset"))
+    a = act.groupBy("cohort_id", "enrol_week", "week_offset").agg(F.count(F.lit(1)).alias("active"))
+    j = a.join(size, F.col("cohort_id").eqNullSafe(F.col("sc")) & (F.col("enrol_week") == F.col("sw")))
+    return j.select("cohort_id", "enrol_week", "week_offset", "enrolled", "active",
+                    (F.col("active") / F.col("enrolled")).alias("share"))
+
+
+def session_idle_time(spark: SparkSession, data_dir: str, idle_seconds: int = 600) -> DataFrame:
+    """Per learner, time spent idle inside database sessions.
+
+    Within each session, a gap between consecutive statements (by started_at,
+    then log_seq) longer than ``idle_seconds`` counts as idle time.  One row per
+    learner with statements in sessions: ``gaps`` is the number of such gaps
+    and ``idle_hours`` their total length in hours.
+    """
+    gaps = gap_between_statements(spark, data_dir).filter(F.col("gap_seconds") > idle_seconds)
+    owner = statements(spark, data_dir, ["learner_id", "session_id"]).filter(F.col("session_id").isNotNull()) \
+        .select("log_seq", "learner_id")
+    j = gaps.join(owner, "log_seq")
+    per = j.groupBy("learner_id").agg(F.count(F.lit(1)).alias("gaps"),
+                                      (F.sum("gap_seconds") / F.lit(3600.0)).alias("idle_hours"))
+    everyone = owner.select("learner_id").distinct()
+    return everyone.join(per, "learner_id", "left").select(
+        "learner_id", F.coalesce("gaps", F.lit(0)).cast("long").alias("gaps"),
+        F.coalesce("idle_hours", F.lit(0.0)).alias("idle_hours"))

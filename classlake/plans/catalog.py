@@ -62,6 +62,7 @@ JOBS = {
     "learner_name_normalise": people.learner_name_normalise,
     "learner_profile_fields": people.learner_profile_fields,
     "learner_progress_report": grading.learner_progress_report,
+    "learner_retention_by_week": activity.learner_retention_by_week,
     "learner_rule_violations": people.learner_rule_violations,
     "learner_touchpoints_union": people.learner_touchpoints_union,
     "learners_active_both_months": activity.learners_active_both_months,
@@ -89,6 +90,7 @@ JOBS = {
     "script_derived_columns": scripts.script_derived_columns,
     "script_keyword_search": scripts.script_keyword_search,
     "script_statements_split": scripts.script_statements_split,
+    "session_idle_time": activity.session_idle_time,
     "session_summary": sessions.session_summary,
     "slow_statement_filter": activity.slow_statement_filter,
     "slow_statement_page": activity.slow_statement_page,

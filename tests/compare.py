@@ -35,7 +35,7 @@ def _norm(v, digits=9):
     if isinstance(v, decimal.Decimal):
         return _norm(float(v), digits)
     if isinstance(v, int):
-        return float(v) if abs(v) < 2 ** 53 else v
+        return v
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None).isoformat(sep=" ", timespec="microseconds")
     if isinstance(v, dt.date):
@@ -55,17 +55,25 @@ def _norm(v, digits=9):
 
 
 def _key(row):
-    return tuple((x is None, str(x)) for x in row)
+    return tuple((x is None, f"{x:.6g}" if isinstance(x, float) else str(x)) for x in row)
+
+
+def _close(a, b):
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
 
 
-def normalised(rows, digits=9):
+def normalised(rows, digits=12):
     return sorted((tuple(_norm(x, digits) for x in r) for r in rows), key=_key)
 
 
-def assert_same_rows(spark_rows, duck_rows, columns, digits=9):
+def assert_same_rows(spark_rows, duck_rows, columns, digits=12):
     a = normalised(spark_rows, digits)
     b = normalised(duck_rows, digits)
-    if a != b:
+    if len(a) != len(b) or not all(_close(x, y) for x, y in zip(a, b)):
         sa, sb = set(a), set(b)
         only_spark = [r for r in a if r not in sb][:5]
         only_duck = [r for r in b if r not in sa][:5]
