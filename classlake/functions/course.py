@@ -164,3 +164,15 @@ def json_int(c: Column) -> Column:
     Anything else (fractions, words, booleans, out-of-range numbers) gives NULL.
     """
     return F.when(c.rlike(r"^[+-]?[0-9]+$"), c.try_cast("int"))
+
+
+def json_object(text: Column | str) -> tuple[Column, Column]:
+    """Parse JSON text as a variant; return (variant, is-a-JSON-object flag).
+
+    The flag is false for NULL, text that is not JSON, and JSON that is not
+    an object (a top-level array or scalar).  A successful parse whose first
+    non-space character is ``{`` is an object.
+    """
+    text = F.col(text) if isinstance(text, str) else text
+    v = F.try_parse_json(text)
+    return v, F.coalesce(v.isNotNull() & text.rlike(r"^\s*\{"), F.lit(False))

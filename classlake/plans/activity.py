@@ -165,8 +165,10 @@ def params_typed_read(spark: SparkSession, data_dir: str) -> DataFrame:
     from classlake.functions.course import json_int
     s = load(spark, data_dir, "statement_log").filter(F.col("params").isNotNull()) \
         .select("log_seq", "params").dropDuplicates(["log_seq"])
-    p = s.select("log_seq", F.try_parse_json("params").alias("v"))
-    ok = F.coalesce(F.col("v").isNotNull() & F.schema_of_variant("v").startswith("OBJECT"), F.lit(False))
+    from classlake.functions.course import json_object
+    v, is_object = json_object("params")
+    p = s.select("log_seq", v.alias("v"), is_object.alias("ok"))
+    ok = F.col("ok")
     member = {m: F.try_variant_get("v", f"$.{m}", "string") for m in ("fetch", "timeout_ms", "app")}
     return p.select("log_seq",
                     F.when(ok, json_int(member["fetch"])).alias("fetch"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from classlake.functions.course import count_if, norm_text, trim_ws
+from classlake.functions.course import count_if, json_object, norm_text, trim_ws
 from classlake.functions.text import nfc_squash
 from classlake.operators.graph import follow_links, walk_up
 from classlake.sources.tables import load
@@ -25,9 +25,8 @@ def learner_name_normalise(spark: SparkSession, data_dir: str) -> DataFrame:
 def _profiles(spark, data_dir):
     """Learners with a profile, parsed as a JSON variant; ``valid`` when it is a JSON object."""
     l = load(spark, data_dir, "learners").filter(F.col("profile").isNotNull()).select("learner_id", "profile")
-    p = l.select("learner_id", F.try_parse_json("profile").alias("v"))
-    ok = F.col("v").isNotNull() & F.schema_of_variant("v").startswith("OBJECT")
-    return p.withColumn("valid", F.coalesce(ok, F.lit(False)))
+    v, is_object = json_object("profile")
+    return l.select("learner_id", v.alias("v"), is_object.alias("valid"))
 
 
 def _member_type(name: str):
