@@ -16,20 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from classlake.session import checkpoint_dir
-
-
-def _cut(df: DataFrame) -> DataFrame:
-    """Materialise a round's result in the checkpoint folder and drop its lineage.
-
-    An empty result has no partitions, so there is nothing to checkpoint and
-    Spark would keep the lineage; it is replaced by a fresh empty frame.
-    """
-    checkpoint_dir(df.sparkSession)
-    out = df.checkpoint(eager=True)
-    if out.rdd.getNumPartitions() == 0:
-        return df.sparkSession.createDataFrame([], df.schema)
-    return out
+from classlake.session import cut_lineage as _cut
 
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",

@@ -22,7 +22,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from classlake.operators.graph import _cut
+from classlake.session import cut_lineage
 
 
 def _on(left: DataFrame, right: DataFrame, cols: Sequence[str]):
@@ -70,7 +70,7 @@ def values_at_ranks(data: DataFrame, group: Sequence[str], value: str, targets:
         w = Window.partitionBy(*g, "rank").orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
         counts = counts.withColumn("before", F.col("below") + F.coalesce(F.sum("cnt").over(w), F.lit(0)))
         pick = counts.filter((F.col("before") < F.col("rank")) & (F.col("rank") <= F.col("before") + F.col("cnt")))
-        state = _cut(pick.select(*g, "rank", F.col("mn").alias("lo"), F.col("mx").alias("hi"),
+        state = cut_lineage(pick.select(*g, "rank", F.col("mn").alias("lo"), F.col("mx").alias("hi"),
                                  F.col("before").alias("below"), F.col("cnt").alias("size")))
     out = found[0]
     for part in found[1:]:

@@ -6,7 +6,6 @@
 * ``gt_all``          - x > ALL (subquery) with three-valued logic.
 * ``asof_latest``     - for each left row, the latest right row at or before
                         its time on the same key (a lateral ``ORDER BY ... LIMIT 1``).
-* ``not_null_check`` / rule counts live with the jobs that use them.
 """
 
 from __future__ import annotations

@@ -55,6 +55,21 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def cut_lineage(df):
+    """Materialise ``df`` in the shared checkpoint folder and drop its lineage.
+
+    Iterative jobs call this once per round, so plans stay small and a lost
+    executor recomputes only the current round.  An empty result has no
+    partitions, so Spark would have nothing to checkpoint and keep the
+    lineage; it is replaced by a fresh empty frame instead.
+    """
+    checkpoint_dir(df.sparkSession)
+    out = df.checkpoint(eager=True)
+    if out.rdd.getNumPartitions() == 0:
+        return df.sparkSession.createDataFrame([], df.schema)
+    return out
+
+
 def stream_state_dir(spark: SparkSession, name: str) -> str:
     """Folder for one streaming query's progress, beside the checkpoint folder."""
     base = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_dir(spark)
