@@ -25,8 +25,9 @@ def configure(spark: SparkSession) -> SparkSession:
     """Apply the runtime options every job relies on.
 
     ANSI mode keeps overflow and bad casts loud, the session time zone is
-    pinned so date functions agree across executors, and adaptive execution
-    handles skewed join keys and coalesces small shuffle partitions.
+    pinned so date functions agree across executors, adaptive execution
+    handles skewed join keys and coalesces small shuffle partitions, and
+    streaming state is kept in RocksDB so large state does not sit on the heap.
     """
     conf = spark.conf
     conf.set("spark.sql.ansi.enabled", "true")
@@ -34,6 +35,10 @@ def configure(spark: SparkSession) -> SparkSession:
     conf.set("spark.sql.adaptive.enabled", "true")
     conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
     conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    # Streaming state (log_seq keys within the copy window, open activity
+    # sessions) lives in RocksDB on local disk instead of the JVM heap.
+    conf.set("spark.sql.streaming.stateStore.providerClass",
+             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     return spark
 
 
