@@ -30,10 +30,10 @@ def course_tables_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
         keys = COURSE_KEYS[name]
         counts = df.agg(F.count(F.lit(1)).alias("row_count"),
                         F.count_distinct(*[F.col(k) for k in keys]).alias("distinct_keys"))
-        distinct_rows = df.distinct().agg(F.count(F.lit(1)).alias("d"))
-        parts.append(counts.crossJoin(distinct_rows).select(
+        distinct_rows = df.distinct().agg(F.count(F.lit(1))).scalar()
+        parts.append(counts.select(
             F.lit(name).alias("table_name"), "row_count", "distinct_keys",
-            (F.col("row_count") - F.col("d")).alias("repeated_rows")))
+            (F.col("row_count") - distinct_rows).alias("repeated_rows")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
