@@ -107,8 +107,8 @@ def duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     distributed selection (``operators.quantiles``), so no command's values
     are gathered in one task.
     """
-    from classlake.operators.quantiles import most_frequent, values_at_ranks
-    s = statements(spark, data_dir, ["command", "duration_ms", "rows_out"]).select("command", "duration_ms", "rows_out")
+    from classlake.operators.quantiles import values_at_ranks
+    s = statements(spark, data_dir, ["command", "duration_ms", "rows_out"])
     d = s.filter(F.col("duration_ms").isNotNull()).select("command", "duration_ms")
     n = d.groupBy("command").agg(F.count(F.lit(1)).alias("n"))
     pos = {p: F.lit(1.0) + (F.col("n") - 1) * F.lit(p) for p in (0.5, 0.95)}
@@ -118,24 +118,26 @@ def duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
         "p99": F.ceil(F.col("n") * F.lit(0.99))}
     targets = None
     for name, r in wanted.items():
-        part = n.select("command", F.lit(name).alias("what"), r.cast("long").alias("rank"))
+        part = n.select("command", "n", F.lit(name).alias("what"), r.cast("long").alias("rank"))
         targets = part if targets is None else targets.unionByName(part)
     vals = values_at_ranks(d, ["command"], "duration_ms", targets.select("command", "rank").distinct()) \
         .withColumnRenamed("command", "vc").withColumnRenamed("rank", "vr")
-    at = targets.join(vals, F.col("command").eqNullSafe(F.col("vc")) & (F.col("rank") == F.col("vr"))) \
-        .select("command", "what", "v")
-    wide = at.groupBy("command").pivot("what", list(wanted)).agg(F.first("v")).withColumnRenamed("command", "wc")
+    at = targets.join(vals, F.col("command").eqNullSafe(F.col("vc")) & (F.col("rank") == F.col("vr")))
+    per = at.groupBy("command").agg(
+        F.first("n").alias("n"), *[F.max(F.when(F.col("what") == w, F.col("v"))).alias(w) for w in wanted])
     frac = {p: pos[p] - F.floor(pos[p]) for p in (0.5, 0.95)}
-    per = n.join(wide, F.col("command").eqNullSafe(F.col("wc"))).select(
+    per = per.select(
         F.col("command").alias("pc"),
         (F.col("p50_lo") + frac[0.5] * (F.col("p50_hi") - F.col("p50_lo"))).alias("p50"),
         (F.col("p95_lo") + frac[0.95] * (F.col("p95_hi") - F.col("p95_lo"))).alias("p95"),
         F.col("p99").alias("p99_disc"))
-    mode = most_frequent(s, ["command"], "rows_out").withColumnRenamed("command", "mc")
-    groups = s.select("command").distinct()
-    out = groups.join(per, F.col("command").eqNullSafe(F.col("pc")), "left") \
-        .join(mode, F.col("command").eqNullSafe(F.col("mc")), "left")
-    return out.select("command", "p50", "p95", "p99_disc", F.col("rows_out").cast("long").alias("mode_rows"))
+    # Every command once, with its most frequent rows_out (ties to the
+    # smallest), from one count per (command, rows_out).
+    counts = s.groupBy("command", "rows_out").agg(F.count(F.lit(1)).alias("k"))
+    modes = counts.groupBy("command").agg(F.min(F.when(
+        F.col("rows_out").isNotNull(), F.struct((-F.col("k")).alias("nk"), F.col("rows_out").alias("x")))).alias("m"))
+    out = modes.join(per, F.col("command").eqNullSafe(F.col("pc")), "left")
+    return out.select("command", "p50", "p95", "p99_disc", F.col("m.x").cast("long").alias("mode_rows"))
 
 
 def slow_statement_filter(spark: SparkSession, data_dir: str) -> DataFrame:
