@@ -28,6 +28,7 @@ JOBS = {
     "cohort_weekly_dashboard": activity.cohort_weekly_dashboard,
     "command_mix_per_learner": activity.command_mix_per_learner,
     "copied_scripts": scripts.copied_scripts,
+    "copied_script_timeline": scripts.copied_script_timeline,
     "copy_clusters": scripts.copy_clusters,
     "course_key_violations": maintenance.course_key_violations,
     "course_tables_bootstrap": maintenance.course_tables_bootstrap,

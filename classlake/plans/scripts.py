@@ -209,3 +209,25 @@ def saved_script_replay(spark: SparkSession, data_dir: str) -> DataFrame:
              "SELECT smoke_tests, scripts_with_smoke_test, (SELECT count(*) FROM scripts) AS scripts " \
              "FROM __smoke_counts;"
     return replay_script(spark, script)
+
+
+def copied_script_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each copy group, the order in which its learners pushed the shared body.
+
+    Copy groups are those of ``copied_scripts``: one task, bodies equal after
+    lower-casing and deleting white space, at least two learners.  One row per
+    (group, learner): the learner's first push of that body, its position in
+    the group by that time (ties to the smaller learner_id) and the hours
+    since the group's first push.  Each group is numbered on its own, and
+    groups hold a handful of learners.
+    """
+    from pyspark.sql import Window
+    s = _copy_groups(spark, data_dir)
+    firsts = s.groupBy("task_id", "body_key", "learner_id").agg(F.min("pushed_at").alias("first_push"))
+    w = Window.partitionBy("task_id", "body_key")
+    ordered = firsts.withColumn("learners", F.count(F.lit(1)).over(w)).filter(F.col("learners") >= 2)
+    order = w.orderBy("first_push", "learner_id")
+    return ordered.select(
+        "task_id", "body_key", "learner_id", "first_push",
+        F.row_number().over(order).cast("int").alias("position"),
+        ((micros("first_push") - micros(F.min("first_push").over(w))) / F.lit(3_600_000_000.0)).alias("hours_after_first"))
