@@ -32,7 +32,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from classlake.llm.rows import free_name, read, split_words, with_measures
@@ -53,6 +53,7 @@ PAIRS = 1 << 20
 #: Sets to compare whose keys are sent to every task; more are joined by a shuffle.
 BROADCAST_KEYS = 2_000_000
 MIX = np.uint64(0x9E3779B97F4A7C15)
+BEHIND = np.uint64(1 << 63)
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
@@ -61,31 +62,36 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return (values ^ (values >> np.uint64(29))) * MIX
 
 
+def sort_each(values: np.ndarray, sizes: np.ndarray) -> None:
+    """Sorts each text's values in place."""
+    end = 0
+    for size in sizes.tolist():
+        start, end = end, end + size
+        values[start:end].sort()
+
+
 def shingles(texts: pa.Array, width: int = WORDS) -> tuple[np.ndarray, np.ndarray]:
-    """All texts' sets as hashes, sorted within each text, and the text of each hash."""
+    """All texts' sets as 63-bit hashes, sorted within each text, and the text of each hash."""
     words = split_words(texts, lower=True)
-    hashed = pd.util.hash_array(words.vocabulary.to_numpy(zero_copy_only=False).astype(object), categorize=False)
-    values, owner = hashed[words.codes], words.owner
-    short = np.flatnonzero((words.sizes > 0) & (words.sizes < width))
-    ends = np.cumsum(words.sizes)
-
-    def combined(parts: list[np.ndarray]) -> np.ndarray:
-        total = np.full_like(parts[0], len(parts))
-        for part in parts:
-            total = mixed(total ^ part)
-        return total
-
-    found, of = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-    if len(values) >= width:
-        inside = owner[:len(owner) - width + 1] == owner[width - 1:]
-        found.append(combined([values[i:len(values) - width + 1 + i] for i in range(width)])[inside])
-        of.append(owner[:len(inside)][inside])
-    for i in short:
-        found.append(combined([values[k:k + 1] for k in range(ends[i] - words.sizes[i], ends[i])]))
-        of.append(np.array([i]))
-    found, of = np.concatenate(found), np.concatenate(of)
-    order = np.lexsort((found, of))
-    found, of = found[order], of[order]
+    hashed = pd.util.hash_array(words.vocabulary.to_numpy(zero_copy_only=False), categorize=False)
+    long_ = words.sizes[words.owner] >= width
+    values, owner = hashed[words.codes[long_]], words.owner[long_]
+    total = np.full(max(len(values) - width + 1, 0), width, np.uint64)
+    for i in range(width):
+        total = mixed(total ^ values[i:len(values) - width + 1 + i]) if len(total) else total
+    sizes = np.where(words.sizes >= width, words.sizes - width + 1, words.sizes > 0)
+    inside = owner[:len(total)] == owner[len(values) - len(total):]
+    of = np.repeat(np.arange(len(sizes)), sizes)
+    found = np.zeros(len(of), np.uint64)
+    found[words.sizes[of] >= width] = total[inside]
+    ends, place = np.cumsum(words.sizes), np.cumsum(sizes) - sizes
+    for i in np.flatnonzero((words.sizes > 0) & (words.sizes < width)).tolist():
+        few = np.array([words.sizes[i]], np.uint64)
+        for code in words.codes[ends[i] - words.sizes[i]:ends[i]]:
+            few = mixed(few ^ hashed[code])
+        found[place[i]] = few[0]
+    found >>= np.uint64(1)
+    sort_each(found, sizes)
     new = np.ones(len(found), bool)
     new[1:] = (found[1:] != found[:-1]) | (of[1:] != of[:-1])
     return found[new], of[new]
@@ -123,7 +129,7 @@ def frequent(docs: DataFrame, text: str) -> np.ndarray:
     counted = with_measures(docs, "seen", {"shingle": "array<long>", "n": "array<long>"}, lambda: measure, [], text)
     top = counted.select(F.explode(F.arrays_zip("seen.shingle", "seen.n")).alias("one")) \
         .groupBy("one.shingle").agg(F.sum("one.n").alias("n")).orderBy(F.desc("n"), "shingle").limit(ORDERED)
-    return top.toPandas()["shingle"].to_numpy(np.int64)[::-1].view(np.uint64)
+    return top.select("shingle").toArrow().column(0).to_numpy()[::-1].view(np.uint64)
 
 
 def described(docs: DataFrame, carry: list[str], text: str) -> DataFrame:
@@ -150,12 +156,13 @@ def described(docs: DataFrame, carry: list[str], text: str) -> DataFrame:
             for i, seed in enumerate(seeds if len(starts) else ()):
                 low = np.minimum.reduceat((found ^ seed) * MIX, starts)
                 lowest[i // ROWS, of[starts]] = mixed(lowest[i // ROWS, of[starts]] ^ low ^ np.uint64(i))
-            at = np.minimum(np.searchsorted(known, found), max(len(known) - 1, 0))
-            place = np.where(known[at] == found, rank[at] + 1, 0) if len(known) else np.zeros(len(found), np.int64)
-            by_rarity = np.lexsort((found, place, of))
+            if len(known):  # frequent shingles go by their rank, behind all others
+                at = np.minimum(np.searchsorted(known, found), len(known) - 1)
+                found = np.where(known[at] == found, rank[at].astype(np.uint64) | BEHIND, found)
+                sort_each(found, sizes)
             inside = np.arange(len(of)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
             length = np.where(fresh, sizes + (-PER_CENT * sizes // 100) + 1, 0)
-            prefix = found[by_rarity][inside < length[of]]
+            prefix = found[inside < length[of]]
             return [keys, sizes, per_text(prefix, length),
                     per_text(lowest.T[fresh].ravel(), np.where(fresh, BANDS, 0))]
         return measure

@@ -146,11 +146,11 @@ def stored(entries: DataFrame) -> Listed:
     parts = -(-about.n // FILE_ENTRIES)
     names = []
     for part in range(parts):
-        rows = entries.filter(F.pmod(F.xxhash64("entry"), F.lit(parts)) == part).toPandas()
+        rows = entries.filter(F.pmod(F.xxhash64("entry"), F.lit(parts)) == part).toArrow()
         name = f"urls-{uuid.uuid4().hex}"
         target = sc._jvm.org.apache.hadoop.fs.Path(f"{checkpoint_dir(spark).rstrip('/')}/{name}")
         stream = target.getFileSystem(sc._jsc.hadoopConfiguration()).create(target)
-        stream.write(bytearray(DigestArray.packed(rows["entry"])))
+        stream.write(bytearray(DigestArray.packed(rows["entry"].to_pylist())))
         stream.close()
         sc.addFile(target.toString())
         names.append(name)
