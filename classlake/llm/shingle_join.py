@@ -36,7 +36,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from classlake.llm.rows import free_name, read, split_words, with_measures
-from classlake.operators.graph import connected_components
 from classlake.session import cut_lineage
 
 WORDS = 5
@@ -286,6 +285,32 @@ def led(column: str, followed: DataFrame, pairs: DataFrame) -> DataFrame:
     return pairs.join(leaders, column, "left").withColumn(column, F.coalesce("leader", column)).drop("leader")
 
 
+def connected(links: DataFrame) -> DataFrame:
+    """``node, label``: one label for all nodes that links ``a, b`` connect.
+
+    Every round moves each node to its smallest neighbour and keeps the links
+    between different places.  Keys are hashes, so only a share of the nodes
+    remains each time, whatever the graph looks like.
+    """
+    links, moves = cut_lineage(links), []
+    while links.limit(1).count():
+        step = links.union(links.select("b", "a")).groupBy(F.col("a").alias("node")) \
+            .agg(F.min("b").alias("label")).withColumn("label", F.least("node", "label"))
+        moves.append(cut_lineage(step))
+        for side in "ab":
+            to = moves[-1].select(F.col("node").alias(side), "label")
+            links = links.join(to, side).drop(side).withColumnRenamed("label", side)
+        links = cut_lineage(links.filter("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+                            .distinct())
+    if not moves:
+        return links.select(F.col("a").alias("node"), F.col("b").alias("label"))
+    place = moves.pop()
+    while moves:
+        later = place.select(F.col("node").alias("label"), F.col("label").alias("last"))
+        place = moves.pop().join(later, "label", "left").select("node", F.coalesce("last", "label").alias("label"))
+    return cut_lineage(place)
+
+
 def groups(docs: DataFrame, sets: DataFrame, text: str) -> DataFrame:
     """``set_key, label``: for every set linked with another, its connected component."""
     sets = sets.select("described.*").filter(F.size("bands") > 0)
@@ -298,14 +323,14 @@ def groups(docs: DataFrame, sets: DataFrame, text: str) -> DataFrame:
     across = cut_lineage(compared(met(lists), docs, text))
     links = led("b", followed, led("a", followed, near.union(across).filter("linked").select("a", "b"))) \
         .filter("a != b").select("a", "b").distinct()
-    label = connected_components(links, "a", "b")
+    label = connected(links)
 
     # Leaders that aren't linked themselves may have followers that are.
     reach = followed.groupBy(F.col("leader").alias("set_key")).agg(F.max("distance").alias("reach"))
     open_ = across.filter("not linked").select("a", "b", F.col("distance").alias("apart"))
     for side in "ab":
         open_ = open_.join(reach.select(F.col("set_key").alias(side), F.col("reach").alias(f"reach_{side}")), side, "left") \
-            .join(label.select(F.col("node").alias(side), F.col("component").alias(f"label_{side}")), side, "left")
+            .join(label.select(F.col("node").alias(side), F.col("label").alias(f"label_{side}")), side, "left")
     limit = 1 - PER_CENT / 100 + 1e-9
     open_ = open_.fillna(0.0, ["reach_a", "reach_b"]).filter(
         (F.col("apart") <= limit + F.col("reach_a") + F.col("reach_b"))
@@ -320,8 +345,8 @@ def groups(docs: DataFrame, sets: DataFrame, text: str) -> DataFrame:
     open_ = cut_lineage(open_.select(F.col("set_a").alias("a"), F.col("set_b").alias("b")).distinct())
     if open_.limit(1).count():
         more = compared(open_, docs, text).filter("linked").select("a", "b")
-        label = connected_components(links.union(led("b", followed, led("a", followed, more)).select("a", "b")), "a", "b")
-    of_leaders = label.select(F.col("node").alias("leader"), F.col("component").alias("label"))
+        label = connected(links.union(led("b", followed, led("a", followed, more)).select("a", "b").filter("a != b")))
+    of_leaders = label.select(F.col("node").alias("leader"), "label")
     return followed.join(of_leaders, "leader", "left").select("set_key", F.coalesce("label", "leader").alias("label")) \
         .union(of_leaders)
 
