@@ -170,29 +170,47 @@ def described(docs: DataFrame, carry: list[str], text: str) -> DataFrame:
     return with_measures(docs, "described", fields, make, carry, text)
 
 
+def sized(df: DataFrame) -> DataFrame:
+    """``df`` stored, and marked for broadcast if it has few enough rows."""
+    df = cut_lineage(df)
+    return F.broadcast(df) if df.count() <= BROADCAST_KEYS else df
+
+
 def compared(pairs: DataFrame, docs: DataFrame, text: str) -> DataFrame:
-    """``a, b, linked, distance`` for pairs of set keys, from their whole sets."""
-    keys = cut_lineage(pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct())
+    """``a, b, linked, distance`` for pairs of set keys, from their whole sets.
 
-    def measure(texts: pa.Array) -> list:
-        found, of = shingles(texts)
-        return [set_keys(found, of, len(texts)), per_text(found, np.bincount(of, minlength=len(texts)))]
+    Sets travel to the place of ``a``, where usually many are compared with one.
+    """
+    def make() -> Callable[[pa.Array], list]:
+        seen: set[int] = set()
 
-    whole = with_measures(docs, "whole", {"set_key": "long", "found": "array<long>"}, lambda: measure, [], text)
-    wanted = F.broadcast(keys) if keys.count() <= BROADCAST_KEYS else keys
-    sets = cut_lineage(whole.select("whole.*").join(wanted, "set_key")
-                       .groupBy("set_key").agg(F.any_value("found").alias("found")))
+        def measure(texts: pa.Array) -> list:
+            found, of = shingles(texts)
+            keys, sizes = set_keys(found, of, len(texts)), np.bincount(of, minlength=len(texts))
+            fresh = np.array([key not in seen and not seen.add(key) for key in keys.tolist()], bool)
+            return [np.where(fresh, keys, 0), per_text(found[fresh[of]], np.where(fresh, sizes, 0))]
+        return measure
+
+    whole = with_measures(docs, "whole", {"set_key": "long", "found": "array<long>"}, make, [], text) \
+        .select("whole.*").filter(F.size("found") > 0)
+    pairs = sized(pairs)
+    ones = whole.join(sized(pairs.select(F.col("a").alias("set_key")).distinct()), "set_key") \
+        .groupBy(F.col("set_key").alias("a")).agg(F.any_value("found").alias("x"))
+    others = whole.join(pairs, whole["set_key"] == pairs["b"]).select("a", "b", F.col("found").alias("y"))
     both = F.size(F.array_intersect("x", "y"))
-    total = F.size("x") + F.size("y")
-    return pairs.join(sets.select(F.col("set_key").alias("a"), F.col("found").alias("x")), "a") \
-        .join(sets.select(F.col("set_key").alias("b"), F.col("found").alias("y")), "b") \
-        .select("a", "b", both.alias("both"), total.alias("total")) \
+    return others.join(ones, "a").select("a", "b", both.alias("both"), (F.size("x") + F.size("y")).alias("total")) \
         .select("a", "b", ((100 + PER_CENT) * F.col("both") >= PER_CENT * F.col("total")).alias("linked"),
-                (1 - F.col("both") / (F.col("total") - F.col("both"))).alias("distance"))
+                (1 - F.col("both") / (F.col("total") - F.col("both"))).alias("distance")).distinct()
 
 
-def listed(sets: DataFrame) -> DataFrame:
-    """``shingle, leader`` with the range of sizes and the most shingles left, a row for each task at most."""
+def listed(sets: DataFrame, parts: int) -> DataFrame:
+    """The lists' entries, packed by the part of all shingles that they belong to.
+
+    An entry is a shingle, the leader of a set that lists it, the range of
+    sizes and the most shingles left.  A batch has one entry for each shingle
+    and leader, so a group of near copies takes little room.  Within a part, 32
+    bits tell shingles apart; where they don't, more sets are compared.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             prefix = batch.column("prefix")
@@ -200,13 +218,22 @@ def listed(sets: DataFrame) -> DataFrame:
             owner = np.repeat(np.arange(batch.num_rows), lengths)
             place = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
             size = batch.column("size").to_numpy()[owner]
-            yield from entries(prefix.flatten().to_numpy(), batch.column("leader").to_numpy()[owner],
-                               size, size, size - place)
+            columns = merged(prefix.flatten().to_numpy(), batch.column("leader").to_numpy()[owner], size, size, size - place)
+            hashed = mixed(columns[0].view(np.uint64))
+            part = (hashed >> np.uint64(32)).astype(np.int64) % parts
+            order = np.lexsort((columns[1], part))
+            ends = np.cumsum(np.bincount(part, minlength=parts))
+            columns = [hashed.astype(np.uint32), columns[1], *(c.astype(np.uint32) for c in columns[2:])]
+            packed = [[c[order][start:end].tobytes() for start, end in zip([0, *ends[:-1]], ends)] for c in columns]
+            yield pa.RecordBatch.from_arrays([pa.array(range(parts), pa.int64()), *(pa.array(p, pa.binary()) for p in packed)],
+                                             names=["part", *ENTRY])
 
-    return sets.select("leader", "size", "prefix").mapInArrow(run, ENTRY)
+    return sets.select("leader", "size", "prefix").mapInArrow(
+        run, "part long, " + ", ".join(f"{name} binary" for name in ENTRY))
 
 
-ENTRY = "shingle long, leader long, least long, most long, left long"
+#: Columns of an entry and how they are packed.
+ENTRY = {"shingle": np.uint32, "leader": np.int64, "least": np.uint32, "most": np.uint32, "left": np.uint32}
 
 
 def merged(shingle, leader, least, most, left) -> tuple[np.ndarray, ...]:
@@ -222,11 +249,6 @@ def merged(shingle, leader, least, most, left) -> tuple[np.ndarray, ...]:
             np.maximum.reduceat(most[order], starts), np.maximum.reduceat(left[order], starts))
 
 
-def entries(*columns: np.ndarray) -> Iterator[pa.RecordBatch]:
-    names = [part.split()[0] for part in ENTRY.split(", ")]
-    yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in merged(*columns)], names=names)
-
-
 def meetings(columns: list[np.ndarray]) -> Iterator[np.ndarray]:
     """Pairs of leaders that meet in a list and whose sets may overlap enough, block by block."""
     shingle, leader, least, most, left = merged(*columns)
@@ -260,15 +282,21 @@ def meetings(columns: list[np.ndarray]) -> Iterator[np.ndarray]:
         yield np.unique(np.column_stack([np.minimum(i, j), np.maximum(i, j)]), axis=0)
 
 
-def met(lists: DataFrame) -> DataFrame:
+def met(lists: DataFrame, parts: int) -> DataFrame:
     """``a, b``: different leaders that meet in the lists."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = [[c.to_numpy() for c in batch.columns] for batch in batches]
-        if held:
-            for pairs in meetings([np.concatenate(c) for c in zip(*held)]):
+        held: dict[int, list] = {}
+        for batch in batches:
+            for part, *columns in zip(*(column.to_pylist() for column in batch.columns)):
+                held.setdefault(part, []).append(columns)
+        while held:
+            _, rows = held.popitem()
+            columns = [np.frombuffer(b"".join(column), kind).astype(np.int64)
+                       for column, kind in zip(zip(*rows), ENTRY.values())]
+            for pairs in meetings(columns):
                 yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
 
-    return lists.repartition("shingle").mapInArrow(run, "a long, b long").distinct()
+    return lists.repartition(parts, "part").mapInArrow(run, "a long, b long").distinct()
 
 
 def followers(near: DataFrame) -> DataFrame:
@@ -318,9 +346,10 @@ def groups(docs: DataFrame, sets: DataFrame, text: str) -> DataFrame:
     heads = banded.groupBy("band").agg(F.min("set_key").alias("a"), F.max("set_key").alias("z")).filter("a < z")
     near = cut_lineage(compared(banded.join(heads, "band").filter("a < set_key")
                                 .select("a", F.col("set_key").alias("b")).distinct(), docs, text))
-    followed = cut_lineage(followers(near))
-    lists = listed(sets.join(followed, "set_key", "left").withColumn("leader", F.coalesce("leader", "set_key")))
-    across = cut_lineage(compared(met(lists), docs, text))
+    followed = sized(followers(near))
+    parts = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lists = listed(sets.join(followed, "set_key", "left").withColumn("leader", F.coalesce("leader", "set_key")), parts)
+    across = cut_lineage(compared(met(lists, parts), docs, text))
     links = led("b", followed, led("a", followed, near.union(across).filter("linked").select("a", "b"))) \
         .filter("a != b").select("a", "b").distinct()
     label = connected(links)
