@@ -16,9 +16,9 @@ link between different sets without comparing all of them:
    their leaders aren't connected yet.
 
 A large group of near copies therefore costs each of its members one
-comparison, and one entry per shingle and task in the lists.  How frequent
-shingles are decides only their order, so an estimate does; results are exact
-up to collisions of 64-bit hashes.
+comparison, and one entry per shingle and batch in the lists.  How frequent
+shingles are decides only their order.  Results are exact up to collisions of
+63-bit hashes.
 
 Texts with one to four words are a single shingle.  Null and blank texts have
 an empty set and are linked with nothing.  Rows that share a document id are
@@ -35,17 +35,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from classlake.llm.rows import free_name, read, split_words, with_measures
+from classlake.llm.rows import free_name, read, slices, split_words, with_measures
 from classlake.session import cut_lineage
 
 WORDS = 5
 #: Smallest similarity of linked sets, in per cent.
 PER_CENT = 80
 #: Followers lie at most this far from their leader.
-FOLLOW_WITHIN = 0.1
-BANDS, ROWS = 6, 3
-#: Shingles in more than one of this many places are certain to be ordered behind rarer ones.
-ORDERED = 1 << 20
+FOLLOW_WITHIN = 0.2
+BANDS, ROWS = 8, 3
+#: Shingles in this many documents or more are ordered by frequency, behind all others; at most ``ORDERED`` of them.
+REPEATED, ORDERED = 8, 1 << 20
 BLOCK = 64
 #: Pairs that a task holds at a time.
 PAIRS = 1 << 20
@@ -111,24 +111,48 @@ def set_keys(found: np.ndarray, of: np.ndarray, texts: int) -> np.ndarray:
     return mixed(totals[:texts]).view(np.int64)
 
 
-def frequent(docs: DataFrame, text: str) -> np.ndarray:
-    """The most frequent shingles, rarest first, from counts that add up over all documents.
+def list_parts(docs: DataFrame) -> int:
+    """Into how many parts all shingles are dealt."""
+    return 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-    Each piece of input reports the shingles that hold more than their share of
-    it, at most ``ORDERED`` in all; so does the sum.  Anything more frequent is
-    sure to be listed.
+
+def coded(found: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
+    """The part of all shingles that each one belongs to, and 32 bits that tell them apart there."""
+    hashed = mixed(found)
+    return (hashed >> np.uint64(32)).astype(np.int64) % parts, hashed.astype(np.uint32)
+
+
+def frequent(docs: DataFrame, text: str, parts: int) -> np.ndarray:
+    """Codes of the most frequent shingles, rarest first: part and 32 bits, in one number.
+
+    All documents' shingles are counted.  Of those that occur in ``REPEATED`` or
+    more, the ``ORDERED`` most frequent are returned.
     """
-    def measure(texts: pa.Array) -> list:
-        values, counts = np.unique(shingles(texts)[0], return_counts=True)
-        many = counts > max(1, counts.sum() // ORDERED)
-        rows = np.zeros(len(texts), np.int64)
-        rows[:1] = many.sum()
-        return [per_text(values[many], rows), per_text(counts[many].astype(np.uint64), rows)]
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            part, code = coded(shingles(batch.column(0))[0], parts)
+            code = code[np.argsort(part, kind="stable")]
+            ends = np.cumsum(np.bincount(part, minlength=parts))
+            rows = [code[start:end].tobytes() for start, end in zip([0, *ends[:-1]], ends)]
+            yield pa.RecordBatch.from_arrays([pa.array(range(parts), pa.int64()), pa.array(rows, pa.binary())],
+                                             names=["part", "codes"])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict[int, list] = {}
+        for batch in batches:
+            for part, codes in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                held.setdefault(part, []).append(codes)
+        while held:
+            part, rows = held.popitem()
+            codes, n = np.unique(np.frombuffer(b"".join(rows), np.uint32), return_counts=True)
+            many = n >= REPEATED
+            yield pa.RecordBatch.from_arrays([pa.array((codes[many].astype(np.int64)) + (part << 32)), pa.array(n[many])],
+                                             names=["code", "n"])
 
-    counted = with_measures(docs, "seen", {"shingle": "array<long>", "n": "array<long>"}, lambda: measure, [], text)
-    top = counted.select(F.explode(F.arrays_zip("seen.shingle", "seen.n")).alias("one")) \
-        .groupBy("one.shingle").agg(F.sum("one.n").alias("n")).orderBy(F.desc("n"), "shingle").limit(ORDERED)
-    return top.select("shingle").toArrow().column(0).to_numpy()[::-1].view(np.uint64)
+    counted = docs.select(text).mapInArrow(pack, "part long, codes binary").repartition(parts, "part") \
+        .mapInArrow(count, "code long, n long")
+    top = counted.orderBy(F.desc("n"), "code").limit(ORDERED).select("code").toArrow()
+    return top.column(0).to_numpy()[::-1]
 
 
 def described(docs: DataFrame, carry: list[str], text: str) -> DataFrame:
@@ -136,7 +160,8 @@ def described(docs: DataFrame, carry: list[str], text: str) -> DataFrame:
 
     Only the first of equal sets in a task lists its shingles and bands.
     """
-    ranked = frequent(docs, text)
+    parts = list_parts(docs)
+    ranked = frequent(docs, text, parts)
     order = np.argsort(ranked)
     common = docs.sparkSession.sparkContext.broadcast((ranked[order], order))
 
@@ -156,8 +181,10 @@ def described(docs: DataFrame, carry: list[str], text: str) -> DataFrame:
                 low = np.minimum.reduceat((found ^ seed) * MIX, starts)
                 lowest[i // ROWS, of[starts]] = mixed(lowest[i // ROWS, of[starts]] ^ low ^ np.uint64(i))
             if len(known):  # frequent shingles go by their rank, behind all others
-                at = np.minimum(np.searchsorted(known, found), len(known) - 1)
-                found = np.where(known[at] == found, rank[at].astype(np.uint64) | BEHIND, found)
+                part, code = coded(found, parts)
+                code = code + (part << 32)
+                at = np.minimum(np.searchsorted(known, code), len(known) - 1)
+                found = np.where(known[at] == code, rank[at].astype(np.uint64) | BEHIND, found)
                 sort_each(found, sizes)
             inside = np.arange(len(of)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
             length = np.where(fresh, sizes + (-PER_CENT * sizes // 100) + 1, 0)
@@ -219,11 +246,10 @@ def listed(sets: DataFrame, parts: int) -> DataFrame:
             place = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
             size = batch.column("size").to_numpy()[owner]
             columns = merged(prefix.flatten().to_numpy(), batch.column("leader").to_numpy()[owner], size, size, size - place)
-            hashed = mixed(columns[0].view(np.uint64))
-            part = (hashed >> np.uint64(32)).astype(np.int64) % parts
+            part, code = coded(columns[0].view(np.uint64), parts)
             order = np.lexsort((columns[1], part))
             ends = np.cumsum(np.bincount(part, minlength=parts))
-            columns = [hashed.astype(np.uint32), columns[1], *(c.astype(np.uint32) for c in columns[2:])]
+            columns = [code, columns[1], *(c.astype(np.uint32) for c in columns[2:])]
             packed = [[c[order][start:end].tobytes() for start, end in zip([0, *ends[:-1]], ends)] for c in columns]
             yield pa.RecordBatch.from_arrays([pa.array(range(parts), pa.int64()), *(pa.array(p, pa.binary()) for p in packed)],
                                              names=["part", *ENTRY])
@@ -347,7 +373,7 @@ def groups(docs: DataFrame, sets: DataFrame, text: str) -> DataFrame:
     near = cut_lineage(compared(banded.join(heads, "band").filter("a < set_key")
                                 .select("a", F.col("set_key").alias("b")).distinct(), docs, text))
     followed = sized(followers(near))
-    parts = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = list_parts(docs)
     lists = listed(sets.join(followed, "set_key", "left").withColumn("leader", F.coalesce("leader", "set_key")), parts)
     across = cut_lineage(compared(met(lists, parts), docs, text))
     links = led("b", followed, led("a", followed, near.union(across).filter("linked").select("a", "b"))) \
