@@ -161,8 +161,10 @@ def with_quality(docs: DataFrame, labels: DataFrame, into: str, carry: list[str]
     kind = chosen.schema["key"].dataType.simpleString()
     table = chosen.mapInArrow(describe, f"key {kind}, label long, features binary").toArrow().to_pandas() \
         .drop_duplicates("key").sort_values("key")
-    x = np.frombuffer(b"".join(table["features"]), np.float16).astype(np.float32).reshape(len(table), -1)
-    views = co_train(x[:, :PAIRS], x[:, PAIRS:], table["label"].to_numpy()) if len(table) else None
+    views = None
+    if len(table):
+        x = np.frombuffer(b"".join(table["features"]), np.float16).astype(np.float32).reshape(len(table), -1)
+        views = co_train(x[:, :PAIRS], x[:, PAIRS:], table["label"].to_numpy())
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, -3):

@@ -174,7 +174,7 @@ def reliabilities(votes: np.ndarray, counts: np.ndarray, rounds: int = EM_ROUNDS
         share = float(np.clip((true @ counts + 1) / (counts.sum() + 2), 0.01, 0.99))
         for truth, weight in ((0, counts * (1 - true)), (1, counts * true)):
             voted = weight @ (votes >= 0)
-            right[truth] = np.clip((weight @ (votes == truth) + 7) / (voted + 10), 0.55, 0.99)
+            right[truth] = np.clip((weight @ (votes == truth) + 7) / (voted + 10), 0.05, 0.99)
     return true, right
 
 
