@@ -164,14 +164,14 @@ def reliabilities(votes: np.ndarray, counts: np.ndarray, rounds: int = EM_ROUNDS
 
     Labelers err independently given the truth.  They start out right in seven
     cases of ten, which settles which of the two classes is the true one.
+    Before any vote, a candidate is as likely true as not.
     """
-    right, share = np.full((2, votes.shape[1]), 0.7), 0.5
+    right = np.full((2, votes.shape[1]), 0.7)
     for _ in range(rounds):
-        chance = np.log([1 - share, share])[:, None] + np.stack([
+        chance = np.stack([
             np.where(votes < 0, 0, np.log(np.where(votes == truth, right[truth], 1 - right[truth]))).sum(1)
             for truth in (0, 1)])
         true = 1 / (1 + np.exp(np.clip(chance[0] - chance[1], -500, 500)))
-        share = float(np.clip((true @ counts + 1) / (counts.sum() + 2), 0.01, 0.99))
         for truth, weight in ((0, counts * (1 - true)), (1, counts * true)):
             voted = weight @ (votes >= 0)
             right[truth] = np.clip((weight @ (votes == truth) + 7) / (voted + 10), 0.05, 0.99)
