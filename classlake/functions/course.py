@@ -74,7 +74,9 @@ def statement_fingerprint(c: Column | str = "statement") -> Column:
     """
     c = F.col(c) if isinstance(c, str) else c
     x = F.regexp_replace(c, r"--[^\n]*", "")
-    x = F.regexp_replace(x, r"'(?:[^']|'')*'?", "?")
+    # A literal shrinks to one quote, and quotes that touch are one literal.
+    x = F.regexp_replace(x, r"'[^']*+'?", "'")
+    x = F.regexp_replace(x, r"'+", "?")
     x = F.regexp_replace(x, r"(?<![\p{L}\p{N}_])[0-9]+(?:\.[0-9]+)?", "?")
     x = F.lower(x)
     x = F.regexp_replace(x, r"\s+", " ")

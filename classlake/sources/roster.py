@@ -24,7 +24,7 @@ DATE_FORMATS = [(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$", "yyyy-MM-dd"),
 
 def _field_count(line):
     """Number of comma-separated fields, commas inside double quotes not counted."""
-    bare = F.regexp_replace(line, r'"(?:[^"]|"")*"', "")
+    bare = F.regexp_replace(line, r'"[^"]*+"?', "")
     return F.length(bare) - F.length(F.regexp_replace(bare, ",", "")) + 1
 
 
