@@ -160,21 +160,36 @@ def seconds_between(start: Column | str, end: Column | str) -> Column:
     return (micros(end) - micros(start)) / F.lit(1_000_000.0)
 
 
-def json_int(c: Column) -> Column:
-    """A JSON member read as text, as int when it holds only a sign and digits.
-
-    Anything else (fractions, words, booleans, out-of-range numbers) gives NULL.
-    """
-    return F.when(c.rlike(r"^[+-]?[0-9]+$"), c.try_cast("int"))
+def accept_repeated_members(spark: SparkSession) -> None:
+    """Let JSON objects name a member twice; the last one counts."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def json_object(text: Column | str) -> tuple[Column, Column]:
     """Parse JSON text as a variant; return (variant, is-a-JSON-object flag).
 
-    The flag is false for NULL, text that is not JSON, and JSON that is not
-    an object (a top-level array or scalar).  A successful parse whose first
-    non-space character is ``{`` is an object.
+    The flag is false for NULL, text that is not JSON, and JSON that is not an
+    object.  The parser stops after the first value, so the text is put into
+    an array with an end mark: anything after the object moves or breaks the mark.
     """
     text = F.col(text) if isinstance(text, str) else text
-    v = F.try_parse_json(text)
-    return v, F.coalesce(v.isNotNull() & text.rlike(r"^\s*\{"), F.lit(False))
+    v = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"~end~"]')))
+    whole = (F.try_variant_get(v, "$[1]", "string") == "~end~") & F.try_variant_get(v, "$[2]", "variant").isNull()
+    first = F.try_variant_get(v, "$[0]", "variant")
+    return first, F.coalesce(whole & F.schema_of_variant(first).startswith("OBJECT"), F.lit(False))
+
+
+def json_type(v: Column, name: str) -> Column:
+    """Type of a top-level member, such as ``STRING``, ``BIGINT`` or ``BOOLEAN``; NULL if absent."""
+    return F.schema_of_variant(F.try_variant_get(v, f"$.{name}", "variant"))
+
+
+def json_text(v: Column, name: str) -> Column:
+    """A top-level string member; NULL for any other type."""
+    return F.when(json_type(v, name) == "STRING", F.try_variant_get(v, f"$.{name}", "string"))
+
+
+def json_int(v: Column, name: str) -> Column:
+    """A top-level member as int: a JSON integer, or a string of only an optional sign and digits."""
+    text = F.try_variant_get(v, f"$.{name}", "string")
+    return F.when(json_type(v, name).isin("BIGINT", "STRING") & text.rlike(r"^[+-]?[0-9]+\z"), text.try_cast("int"))

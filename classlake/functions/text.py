@@ -1,8 +1,6 @@
 """Small per-value Python helpers, run as Arrow-batched pandas UDFs.
 
-Spark has no built-in Unicode normalisation, and the digest and script
-splitter are easier to read as plain Python than as nested column
-expressions.  Each helper works on one value at a time inside a vectorised
+Spark has no built-in Unicode normalisation.  Each helper works on one value at a time inside a vectorised
 batch; the surrounding jobs stay Spark plans.
 """
 
@@ -14,7 +12,6 @@ import unicodedata
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
-from pyspark.sql.functions import udtf
 from pyspark.sql.types import StringType
 
 
@@ -30,74 +27,6 @@ def nfc_squash(names: pd.Series) -> pd.Series:
     return names.map(_squash_name, na_action="ignore")
 
 
-def format_digest(pairs) -> str | None:
-    """'CODE×COUNT' items, most frequent first, then by code; joined with ', '."""
-    if pairs is None:
-        return None
-    items = sorted(((p["code"], int(p["n"])) for p in pairs), key=lambda cn: (-cn[1], cn[0]))
-    return ", ".join(f"{code}×{n}" for code, n in items)
-
-
-@F.pandas_udf(StringType())
-def error_digest(pairs: pd.Series) -> pd.Series:
-    """Summarise a list of (code, n) structs into a short readable digest."""
-    return pairs.map(format_digest)
-
-
-def split_statements(text: str | None):
-    """Cut SQL text at semicolons outside quotes and ``--`` comments.
-
-    Yields ``(ordinal, statement)`` for each piece that still holds something
-    besides comments and white space, trimmed and without its semicolon.
-    """
-    if text is None:
-        return
-    pieces, buf, code = [], [], []
-    i, n = 0, len(text)
-    while i < n:
-        ch = text[i]
-        if ch == "'":
-            j = i + 1
-            while j < n:
-                if text[j] == "'":
-                    if j + 1 < n and text[j + 1] == "'":
-                        j += 2
-                        continue
-                    break
-                j += 1
-            buf.append(text[i:j + 1])
-            code.append(text[i:j + 1])
-            i = j + 1
-        elif ch == "-" and i + 1 < n and text[i + 1] == "-":
-            j = text.find("\n", i)
-            j = n if j < 0 else j
-            buf.append(text[i:j])
-            i = j
-        elif ch == ";":
-            pieces.append(("".join(buf), "".join(code)))
-            buf, code = [], []
-            i += 1
-        else:
-            buf.append(ch)
-            code.append(ch)
-            i += 1
-    pieces.append(("".join(buf), "".join(code)))
-    ordinal = 0
-    for piece, bare in pieces:
-        if bare.strip():
-            ordinal += 1
-            yield ordinal, piece.strip()
-
-
 # Ship these helpers to the Python workers by value, so executors do not need
 # this package installed to run them.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-@udtf(returnType="ordinal int, statement string")
-class SplitStatements:
-    """Table function: one row per statement of a SQL script."""
-
-    def eval(self, text):
-        for ordinal, stmt in split_statements(text):
-            yield ordinal, stmt

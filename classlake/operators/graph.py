@@ -19,8 +19,7 @@ from pyspark.sql import functions as F
 from classlake.session import cut_lineage as _cut
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
-                         max_rounds: int = 1000) -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """Label every node of an undirected edge list with the smallest node id of its component.
 
     Returns ``node, component``.  Each round lets every edge pull both ends
@@ -31,7 +30,7 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
              .filter(F.col("a") != F.col("b")).distinct())
     labels = _cut(e.select(F.col("a").alias("node")).union(e.select(F.col("b").alias("node")))
                   .distinct().withColumn("label", F.col("node")))
-    for _ in range(max_rounds):
+    while True:
         la = labels.select(F.col("node").alias("a"), F.col("label").alias("la"))
         lb = labels.select(F.col("node").alias("b"), F.col("label").alias("lb"))
         m = e.join(la, "a").join(lb, "b").select("a", "b", F.least("la", "lb").alias("m"))
@@ -47,8 +46,7 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
         shortcut = _cut(shortcut.withColumn("moved", F.col("label") != F.col("old")))
         labels = shortcut.select("node", "label")
         if shortcut.filter("moved").limit(1).count() == 0:
-            break
-    return labels.withColumnRenamed("label", "component")
+            return labels.withColumnRenamed("label", "component")
 
 
 def follow_links(links: DataFrame, node: str = "node", nxt: str = "next") -> DataFrame:

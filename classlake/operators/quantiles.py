@@ -9,8 +9,7 @@ that is one task holding billions of values.
 instead (a distributed selection): each pass cuts the current range of every
 target into ``buckets`` equal slices, counts the rows per slice with an
 ordinary grouped count (map-side combined), and keeps the slice that holds the
-target rank.  Once a slice holds at most ``finish_rows`` rows, or a single
-value, the few remaining rows are ranked directly.  Each pass scans only the
+target rank, until that slice holds a single value.  Each pass scans only the
 rows inside the current ranges; the state is one small row per target.
 """
 
@@ -18,7 +17,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -34,7 +32,7 @@ def _on(left: DataFrame, right: DataFrame, cols: Sequence[str]):
 
 
 def values_at_ranks(data: DataFrame, group: Sequence[str], value: str, targets: DataFrame,
-                    buckets: int = 4096, finish_rows: int = 200_000, max_passes: int = 64) -> DataFrame:
+                    buckets: int = 4096) -> DataFrame:
     """The ``value`` at each 1-based ``rank`` of ``targets`` within its group.
 
     ``data`` holds ``group`` columns and a non-NULL numeric ``value``;
@@ -44,21 +42,18 @@ def values_at_ranks(data: DataFrame, group: Sequence[str], value: str, targets:
     """
     group = list(group)
     g = [f"__g{i}" for i in range(len(group))]
-    # Every pass reads the same rows, so keep them; the passes' own lineage
-    # is cut at the end of each pass below.
-    d = data.select(*[F.col(c).alias(n) for c, n in zip(group, g)],
-                    F.col(value).cast("double").alias("v")).persist(StorageLevel.MEMORY_AND_DISK)
+    # Every pass reads the same narrow rows, so they are stored once.
+    d = cut_lineage(data.select(*[F.col(c).alias(n) for c, n in zip(group, g)],
+                    F.col(value).cast("double").alias("v")))
     t = targets.select(*[F.col(c).alias(n) for c, n in zip(group, g)], F.col("rank").cast("long").alias("rank"))
     bounds = d.groupBy(*g).agg(F.min("v").alias("lo"), F.max("v").alias("hi"), F.count(F.lit(1)).alias("size"))
     state = t.join(bounds, _on(t, bounds, g)).select(
         *[t[c] for c in g], "rank", "lo", "hi", F.lit(0).cast("long").alias("below"), "size")
     found = []
-    for _ in range(max_passes):
+    while True:
         done = state.filter(F.col("lo") == F.col("hi"))
         found.append(done.select(*g, "rank", F.col("lo").alias("v")))
-        small = state.filter((F.col("lo") < F.col("hi")) & (F.col("size") <= finish_rows))
-        found.append(_finish(d, small, g))
-        active = state.filter((F.col("lo") < F.col("hi")) & (F.col("size") > finish_rows))
+        active = state.filter(F.col("lo") < F.col("hi"))
         if active.limit(1).count() == 0:
             break
         j = d.join(active, _on(d, active, g)).filter((F.col("v") >= F.col("lo")) & (F.col("v") <= F.col("hi")))
@@ -78,15 +73,6 @@ def values_at_ranks(data: DataFrame, group: Sequence[str], value: str, targets:
     return out.select(*[F.col(n).alias(c) for n, c in zip(g, group)], "rank", "v")
 
 
-def _finish(d: DataFrame, small: DataFrame, g: list[str]) -> DataFrame:
-    """Rank the few rows left in each target's range and pick the target."""
-    j = d.join(small, _on(d, small, g)).filter((F.col("v") >= F.col("lo")) & (F.col("v") <= F.col("hi")))
-    j = j.select(*[small[c] for c in g], small["rank"], small["below"], d["v"])
-    w = Window.partitionBy(*g, "rank").orderBy("v")
-    ranked = j.withColumn("__pos", F.col("below") + F.row_number().over(w))
-    return ranked.filter(F.col("__pos") == F.col("rank")).select(*g, "rank", "v")
-
-
 def most_frequent(data: DataFrame, group: Sequence[str], value: str) -> DataFrame:
     """The most frequent non-NULL ``value`` per group, ties to the smallest value.
 

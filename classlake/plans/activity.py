@@ -164,18 +164,17 @@ def duration_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def params_typed_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetch size and timeout from the JSON parameters as integers, numbers or quoted digits alike."""
-    from classlake.functions.course import json_int
+    from classlake.functions.course import accept_repeated_members, json_int, json_object
+    accept_repeated_members(spark)
     s = load(spark, data_dir, "statement_log").filter(F.col("params").isNotNull()) \
         .select("log_seq", "params").dropDuplicates(["log_seq"])
-    from classlake.functions.course import json_object
     v, is_object = json_object("params")
     p = s.select("log_seq", v.alias("v"), is_object.alias("ok"))
     ok = F.col("ok")
-    member = {m: F.try_variant_get("v", f"$.{m}", "string") for m in ("fetch", "timeout_ms", "app")}
     return p.select("log_seq",
-                    F.when(ok, json_int(member["fetch"])).alias("fetch"),
-                    F.when(ok, json_int(member["timeout_ms"])).alias("timeout_ms"),
-                    F.when(ok, member["app"]).alias("app"))
+                    F.when(ok, json_int(F.col("v"), "fetch")).alias("fetch"),
+                    F.when(ok, json_int(F.col("v"), "timeout_ms")).alias("timeout_ms"),
+                    F.when(ok, F.try_variant_get("v", "$.app", "string")).alias("app"))
 
 
 # Keywords after which an exercise table name follows.
@@ -359,8 +358,14 @@ def daily_activity_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def statement_sample(spark: SparkSession, data_dir: str, fraction: float = 0.01, seed: int = 20260901) -> DataFrame:
-    """Repeatable seeded Bernoulli sample of the stored log rows, repeats included."""
-    return load(spark, data_dir, "statement_log").sample(withReplacement=False, fraction=fraction, seed=seed)
+    """Repeatable seeded Bernoulli sample of the stored log rows, repeats included.
+
+    A row's place in its file decides, so the sample is the same however the
+    files are split among tasks.
+    """
+    log = load(spark, data_dir, "statement_log")
+    draw = F.pmod(F.xxhash64("_metadata.file_name", "_metadata.row_index", F.lit(seed)), F.lit(1 << 32))
+    return log.filter(draw < fraction * (1 << 32))
 
 
 def _by_day_order():
@@ -410,25 +415,19 @@ def running_failure_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return m.select("log_seq", "learner_id", F.col("failures_so_far").cast("long"), "moving_ms")
 
 
-def gap_between_statements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Seconds since the previous statement of the same session, and the next command.
+def _neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Statements in sessions with the one before and the command after; a session is a short run of statements."""
+    s = statements(spark, data_dir, ["session_id", "learner_id", "started_at", "command"]).filter(F.col("session_id").isNotNull())
+    w = Window.partitionBy("session_id").orderBy("started_at", "log_seq")
+    return s.select(
+        "log_seq", "session_id", "learner_id", F.lag("log_seq").over(w).alias("prev_log_seq"),
+        ((micros("started_at") - micros(F.lag("started_at").over(w))) / F.lit(1_000_000.0)).alias("gap_seconds"),
+        F.lead("command").over(w).alias("next_command"), F.lag("log_seq").over(w).isNull().alias("is_first"))
 
-    Statements are numbered within their session (in day chunks, see
-    ``running_sums``); the previous and next statements are then found by
-    equi-joins on (session, number - 1) and (session, number + 1), keys that
-    are spread evenly however long one session is.
-    """
-    s = statements(spark, data_dir, ["session_id", "started_at", "command"]) \
-        .filter(F.col("session_id").isNotNull()).withColumn("day", _day())
-    r = running_sums(s, ["session_id"], "day", ["started_at", "log_seq"], {"rn": F.lit(1).cast("long")})
-    prev = r.select("session_id", (F.col("rn") + 1).alias("rn"), F.col("log_seq").alias("prev_log_seq"),
-                    F.col("started_at").alias("prev_t"))
-    nxt = r.select("session_id", (F.col("rn") - 1).alias("rn"), F.col("command").alias("next_command"))
-    j = r.join(prev, ["session_id", "rn"], "left").join(nxt, ["session_id", "rn"], "left")
-    return j.select(
-        "log_seq", "session_id", "prev_log_seq",
-        ((micros("started_at") - micros("prev_t")) / F.lit(1_000_000.0)).alias("gap_seconds"),
-        "next_command", (F.col("rn") == 1).alias("is_first"))
+
+def gap_between_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seconds since the previous statement of the same session, and the next command."""
+    return _neighbours(spark, data_dir).drop("learner_id")
 
 
 def learner_activity_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -503,14 +502,14 @@ def learner_error_digest(spark: SparkSession, data_dir: str) -> DataFrame:
     """A short readable digest of each learner's failures, such as '42P01×12, 42601×3'.
 
     Counts per (learner, code) are a plain aggregate; the list of codes of one
-    learner (a few distinct values) is formatted by a per-value function.
+    learner (a few distinct values) is sorted and joined, most frequent first.
     """
-    from classlake.functions.text import error_digest
     s = statements(spark, data_dir, ["learner_id", "sqlstate"]).filter(failed()).select("learner_id", "sqlstate")
     per = s.groupBy("learner_id", "sqlstate").agg(F.count(F.lit(1)).alias("n"))
     g = per.groupBy("learner_id").agg(
-        F.collect_list(F.struct(F.col("sqlstate").alias("code"), "n")).alias("pairs"), F.sum("n").alias("total"))
-    return g.select("learner_id", error_digest("pairs").alias("digest"), F.col("total").cast("long"))
+        F.array_sort(F.collect_list(F.struct((-F.col("n")).alias("order"), "sqlstate", "n"))).alias("codes"), F.sum("n").alias("total"))
+    items = F.transform("codes", lambda x: F.concat(x["sqlstate"], F.lit("×"), x["n"].cast("string")))
+    return g.select("learner_id", F.array_join(items, ", ").alias("digest"), F.col("total").cast("long"))
 
 
 def slow_statement_page(spark: SparkSession, data_dir: str, page: int = 3, page_size: int = 100) -> DataFrame:
@@ -561,13 +560,6 @@ def session_idle_time(spark: SparkSession, data_dir: str, idle_seconds: int = 60
     learner with statements in sessions: ``gaps`` is the number of such gaps
     and ``idle_hours`` their total length in hours.
     """
-    gaps = gap_between_statements(spark, data_dir).filter(F.col("gap_seconds") > idle_seconds)
-    owner = statements(spark, data_dir, ["learner_id", "session_id"]).filter(F.col("session_id").isNotNull()) \
-        .select("log_seq", "learner_id")
-    j = gaps.join(owner, "log_seq")
-    per = j.groupBy("learner_id").agg(F.count(F.lit(1)).alias("gaps"),
-                                      (F.sum("gap_seconds") / F.lit(3600.0)).alias("idle_hours"))
-    everyone = owner.select("learner_id").distinct()
-    return everyone.join(per, "learner_id", "left").select(
-        "learner_id", F.coalesce("gaps", F.lit(0)).cast("long").alias("gaps"),
-        F.coalesce("idle_hours", F.lit(0.0)).alias("idle_hours"))
+    idle = F.when(F.col("gap_seconds") > idle_seconds, F.col("gap_seconds"))
+    return _neighbours(spark, data_dir).groupBy("learner_id").agg(
+        F.count(idle).alias("gaps"), F.coalesce(F.sum(idle) / F.lit(3600.0), F.lit(0.0)).alias("idle_hours"))

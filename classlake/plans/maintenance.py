@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from classlake.functions.course import count_if, failed, norm_text
 from classlake.operators.running import running_sums
 from classlake.sources.roster import parse_roster
-from classlake.sources.store import save_named_table, store_dir, write_version
+from classlake.sources.store import save_named_table, write_version
 from classlake.sources.tables import COURSE_KEYS, COURSE_SCHEMAS, load, statements
 
 
@@ -25,12 +25,12 @@ def course_tables_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     parts = []
     for name in COURSE_SCHEMAS:
-        df = load(spark, data_dir, name)
+        df = load(spark, data_dir, name, every_file=True)
         df.createOrReplaceTempView(name)
         keys = COURSE_KEYS[name]
         counts = df.agg(F.count(F.lit(1)).alias("row_count"),
                         F.count_distinct(*[F.col(k) for k in keys]).alias("distinct_keys"))
-        distinct_rows = df.distinct().agg(F.count(F.lit(1))).scalar()
+        distinct_rows = df.select(*keys, F.sha2(F.to_json(F.struct(*df.columns)), 256)).distinct().agg(F.count(F.lit(1))).scalar()
         parts.append(counts.select(
             F.lit(name).alias("table_name"), "row_count", "distinct_keys",
             (F.col("row_count") - distinct_rows).alias("repeated_rows")))
@@ -123,33 +123,26 @@ def enroll_new_learners(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_version(spark, enrolled_learners(spark, data_dir), "learners")
 
 
-def ingested_statements(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """(clean, quarantined) statement log: one row per log_seq with day and ok flag."""
-    s = statements(spark, data_dir).withColumn("day", F.to_date("started_at")) \
-        .withColumn("ok", ~failed())
-    sessions = load(spark, data_dir, "db_sessions").select("session_id")
-    cols = s.columns
-    known = s.join(sessions, "session_id", "left_semi").select(*cols)
-    loose = s.filter(F.col("session_id").isNull())
-    unknown = s.filter(F.col("session_id").isNotNull()).join(sessions, "session_id", "left_anti").select(*cols)
-    return known.unionByName(loose), unknown
+def ingested_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per log_seq with day and ok flag; ``status`` is ``unknown_session`` for rows to set aside, else ``clean``."""
+    s = statements(spark, data_dir).withColumn("day", F.to_date("started_at")).withColumn("ok", ~failed())
+    sessions = load(spark, data_dir, "db_sessions").select("session_id", F.lit(True).alias("known")).distinct()
+    lost = F.col("session_id").isNotNull() & F.col("known").isNull()
+    return s.join(sessions, "session_id", "left").select(
+        *s.columns, F.when(lost, "unknown_session").otherwise("clean").alias("status"))
 
 
 def statement_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest the raw log: drop copies, flag success, quarantine unknown sessions, write by day.
+    """Ingest the raw log: drop copies, flag success, set unknown sessions aside, write by day.
 
-    The clean table is partitioned by day; a rerun overwrites only the days it
-    writes (dynamic partition overwrite), so reprocessing a day is idempotent.
+    One pass writes a new version of the table ``statement_log_clean``,
+    partitioned by status and day, that replaces the one before it.  Rows of unknown
+    sessions stay in their own partitions.  Large days are split over several tasks.
     """
-    clean, unknown = ingested_statements(spark, data_dir)
-    cols = clean.columns
-    root = store_dir(spark)
-    path = f"{root}/statement_log_clean"
-    clean.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-        .partitionBy("day").parquet(path)
-    unknown.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-        .partitionBy("day").parquet(f"{root}/statement_log_quarantine")
-    return spark.read.parquet(path).select(*cols)
+    rows = ingested_statements(spark, data_dir)
+    stored = write_version(spark, rows.hint("rebalance", "status", "day"), "statement_log_clean",
+                           partition_by=["status", "day"], view=False)
+    return stored.filter("status = 'clean'").withColumn("day", F.col("day").cast("date")).drop("status")
 
 
 def purge_departed_learner_logs(spark: SparkSession, data_dir: str) -> DataFrame:

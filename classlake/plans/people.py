@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from classlake.functions.course import count_if, json_object, norm_text, trim_ws
+from classlake.functions.course import accept_repeated_members, count_if, json_object, json_text, json_type, norm_text, trim_ws
 from classlake.functions.text import nfc_squash
 from classlake.operators.graph import follow_links, walk_up
 from classlake.sources.tables import load
@@ -24,15 +24,12 @@ def learner_name_normalise(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _profiles(spark, data_dir):
     """Learners with a profile, parsed as a JSON variant; ``valid`` when it is a JSON object."""
+    accept_repeated_members(spark)
     l = load(spark, data_dir, "learners").filter(F.col("profile").isNotNull()).select("learner_id", "profile")
     v, is_object = json_object("profile")
     return l.select("learner_id", v.alias("v"), is_object.alias("valid"))
 
 
-def _member_type(name: str):
-    return F.schema_of_variant(F.try_variant_get("v", f"$.{name}", "variant"))
-
-
 def _langs():
     return F.try_variant_get("v", "$.langs", "array<variant>")
 
@@ -41,15 +38,15 @@ def learner_profile_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """City, time zone, remote flag and language count from each JSON profile.
 
     A profile that is not a JSON object gives ``valid`` false and NULL fields;
-    ``remote`` is read only when it is a JSON boolean.
+    members of another type than expected give NULL.
     """
     p = _profiles(spark, data_dir)
     v = F.col("valid")
     langs = _langs()
     return p.select("learner_id", "valid",
-                    F.when(v, F.try_variant_get("v", "$.city", "string")).alias("city"),
-                    F.when(v, F.try_variant_get("v", "$.tz", "string")).alias("tz"),
-                    F.when(v & (_member_type("remote") == "BOOLEAN"),
+                    F.when(v, json_text(F.col("v"), "city")).alias("city"),
+                    F.when(v, json_text(F.col("v"), "tz")).alias("tz"),
+                    F.when(v & (json_type(F.col("v"), "remote") == "BOOLEAN"),
                            F.try_variant_get("v", "$.remote", "boolean")).alias("remote"),
                     F.when(v & langs.isNotNull(), F.size(langs)).cast("int").alias("n_langs"))
 

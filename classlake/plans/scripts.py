@@ -2,20 +2,25 @@
 
 from __future__ import annotations
 
+import logging
+import re
+
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from classlake.functions.course import body_key, micros, statement_fingerprint, trim_ws
 from classlake.operators.graph import connected_components
 from classlake.operators.relational import latest_row
+from classlake.session import cut_lineage
 from classlake.sources.tables import load, register, scripts
 
 
 def script_body_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
     """MD5 of each body and SHA-256 of the body without case and white-space differences."""
-    s = scripts(spark, data_dir)
+    s = load(spark, data_dir, "scripts")
     return s.select("script_id", F.md5(F.col("body").cast("binary")).alias("body_md5"),
-                    body_key("body").alias("norm_sha256"))
+                    body_key("body").alias("norm_sha256")).distinct()
 
 
 def script_derived_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,8 +101,8 @@ def submission_timing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = scripts(spark, data_dir).filter(F.col("task_id").isNotNull())
-    return s.select("script_id", "learner_id", "task_id", "pushed_at", body_key("body").alias("body_key"))
+    s = load(spark, data_dir, "scripts").filter(F.col("task_id").isNotNull())
+    return s.select("script_id", "learner_id", "task_id", "pushed_at", body_key("body").alias("body_key")).distinct()
 
 
 def copied_scripts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,7 +141,7 @@ def late_submission_view(spark: SparkSession, data_dir: str, name: str = "late_s
         SELECT s.script_id, s.learner_id, s.task_id, s.pushed_at, t.due_at,
                CAST(floor(timestampdiff(MICROSECOND, t.due_at, s.pushed_at) / 60000000) AS BIGINT)
                  AS late_minutes
-        FROM (SELECT DISTINCT * FROM scripts) s
+        FROM (SELECT DISTINCT script_id, learner_id, task_id, pushed_at FROM scripts) s
         JOIN tasks t ON s.task_id = t.task_id
         WHERE t.due_at IS NOT NULL AND s.pushed_at > t.due_at""")
     return spark.table(name)
@@ -160,55 +165,73 @@ def task_tag_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("task_a", "task_b", "shared", F.size("shared").cast("int").alias("n_shared"))
 
 
+# Pieces of SQL text: quoted literals, comments, semicolons and everything between them.
+SQL_PIECES = r"""'[^']*+'?|--[^\n]*+|;|[^;'\-]++|-"""
+
+# Cuts a script at its bare semicolons, which become a character that SQL text cannot hold.
+SPLIT_FUNCTION = rf"""
+CREATE OR REPLACE TEMPORARY FUNCTION split_statements(body STRING)
+RETURNS TABLE(ordinal INT, statement STRING)
+RETURN SELECT pos + 1, piece FROM (SELECT posexplode(filter(
+    transform(
+        split(array_join(transform(regexp_extract_all(body, r"{SQL_PIECES}", 0), p -> if(p = ';', chr(0), p)), ''), r"\x00"),
+        s -> regexp_replace(s, r"^[\s\p{{Z}}]+|[\s\p{{Z}}]+$", '')),
+    s -> regexp_replace(s, r"--[^\n]*+", '') RLIKE r"[^\s\p{{Z}}]")) AS (pos, piece))"""
+
+
 def script_statements_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per statement of each saved script, through a table function called with LATERAL.
 
     Bodies are cut at semicolons outside quoted literals and ``--`` comments;
     pieces holding only comments and white space are dropped.
     """
-    from classlake.functions.text import SplitStatements
-    spark.udtf.register("split_statements", SplitStatements)
+    spark.sql(SPLIT_FUNCTION)
     scripts(spark, data_dir).select("script_id", "body").createOrReplaceTempView("__scripts_once")
     return spark.sql("""
         SELECT s.script_id, p.ordinal, p.statement
         FROM __scripts_once s, LATERAL split_statements(s.body) p""")
 
 
-def replay_script(spark: SparkSession, text: str) -> DataFrame:
-    """Run a saved SQL script statement by statement; return the last statement's result.
-
-    Statements run in order through ``spark.sql`` against whatever tables and
-    views the session has registered, so earlier statements (views, temporary
-    functions) are visible to later ones.
-    """
-    from classlake.functions.text import split_statements
-    result = None
-    for _, stmt in split_statements(text):
-        result = spark.sql(stmt)
-    if result is None:
-        raise ValueError("the script holds no statement")
-    return result
+# Only queries are run, and none that could call Java code or a program, write, or name a file as a table.
+QUERY = re.compile(r"(?:\s|--[^\n]*\n)*+(?:select|with|values)\b", re.IGNORECASE)
+FORBIDDEN = re.compile(r"reflect|java_method|transform\s*\(.*\busing\b|\binsert\b|`", re.IGNORECASE | re.DOTALL)
 
 
-def saved_script_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the course's start-up smoke-test script and return its last result.
+def run_queries(spark: SparkSession, texts: list[str]) -> tuple[DataFrame | None, list[str]]:
+    """Run a script's queries in order; return the result of the last one that works, and what went wrong.
 
-    Loads and registers the course tables, splits every saved script into
-    statements, counts the course smoke test (``select 1+1`` in any spelling,
-    comments ignored) across them, and replays a two-statement script: the
-    smoke test itself, then a query over the registered tables and those
-    counts.
+    Other statements than queries are skipped with a note: scripts are learners' text.
+    """
+    result, notes = None, []
+    for text in texts:
+        if not QUERY.match(text) or FORBIDDEN.search(text):
+            notes.append(f"skipped: {text[:80]}")
+            continue
+        try:
+            result = cut_lineage(spark.sql(text))
+        except PySparkException as error:
+            notes.append(f"failed: {text[:80]}: {error.getCondition()}")
+    return result, notes
+
+
+def saved_script_replay(spark: SparkSession, data_dir: str, script_id: int | None = None) -> DataFrame:
+    """Run a saved script's queries over the course tables and return the last result.
+
+    By default that is the first script holding the course's smoke test
+    (``select 1+1`` in any spelling).  Errors are logged: many scripts name
+    exercise tables that only their authors have.
     """
     register(spark, data_dir)
     pieces = script_statements_split(spark, data_dir)
-    smoke = pieces.filter(statement_fingerprint("statement") == "select ? + ?")
-    counts = smoke.agg(F.count(F.lit(1)).alias("smoke_tests"),
-                       F.count_distinct("script_id").alias("scripts_with_smoke_test"))
-    counts.createOrReplaceTempView("__smoke_counts")
-    script = "select 1 + 1 AS smoke;\n" \
-             "SELECT smoke_tests, scripts_with_smoke_test, (SELECT count(*) FROM scripts) AS scripts " \
-             "FROM __smoke_counts;"
-    return replay_script(spark, script)
+    if script_id is None:
+        script_id = pieces.filter(statement_fingerprint("statement") == "select ? + ?").agg(F.min("script_id")).first()[0]
+    texts = [r.statement for r in pieces.filter(F.col("script_id") == script_id).orderBy("ordinal").collect()]
+    result, notes = run_queries(spark, texts)
+    for note in notes:
+        logging.getLogger(__name__).warning("script %s %s", script_id, note)
+    if result is None:
+        raise ValueError(f"script {script_id} holds no query that works")
+    return result
 
 
 def copied_script_timeline(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,9 +45,8 @@ def configure(spark: SparkSession) -> SparkSession:
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
-    Taken from ``spark.checkpoint.dir``; when the session names none, a
-    folder under the warehouse directory (shared storage on a cluster) is
-    used and registered with the SparkContext.
+    Taken from ``spark.checkpoint.dir``.  A local session that names none uses
+    a folder under its warehouse directory; on a cluster that is an error.
     """
     sc = spark.sparkContext
     path = sc.getCheckpointDir()
@@ -55,6 +54,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return path
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         path = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
     sc.setCheckpointDir(path)
     return sc.getCheckpointDir()

@@ -95,15 +95,18 @@ def _shape(schema: StructType) -> list[tuple[str, str]]:
     return [(f.name, f.dataType.simpleString()) for f in schema.fields]
 
 
-def load(spark: SparkSession, data_dir: str, name: str, *, check: bool = True) -> DataFrame:
-    """Read one table, failing when it is missing or its schema differs."""
-    df = spark.read.parquet(table_path(data_dir, name))
-    if check:
-        want = _shape(declared_schema(name))
-        got = _shape(df.schema)
-        if got != want:
-            raise SchemaMismatch(f"{name}: stored schema {got} differs from declared {want}")
-    return df
+def load(spark: SparkSession, data_dir: str, name: str, *, check: bool = True, every_file: bool = False) -> DataFrame:
+    """Read one table with its declared schema, failing when it is missing or stored differently.
+
+    The stored schema is that of one file, or with ``every_file`` that of all files together.
+    """
+    path, declared = table_path(data_dir, name), declared_schema(name)
+    if not check:
+        return spark.read.parquet(path)
+    want, got = _shape(declared), _shape(spark.read.option("mergeSchema", every_file).parquet(path).schema)
+    if got != want:
+        raise SchemaMismatch(f"{name}: stored schema {got} differs from declared {want}")
+    return spark.read.schema(declared).parquet(path)
 
 
 def register(spark: SparkSession, data_dir: str, names=None) -> dict[str, DataFrame]:

@@ -241,3 +241,30 @@ def test_named_table_never_replaces_a_foreign_table(spark):
     with pytest.raises(ValueError):
         save_named_table(spark, spark.range(3), "foreign_board")
     assert spark.table("foreign_board").count() == 1
+
+
+def test_ingest_returns_only_its_own_input(spark, sf001, small):
+    maintenance.statement_log_ingest(spark, sf001)
+    got = maintenance.statement_log_ingest(spark, small)
+    want = spark.read.parquet(f"{small}/statement_log.parquet").select("log_seq", "session_id").distinct()
+    known = spark.read.parquet(f"{small}/db_sessions.parquet").select("session_id")
+    kept = want.filter("session_id is null").union(want.join(known, "session_id", "left_semi").select("log_seq", "session_id"))
+    assert sorted(r.log_seq for r in got.select("log_seq").collect()) == sorted(r.log_seq for r in kept.collect())
+
+
+def test_sample_does_not_depend_on_file_splits(spark, sf001):
+    def drawn():
+        return sorted(r.log_seq for r in activity.statement_sample(spark, sf001).select("log_seq").collect())
+    before, size = drawn(), spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100000")
+    try:
+        assert before and drawn() == before
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+
+
+def test_csv_keeps_backslashes_and_nulls_apart(spark, tmp_path):
+    """Made-up values that look like the mark for NULL."""
+    rows = [(1, "\\N"), (2, None), (3, ""), (4, "\\"), (5, "\\\\N"), (6, 'a"\\')]
+    write_csv(spark.createDataFrame(rows, "n int, t string"), f"{tmp_path}/out")
+    assert sorted(tuple(r) for r in read_csv(spark, f"{tmp_path}/out", "n int, t string").collect()) == rows

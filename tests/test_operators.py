@@ -155,7 +155,7 @@ def test_values_at_ranks_many_passes(spark):
         by.setdefault(g, []).append(x)
     wanted = [(g, r) for g, xs in by.items() for r in sorted({1, len(xs), (len(xs) + 1) // 2, max(1, len(xs) * 99 // 100)})]
     targets = spark.createDataFrame(wanted, "g string, rank long")
-    got = {(r["g"], r["rank"]): r["v"] for r in values_at_ranks(df, ["g"], "x", targets, buckets=16, finish_rows=50).collect()}
+    got = {(r["g"], r["rank"]): r["v"] for r in values_at_ranks(df, ["g"], "x", targets, buckets=16).collect()}
     assert got == {(g, r): sorted(by[g])[r - 1] for g, r in wanted}
     modes = {r["g"]: r["x"] for r in most_frequent(df, ["g"], "x").collect()}
     assert modes["big"] == 5.0 and modes[None] == 7.0 and modes["small"] == -1.5

@@ -18,7 +18,7 @@ SKIP = {"activity_sessions_stream", "failure_rate_stream", "grade_changes_stream
 # Jobs whose plan may hold a product: both sides are fixed-size tables.
 PRODUCT_OK = {"cohort_task_grid"}
 # Jobs that run a Python function by design (Unicode normalisation, digest, splitter).
-PYTHON_OK = {"learner_name_normalise", "learner_error_digest", "script_statements_split"}
+PYTHON_OK = {"learner_name_normalise"}
 CASES = sorted(set(JOBS) - SKIP)
 
 

@@ -9,8 +9,8 @@ import unicodedata
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
-from classlake.functions.text import split_statements
 from classlake.plans import activity, people, scripts
 from tests.conftest import data_dir
 
@@ -140,7 +140,52 @@ def test_referenced_table_names(spark, folder):
     assert got == want
 
 
-def test_split_statements_rules():
+def split_statements(text: str | None):
+    """Cut SQL text at semicolons outside quotes and ``--`` comments.
+
+    Yields ``(ordinal, statement)`` for each piece that still holds something
+    besides comments and white space, trimmed and without its semicolon.
+    """
+    if text is None:
+        return
+    pieces, buf, code = [], [], []
+    i, n = 0, len(text)
+    while i < n:
+        ch = text[i]
+        if ch == "'":
+            j = i + 1
+            while j < n:
+                if text[j] == "'":
+                    if j + 1 < n and text[j + 1] == "'":
+                        j += 2
+                        continue
+                    break
+                j += 1
+            buf.append(text[i:j + 1])
+            code.append(text[i:j + 1])
+            i = j + 1
+        elif ch == "-" and i + 1 < n and text[i + 1] == "-":
+            j = text.find("\n", i)
+            j = n if j < 0 else j
+            buf.append(text[i:j])
+            i = j
+        elif ch == ";":
+            pieces.append(("".join(buf), "".join(code)))
+            buf, code = [], []
+            i += 1
+        else:
+            buf.append(ch)
+            code.append(ch)
+            i += 1
+    pieces.append(("".join(buf), "".join(code)))
+    ordinal = 0
+    for piece, bare in pieces:
+        if bare.strip():
+            ordinal += 1
+            yield ordinal, piece.strip()
+
+
+def test_split_statements_rules(spark):
     # Made-up script text exercising quotes, comments and empty pieces.
     text = ("-- header\nselect 1+1 ;\n\nselect 'a;b'';c' from t; -- done; x\n"
             " -- only a comment\n;  ;insert into x values (1)\n-- tail")
@@ -149,6 +194,12 @@ def test_split_statements_rules():
         (3, "insert into x values (1)\n-- tail")]
     assert list(split_statements("")) == []
     assert list(split_statements("select ';' -- ;\n")) == [(1, "select ';' -- ;")]
+    # The table function follows the same rules, whatever the length of a literal or the number of comments.
+    spark.sql(scripts.SPLIT_FUNCTION)
+    for body in [text, "", "select ';' -- ;\n", "select 'open; x", "a-b;--;\n'--';c", "x '" + ";" * 300_000 + "'; y", "-- c\n" * 50_000 + ";z"]:
+        rows = spark.createDataFrame([(body,)], "body string")
+        got = spark.sql("SELECT p.* FROM {rows} r, LATERAL split_statements(r.body) p", rows=rows).collect()
+        assert sorted(map(tuple, got)) == list(split_statements(body))
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
@@ -275,7 +326,8 @@ def test_task_order_per_learner(spark, folder):
 def test_profile_json_edges(spark, tmp_path):
     # Made-up profiles: wrong member types, truncated text, a top-level array.
     rows = [(1, '{"remote": "yes", "city": "X", "langs": "python"}'), (2, '{"langs": [1, {"a": 2}, "c++"], "remote": false}'),
-            (3, '{"city": '), (4, "[1, 2]"), (5, None), (6, '{"tz": "Asia/Omsk", "langs": []}')]
+            (3, '{"city": '), (4, "[1, 2]"), (5, None), (6, '{"tz": "Asia/Omsk", "langs": []}'), (7, '{"city": 5, "tz": "X"}'), (8, '{"city": "A"} xyz'),
+            (9, '{"city": "A", "city": "B"}'), (10, '{"city": "A"}, {"city": "B"}')]
     learners = spark.createDataFrame(
         [(i, f"l{i}", None, None, None, None, 1, None, None, p) for i, p in rows],
         "learner_id bigint, login string, full_name string, email string, cohort_id int, mentor_id bigint, "
@@ -284,6 +336,28 @@ def test_profile_json_edges(spark, tmp_path):
     learners.write.parquet(folder + "/learners.parquet")
     got = {r["learner_id"]: tuple(r)[1:] for r in people.learner_profile_fields(spark, folder).collect()}
     assert got == {1: (True, "X", None, None, None), 2: (True, None, None, False, 3), 3: (False, None, None, None, None),
-                   4: (False, None, None, None, None), 6: (True, None, "Asia/Omsk", None, 0)}
+                   4: (False, None, None, None, None), 6: (True, None, "Asia/Omsk", None, 0),
+                   7: (True, None, "X", None, None), 8: (False, None, None, None, None), 9: (True, "B", None, None, None),
+                   10: (False, None, None, None, None)}
     langs = sorted(tuple(r) for r in people.profile_languages_expand(spark, folder).collect())
     assert langs == [(2, 1, "1"), (2, 2, '{"a":2}'), (2, 3, "c++")]
+
+
+def test_json_integers(spark):
+    """Only JSON integers and strings of digits count. Made-up members."""
+    from classlake.functions.course import accept_repeated_members, json_int, json_object
+    accept_repeated_members(spark)
+    cases = {'{"n": 100}': 100, '{"n": "100"}': 100, '{"n": 100.0}': None, '{"n": 1e2}': None, '{"n": true}': None, '{"n": 1} x': None,
+             '{"n": 1, "n": 2}': 2, '{"n": 99999999999}': None, '{"n": "1\\n"}': None, "[1]": None, "": None, '{"n": null}': None}
+    v, ok = json_object("text")
+    rows = spark.createDataFrame([(c,) for c in cases], "text string").select("text", F.when(ok, json_int(v, "n")).alias("n"))
+    assert {r.text: r.n for r in rows.collect()} == cases
+
+
+def test_saved_script_runs_its_queries(spark, tmp_path):
+    """Made-up script: errors and writes are passed over, the last working query counts."""
+    result, notes = scripts.run_queries(spark, ["select 1+1 AS n", "insert into t values (1)", "-- c\nselect 5 AS n",
+                                                "select * from no_such_table", "select 1/0", "select reflect('java.lang.Math', 'random')"])
+    assert [r.n for r in result.collect()] == [5] and len(notes) == 4
+    first = scripts.saved_script_replay(spark, data_dir("sf0.001"))
+    assert first.count() >= 1
