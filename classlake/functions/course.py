@@ -140,21 +140,6 @@ def micros(ts: Column | str) -> Column:
     return F.timestamp_diff("MICROSECOND", F.expr(EPOCH_NTZ), ts)
 
 
-def as_instant(ts: Column | str) -> Column:
-    """A zone-less timestamp read as a UTC instant (``timestamp``), independent of the session zone.
-
-    Watermarks and stream windows need instants; ``as_wall_clock`` turns the
-    result back.
-    """
-    return F.timestamp_micros(micros(ts))
-
-
-def as_wall_clock(instant: Column | str) -> Column:
-    """Inverse of ``as_instant``: the UTC wall-clock time of an instant, as ``timestamp_ntz``."""
-    instant = F.col(instant) if isinstance(instant, str) else instant
-    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.expr(EPOCH_NTZ))
-
-
 def seconds_between(start: Column | str, end: Column | str) -> Column:
     """Seconds from ``start`` to ``end``, with microseconds as fractions."""
     return (micros(end) - micros(start)) / F.lit(1_000_000.0)

@@ -124,15 +124,13 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return fs.exists(p) and fs.getFileStatus(p).isDirectory()
 
 
-def merge_into_partitions(spark: SparkSession, path: str, batch: DataFrame, part: str, key: list[str],
-                          drop_stale=None) -> None:
+def merge_into_partitions(spark: SparkSession, path: str, batch: DataFrame, part: str, key: list[str]) -> None:
     """Upsert ``batch`` into the partitioned Parquet table at ``path`` by ``key``.
 
     Only the partitions (values of ``part``) present in the batch are read and
     rewritten (dynamic partition overwrite); the rest of the table is left
     alone, so a micro-batch costs the size of what it touches, not of the
-    table.  Stored rows with a key in the batch are replaced; ``drop_stale``
-    may remove further stored rows made obsolete by the batch.  Rewriting the
+    table.  Stored rows with a key in the batch are replaced.  Rewriting the
     same batch again gives the same table, so a replayed batch is harmless.
     """
     from classlake.session import checkpoint_dir
@@ -141,8 +139,6 @@ def merge_into_partitions(spark: SparkSession, path: str, batch: DataFrame, part
     if path_exists(spark, path):
         touched = batch.select(part).distinct()
         current = spark.read.parquet(path).join(F.broadcast(touched), part, "left_semi").select(*batch.columns)
-        if drop_stale is not None:
-            current = drop_stale(current, batch)
         current = current.join(batch.select(*key), key, "left_anti")
         nxt = current.unionByName(batch)
     else:

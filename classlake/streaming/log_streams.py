@@ -1,31 +1,28 @@
 """Streaming ingestion and rollups of the statement log and grade change feed.
 
-The statement log is read as a file stream in stored (arrival) order.  The
-jobs form a small pipeline, each stage with its own progress folder so a stop
-and restart neither loses nor repeats work:
+Each job reads new files since its last run and stores what a batch adds in a
+folder of that batch.  A batch that runs again after a failure replaces its
+folder, so a stop and restart neither loses nor repeats work.  No job waits
+for late rows or drops them: results are merged when they are read.
 
 1. ``dedup_log_stream`` removes re-shipped copies.  Copies of a log_seq are
-   identical and arrive at most some hours apart, so a watermark on
-   ``logged_at`` bounds the dedup state; a copy older than the watermark is
-   dropped as late, which is also correct.  Output: an append-only table.
+   identical, so a batch is compared only with stored statements that were
+   logged on the same days.
 2. ``failure_rate_stream`` and ``activity_sessions_stream`` read that table as
-   a stream and keep windowed counts, written in update mode through
-   ``foreachBatch`` into a result table keyed by window.
+   a stream and store small sums per batch.
 3. ``grade_changes_stream_merge`` folds the change feed into the latest
    change per key and rewrites the next grades state for each batch.
-
-Every sink write is idempotent for a replayed batch: update mode emits full
-values (not increments) and merges replace rows by key.
 """
 
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from classlake.functions.course import as_instant, as_wall_clock, failed, op_norm
+from classlake.functions.course import count_if, failed, op_norm
 from classlake.session import checkpoint_dir, store_dir, stream_state_dir
 from classlake.sources.store import is_folder, merge_into_partitions, path_exists
 from classlake.sources.tables import column_names, declared_schema, load
@@ -92,29 +89,51 @@ def _run(query) -> None:
         raise query.exception()
 
 
-def dedup_log_stream(spark: SparkSession, data_dir: str, name: str | None = None,
-                     copy_delay: str = "7 hours", files_per_batch: int | None = None) -> str:
+def store_batches(spark: SparkSession, stream: DataFrame, name: str,
+                  rows: Callable[[DataFrame, int], DataFrame], partition_by: str | None = None) -> str:
+    """Store what ``rows`` makes of each new batch (given its number) in the batch's own folder of table ``name``.
+
+    Returns the folder of the table.
+    """
+    out = f"{store_dir(spark)}/{name}"
+
+    def write(batch: DataFrame, number: int) -> None:
+        w = rows(batch, number).write.mode("overwrite")
+        if partition_by:
+            w = w.partitionBy(partition_by)
+        w.parquet(f"{out}/batch={number}")
+
+    _run(stream.writeStream.foreachBatch(write).option("checkpointLocation", stream_state_dir(spark, name))
+         .trigger(availableNow=True).start())
+    return out
+
+
+def dedup_log_stream(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> str:
     """Stream the statement log of ``data_dir`` into an append-only table, one row per log_seq.
 
     Returns the folder of the output table.  Rerunning resumes from the saved
     progress and only processes new input files.
     """
-    name = name or f"statement_log_dedup-{_tag(data_dir)}"
+    name = f"new_statements-{_tag(data_dir)}"
     out = f"{store_dir(spark)}/{name}"
-    s = table_stream(spark, data_dir, "statement_log", files_per_batch)
-    d = s.withColumn("__arrival", as_instant("logged_at")).withWatermark("__arrival", copy_delay) \
-        .dropDuplicatesWithinWatermark(["log_seq"]).select(*LOG_COLUMNS)
-    q = (d.writeStream.format("parquet").option("path", out)
-         .option("checkpointLocation", stream_state_dir(spark, name))
-         .outputMode("append").trigger(availableNow=True).start())
-    _run(q)
-    return out
+    day = F.coalesce(F.date_format("logged_at", "yyyy-MM-dd"), F.lit("none"))
+
+    def unseen(batch: DataFrame, number: int) -> DataFrame:
+        new = batch.dropDuplicates(["log_seq"]).withColumn("logged_on", day)
+        if number and path_exists(spark, out):
+            days = [r[0] for r in batch.select(day).distinct().collect()]
+            old = spark.read.schema("log_seq long, batch long, logged_on string").parquet(out) \
+                .filter((F.col("batch") < number) & F.col("logged_on").isin(days)).select(F.col("log_seq").alias("seen"))
+            new = new.join(old, F.col("log_seq").eqNullSafe(F.col("seen")), "left_anti")
+        return new.hint("rebalance", "logged_on")
+
+    return store_batches(spark, table_stream(spark, data_dir, "statement_log", files_per_batch), name, unseen, "logged_on")
 
 
 def statement_log_stream_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the statement log as a stream into a deduplicated table that survives restarts."""
     out = dedup_log_stream(spark, data_dir)
-    return spark.read.parquet(out).select(*LOG_COLUMNS)
+    return spark.read.schema(declared_schema("statement_log")).parquet(out).select(*LOG_COLUMNS)
 
 
 def failure_rate_stream(spark: SparkSession, data_dir: str, late_after: str = "2 hours") -> DataFrame:
@@ -123,133 +142,47 @@ def failure_rate_stream(spark: SparkSession, data_dir: str, late_after: str = "2
     A statement is late when it reached the log more than ``late_after``
     after it started.  Windows are aligned to the hour.
     """
-    dedup = dedup_log_stream(spark, data_dir)
-    name = f"failure_rate_10m-{_tag(data_dir)}"
-    s = read_stream(spark, dedup, "statement_log")
-    on_time = s.filter(F.col("logged_at") <= F.col("started_at") + F.expr(f"INTERVAL {late_after}"))
-    agg = on_time.withColumn("__t", as_instant("started_at")).withWatermark("__t", "3 hours").groupBy(
-        F.window("__t", "10 minutes").alias("w")).agg(
-        F.count(F.lit(1)).alias("statements"), F.count(F.when(failed(), 1)).alias("failed"))
-    rows = agg.select(as_wall_clock("w.start").alias("window_start"), "statements", "failed") \
-        .withColumn("day", F.to_date("window_start"))
-    out = f"{store_dir(spark)}/{name}"
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        _once(batch, lambda b: merge_into_partitions(spark, out, b, "day", ["window_start"]))
-
-    q = (rows.writeStream.outputMode("update").foreachBatch(write)
-         .option("checkpointLocation", stream_state_dir(spark, name)).trigger(availableNow=True).start())
-    _run(q)
-    return spark.read.parquet(out).select("window_start", "statements", "failed")
-
-
-def _drop_merged_sessions(current: DataFrame, batch: DataFrame) -> DataFrame:
-    """Sessions of a learner that a batch session now spans were merged into it."""
-    b = batch.select(F.col("learner_id").alias("b_l"), F.col("window_start").alias("b_s"),
-                     F.col("window_end").alias("b_e"))
-    cond = ((current["learner_id"] == b["b_l"]) & (current["window_start"] >= b["b_s"])
-            & (current["window_end"] <= b["b_e"]))
-    return current.join(b, cond, "left_anti")
-
+    log = read_stream(spark, dedup_log_stream(spark, data_dir), "statement_log")
 
-SESSION_STATE = "starts array<long>, lasts array<long>, counts array<long>, fails array<long>"
-SESSION_ROWS = "learner_id long, window_start timestamp, window_end timestamp, statements long, failed long"
+    def counts(batch: DataFrame, number: int) -> DataFrame:
+        on_time = batch.filter(F.col("logged_at") <= F.col("started_at") + F.expr(f"INTERVAL {late_after}"))
+        return on_time.groupBy(F.window("started_at", "10 minutes").alias("w")).agg(
+            F.count(F.lit(1)).alias("statements"), count_if(failed()).alias("failed")) \
+            .select(F.col("w.start").alias("window_start"), "statements", "failed")
 
+    out = store_batches(spark, log, f"failure_counts-{_tag(f'{data_dir} {late_after}')}", counts)
+    return spark.read.schema("window_start timestamp_ntz, statements long, failed long").parquet(out) \
+        .groupBy("window_start").agg(F.sum("statements").alias("statements"), F.sum("failed").alias("failed"))
 
-def _sessionize(gap_us: int):
-    """Per-learner state function: merge new statements into activity sessions.
 
-    State keeps the learner's sessions that a later statement could still
-    extend (those ending after the watermark minus the gap), so it stays
-    bounded by the allowed lateness.  Every call emits the sessions it
-    touched with their full counts.
-    """
-    import pandas as pd
-
-    def fn(key, batches, state):
-        learner = key[0]
-        if state.hasTimedOut:
-            state.remove()
-            return
-        if state.exists:
-            st = state.get
-            sessions = [[a, b, c, d] for a, b, c, d in zip(st[0], st[1], st[2], st[3])]
-        else:
-            sessions = []
-        touched_from = None
-        for pdf in batches:
-            t = pdf["t"].astype("int64").tolist()
-            f = pdf["f"].astype(bool).tolist()
-            for ti, fi in zip(t, f):
-                sessions.append([ti, ti, 1, int(fi)])
-                touched_from = ti if touched_from is None else min(touched_from, ti)
-        sessions.sort(key=lambda x: (x[0], x[1]))
-        merged = []
-        for s0 in sessions:
-            if merged and s0[0] - merged[-1][1] <= gap_us:
-                m = merged[-1]
-                m[1] = max(m[1], s0[1])
-                m[2] += s0[2]
-                m[3] += s0[3]
-            else:
-                merged.append(list(s0))
-        wm = state.getCurrentWatermarkMs() * 1000
-        keep = [m for m in merged if m[1] + gap_us > wm - gap_us]
-        out = [m for m in merged if touched_from is not None and m[1] >= touched_from - gap_us]
-        if keep:
-            state.update(([m[0] for m in keep], [m[1] for m in keep], [m[2] for m in keep], [m[3] for m in keep]))
-            state.setTimeoutTimestamp(max(max(m[1] for m in keep) // 1000 + 2 * gap_us // 1000,
-                                          state.getCurrentWatermarkMs() + 1))
-        else:
-            state.remove()
-        if out:
-            yield pd.DataFrame({
-                "learner_id": [learner] * len(out),
-                "window_start": pd.to_datetime([m[0] for m in out], unit="us"),
-                "window_end": pd.to_datetime([m[1] + gap_us for m in out], unit="us"),
-                "statements": [m[2] for m in out],
-                "failed": [m[3] for m in out]})
-
-    return fn
-
-
-def activity_sessions_stream(spark: SparkSession, data_dir: str, gap_minutes: int = 30,
-                             lateness: str = "4 days") -> DataFrame:
+def activity_sessions_stream(spark: SparkSession, data_dir: str, gap_minutes: int = 30) -> DataFrame:
     """Activity sessions per learner (split at gaps over ``gap_minutes``) from the log stream.
 
-    Session merging runs in a per-learner state function, because a late
-    statement can join two sessions that were already reported; the sink
-    then replaces every stored session of that learner the new one spans.
-    ``lateness`` bounds how long after its start a statement may still reach
-    the log and be counted; it sizes the watermark, and with it the state.
+    Statements of a learner in the same slot of ``gap_minutes`` always belong
+    to one session, so each batch stores one row per learner and slot, however
+    busy the learner is.  Slots are joined to sessions when the result is read;
+    a late statement can thus still join two earlier sessions.
     """
-    from pyspark.sql.streaming.state import GroupStateTimeout
-
-    dedup = dedup_log_stream(spark, data_dir)
-    name = f"activity_sessions-{_tag(data_dir)}"
-    gap_us = gap_minutes * 60 * 1_000_000
-    s = read_stream(spark, dedup, "statement_log").select(
-        "learner_id", as_instant("started_at").alias("ev"), F.col("started_at"), failed().alias("f"))
-    s = s.withWatermark("ev", lateness).select(
-        "learner_id", "ev", F.timestamp_diff("MICROSECOND", F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"),
-                                             F.col("started_at")).alias("t"), "f")
-    rows = s.groupBy("learner_id").applyInPandasWithState(
-        _sessionize(gap_us), SESSION_ROWS, SESSION_STATE, "update", GroupStateTimeout.EventTimeTimeout)
-    rows = rows.select("learner_id", as_wall_clock("window_start").alias("window_start"),
-                       as_wall_clock("window_end").alias("window_end"), "statements", "failed") \
-        .withColumn("bucket", learner_bucket("learner_id"))
-    out = f"{store_dir(spark)}/{name}"
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        # A merged session replaces sessions of the same learner, which live
-        # in the same bucket, so only the buckets of the batch are rewritten.
-        _once(batch, lambda b: merge_into_partitions(spark, out, b, "bucket", ["learner_id", "window_start"],
-                                                     drop_stale=_drop_merged_sessions))
-
-    q = (rows.writeStream.outputMode("update").foreachBatch(write)
-         .option("checkpointLocation", stream_state_dir(spark, name)).trigger(availableNow=True).start())
-    _run(q)
-    return spark.read.parquet(out).select("learner_id", "window_start", "window_end", "statements", "failed")
+    log = read_stream(spark, dedup_log_stream(spark, data_dir), "statement_log")
+
+    def slots(batch: DataFrame, number: int) -> DataFrame:
+        return batch.groupBy("learner_id", F.window("started_at", f"{gap_minutes} minutes").alias("w")).agg(
+            F.min("started_at").alias("first"), F.max("started_at").alias("last"),
+            F.count(F.lit(1)).alias("statements"), count_if(failed()).alias("failed")) \
+            .select("learner_id", F.col("w.start").alias("slot"), "first", "last", "statements", "failed")
+
+    out = store_batches(spark, log, f"activity_slots-{_tag(f'{data_dir} {gap_minutes}')}", slots)
+    merged = spark.read.schema("learner_id long, slot timestamp_ntz, first timestamp_ntz, last timestamp_ntz, "
+                               "statements long, failed long").parquet(out) \
+        .groupBy("learner_id", "slot").agg(F.min("first").alias("first"), F.max("last").alias("last"),
+                                           F.sum("statements").alias("statements"), F.sum("failed").alias("failed"))
+    in_order = Window.partitionBy("learner_id").orderBy("slot")
+    gap = F.expr(f"INTERVAL {gap_minutes} MINUTES")
+    opens = F.col("first") > F.lag("last").over(in_order) + gap
+    return merged.withColumn("opens", opens.cast("int")).withColumn("session", F.coalesce(F.sum("opens").over(in_order), F.lit(0))) \
+        .groupBy("learner_id", "session").agg(
+            F.min("first").alias("window_start"), (F.max("last") + gap).alias("window_end"),
+            F.sum("statements").alias("statements"), F.sum("failed").alias("failed")).drop("session")
 
 
 def grade_changes_stream_merge(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:

@@ -5,12 +5,15 @@ from __future__ import annotations
 import os
 import random
 import tempfile
+from pathlib import Path
 
 import pandas as pd
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from classlake.plans import grading
+from classlake.session import stream_state_dir
 from classlake.streaming import log_streams
 from tests.conftest import data_dir
 
@@ -51,6 +54,46 @@ def test_statement_log_stream_restart(spark, tmp_path):
     assert out.columns == list(src.columns)
 
 
+def forget_last_commit(spark, table: str) -> None:
+    """Make the newest batch of each stream into ``table`` run again, as after a crash before its commit."""
+    for progress in Path(stream_state_dir(spark, "x").removeprefix("file:")).parent.glob(f"{table}-*/commits"):
+        last = max(int(f.name) for f in progress.iterdir() if f.name.isdigit())
+        (progress / str(last)).unlink()
+        (progress / f".{last}.crc").unlink(missing_ok=True)
+
+
+@pytest.fixture(scope="module")
+def disordered(tmp_path_factory):
+    """Made-up log: pieces arrive last first, with one statement logged six days after it started."""
+    files, inbox = staged(str(tmp_path_factory.mktemp("log")), "statement_log", 4)
+    late = pq.read_table(files[-1]).to_pandas()
+    row = late.index[late["log_seq"] == late["log_seq"].max()]
+    late.loc[row, "started_at"] = late.loc[row, "logged_at"] - pd.Timedelta(days=6)
+    pq.write_table(pa.Table.from_pandas(late, pq.read_schema(files[-1]), preserve_index=False), files[-1])
+    log = pd.concat([pd.read_parquet(f) for f in files]).drop_duplicates("log_seq")
+    return files[::-1], inbox, log
+
+
+def test_streams_keep_late_rows_in_any_order_and_repeat_no_batch(spark, disordered):
+    files, inbox, log = disordered
+    for f in files:
+        os.rename(f, os.path.join(inbox, os.path.basename(f)))
+        out = log_streams.statement_log_stream_restart(spark, inbox)
+    forget_last_commit(spark, "new_statements")
+    out = log_streams.statement_log_stream_restart(spark, inbox)
+    assert sorted(r[0] for r in out.select("log_seq").collect()) == sorted(log["log_seq"])
+    for again in (False, True):
+        if again:
+            forget_last_commit(spark, "activity_slots")
+            forget_last_commit(spark, "failure_counts")
+        got = {(r["learner_id"], pd.Timestamp(r["window_start"])): (pd.Timestamp(r["window_end"]), r["statements"], r["failed"])
+               for r in log_streams.activity_sessions_stream(spark, inbox).collect()}
+        assert got == sessions(log)
+        on_time = log[log["logged_at"] - log["started_at"] <= pd.Timedelta(hours=2)]
+        windows = log_streams.failure_rate_stream(spark, inbox)
+        assert sum(r["statements"] for r in windows.collect()) == len(on_time)
+
+
 def test_grade_changes_stream_merge_out_of_order(spark, tmp_path):
     files, inbox = staged(str(tmp_path), "grade_changes", 5, shuffle=True)
     grades = pq.read_table(f"{data_dir('sf0.01')}/grades.parquet")
