@@ -50,6 +50,8 @@ JOBS = {
     "grade_at_push": grading.grade_at_push,
     "grade_board_csv_export": grading.grade_board_csv_export,
     "grade_board_persist": grading.grade_board_persist,
+    "grade_book_publish": grading.grade_book_publish,
+    "grade_change_audit": grading.grade_change_audit,
     "grade_changes_merge": grading.grade_changes_merge,
     "grade_changes_stream_merge": log_streams.grade_changes_stream_merge,
     "grade_changes_upsert": grading.grade_changes_upsert,
@@ -70,6 +72,7 @@ JOBS = {
     "learners_with_errors": activity.learners_with_errors,
     "mentor_chain_roots": people.mentor_chain_roots,
     "mentor_pairs": people.mentor_pairs,
+    "missed_deadlines": scripts.missed_deadlines,
     "order_revenue_by_region": orders.order_revenue_by_region,
     "params_typed_read": activity.params_typed_read,
     "peer_average_excluding_self": grading.peer_average_excluding_self,
@@ -106,6 +109,7 @@ JOBS = {
     "statements_in_sessions": sessions.statements_in_sessions,
     "statements_touching_table": activity.statements_touching_table,
     "submission_timing": scripts.submission_timing,
+    "task_error_hotspots": sessions.task_error_hotspots,
     "task_order_per_learner": scripts.task_order_per_learner,
     "task_submission_outer": scripts.task_submission_outer,
     "task_tag_overlap": scripts.task_tag_overlap,
@@ -113,5 +117,6 @@ JOBS = {
     "tasks_never_submitted": scripts.tasks_never_submitted,
     "top_learners_per_cohort": grading.top_learners_per_cohort,
     "top_scores_with_ties": grading.top_scores_with_ties,
+    "transaction_outcomes": sessions.transaction_outcomes,
     "weekly_report_labels": activity.weekly_report_labels,
 }

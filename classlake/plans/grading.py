@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from classlake.functions.course import norm_text, op_norm, trim_ws
 from classlake.operators.relational import asof_latest, gt_all, latest_row, top_with_ties
+from classlake.session import cut_lineage
 from classlake.sources.store import save_named_table, write_version
 from classlake.sources.tables import grade_changes, load, scripts
 
@@ -161,8 +162,11 @@ def counted_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     lower-cased); per pair the latest graded_at wins (NULL lowest), ties to
     the larger grade_id.
     """
-    g = load(spark, data_dir, "grades").filter(
-        F.col("score").isNotNull() & (norm_text("status") != "pending"))
+    return _counted(load(spark, data_dir, "grades"))
+
+
+def _counted(grades: DataFrame) -> DataFrame:
+    g = grades.filter(F.col("score").isNotNull() & (norm_text("status") != "pending"))
     return latest_row(g, ["learner_id", "task_id"], ["graded_at", "grade_id"], ["grade_id", "score", "graded_at"])
 
 
@@ -329,3 +333,41 @@ def grades_jdbc_copy(spark: SparkSession, data_dir: str, url: str = DERBY_URL,
     hi = lo if hi is None else hi
     back = jdbc_read_ranges(spark, url, table, "grade_id", lo, hi + 1, partitions, driver)
     return cast_like(back, grades.schema)
+
+
+def grade_change_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """History of each grade: its changes in order, with the score before and after each one.
+
+    A delete leaves no score.  The score before the first change is the one
+    that counted in grades, which holds the state before the feed.
+    """
+    key = ["learner_id", "task_id"]
+    deleted = F.col("op_norm").eqNullSafe("delete")
+    c = grade_changes(spark, data_dir).withColumn("op_norm", op_norm("op")) \
+        .withColumn("score_after", F.when(~deleted, F.col("score"))).drop("score")
+    in_order = Window.partitionBy(*key).orderBy("changed_at", "change_id")
+    c = c.withColumn("change_no", F.row_number().over(in_order)).withColumn("previous", F.lag("score_after").over(in_order))
+    at_first = counted_grades(spark, data_dir).select(*key, "score")
+    return c.join(at_first, key, "left").select(
+        "change_id", *key, "change_no", "op_norm", "changed_at", "source",
+        F.when(F.col("change_no") == 1, F.col("score")).otherwise(F.col("previous")).alias("score_before"), "score_after")
+
+
+def grade_book_publish(spark: SparkSession, data_dir: str, name: str = "grade_book") -> DataFrame:
+    """Publish the grade that counts per learner and task, after all changes, as a named table.
+
+    Grades of unknown learners or tasks, and scores outside 0 to the task's
+    maximum, go to the table ``<name>_quarantine`` with the reason instead.  A
+    rerun replaces both tables.
+    """
+    learners = load(spark, data_dir, "learners").select("learner_id", "login", F.lit(True).alias("enrolled"))
+    tasks = load(spark, data_dir, "tasks").select("task_id", "title", "max_score", F.lit(True).alias("set"))
+    reason = F.when(F.col("enrolled").isNull(), "unknown learner").when(F.col("set").isNull(), "unknown task") \
+        .when((F.col("score") < 0) | (F.col("score") > F.col("max_score")), "score out of range")
+    judged = cut_lineage(_counted(merged_grades(spark, data_dir)).join(learners, "learner_id", "left")
+                         .join(tasks, "task_id", "left").withColumn("reason", reason))
+    save_named_table(spark, judged.filter("reason IS NOT NULL").select(
+        "learner_id", "task_id", "grade_id", "score", "graded_at", "reason"), f"{name}_quarantine")
+    pct = F.try_divide(F.lit(100.0) * F.col("score").cast("double"), F.col("max_score").cast("double"))
+    return save_named_table(spark, judged.filter("reason IS NULL").select(
+        "learner_id", "task_id", "login", "title", "score", pct.alias("pct"), "graded_at"), name)

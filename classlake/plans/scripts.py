@@ -254,3 +254,33 @@ def copied_script_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
         "task_id", "body_key", "learner_id", "first_push",
         F.row_number().over(order).cast("int").alias("position"),
         ((micros("first_push") - micros(F.min("first_push").over(w))) / F.lit(3_600_000_000.0)).alias("hours_after_first"))
+
+
+COHORTS_ABOVE = """
+WITH RECURSIVE up (cohort_id, reached, path) AS (
+  SELECT cohort_id, cohort_id, array(cohort_id) FROM {starts}
+  UNION ALL
+  SELECT up.cohort_id, c.parent_id, array_append(path, c.parent_id) FROM up JOIN {cohorts} c ON c.cohort_id = up.reached
+  WHERE c.parent_id IS NOT NULL AND NOT array_contains(path, c.parent_id))
+SELECT cohort_id, reached FROM up
+"""
+
+
+def missed_deadlines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learners who had pushed nothing for a task of their cohort by its deadline, and their first push after it.
+
+    Tasks of a cohort are also set for all cohorts below it, and tasks
+    without a cohort for everyone.  Only learners enrolled at the deadline count.
+    """
+    learners = load(spark, data_dir, "learners").select("learner_id", "cohort_id", "enrolled_at", "left_at")
+    tasks = load(spark, data_dir, "tasks").filter("due_at IS NOT NULL").select("task_id", F.col("cohort_id").alias("set_for"), "due_at")
+    own = learners.select("cohort_id").distinct()
+    above = spark.sql(COHORTS_ABOVE, starts=own.filter("cohort_id IS NOT NULL"), cohorts=load(spark, data_dir, "cohorts"))
+    reached = above.unionByName(own.withColumn("reached", F.lit(None).cast("int")))
+    due = reached.join(tasks, F.col("reached").eqNullSafe(F.col("set_for"))).select(F.col("cohort_id").alias("of"), "task_id", "due_at")
+    pushes = load(spark, data_dir, "scripts").groupBy("learner_id", "task_id").agg(F.min("pushed_at").alias("first_push"))
+    return learners.join(due, F.col("cohort_id").eqNullSafe(F.col("of"))) \
+        .filter((F.col("enrolled_at") <= F.col("due_at")) & (F.col("left_at").isNull() | (F.col("left_at") > F.col("due_at")))) \
+        .join(pushes, ["learner_id", "task_id"], "left") \
+        .filter(F.col("first_push").isNull() | (F.col("first_push") > F.col("due_at"))) \
+        .select("learner_id", "task_id", "due_at", F.col("first_push").alias("first_late_push"))

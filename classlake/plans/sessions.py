@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from classlake.functions.course import count_if, failed, seconds_between
 from classlake.sources.store import write_version
-from classlake.sources.tables import load, statements
+from classlake.sources.tables import load, scripts, statements
 
 
 def client_versions_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,3 +94,55 @@ def close_open_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
         *[F.coalesce("disconnected_at", "last_started").alias(c) if c == "disconnected_at" else F.col(c)
           for c in sessions.columns])
     return write_version(spark, nxt, "db_sessions")
+
+
+def transaction_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each transaction of a session and whether it was committed, rolled back or left open.
+
+    A successful BEGIN opens a transaction unless one is open; the next COMMIT
+    or ROLLBACK ends it.  One failed statement inside undoes all of it.
+    """
+    s = statements(spark, data_dir, ["session_id", "started_at", "command", "sqlstate"]).filter("session_id IS NOT NULL") \
+        .withColumn("failed", failed())
+    mark = F.when(F.col("command").isin("COMMIT", "ROLLBACK"), "end").when((F.col("command") == "BEGIN") & ~F.col("failed"), "begin")
+    in_order = Window.partitionBy("session_id").orderBy("started_at", "log_seq")
+    before = F.last("mark", ignorenulls=True).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    s = s.withColumn("mark", mark).withColumn("open", F.coalesce(before == "begin", F.lit(False)))
+    opens = ~F.col("open") & F.col("mark").eqNullSafe("begin")
+    ends = F.col("open") & F.col("mark").eqNullSafe("end")
+    inside = F.col("open") & ~F.col("mark").eqNullSafe("end")
+    s = s.withColumn("number", F.count(F.when(opens, 1)).over(in_order)).filter(opens | F.col("open"))
+    per = s.groupBy("session_id", "number").agg(
+        F.min(F.when(opens, F.col("log_seq"))).alias("begin_seq"), F.max(F.when(ends, F.col("started_at"))).alias("ended_at"),
+        count_if(inside).alias("statements"), count_if(inside & F.col("failed")).alias("failed"),
+        count_if(ends).alias("ended"), count_if(ends & (F.col("command") == "COMMIT") & ~F.col("failed")).alias("committed"))
+    outcome = F.when(F.col("ended") == 0, "open").when((F.col("committed") > 0) & (F.col("failed") == 0), "committed") \
+        .otherwise("rolled back")
+    return per.select("session_id", "begin_seq", "ended_at", "statements", "failed", outcome.alias("outcome"))
+
+
+def task_error_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per task, the error classes in sessions begun within a day of a push for it, ranked by share.
+
+    Pushes are reduced to the first and last per learner, task and 24-hour
+    slot; these decide for any session of the same or a neighbouring slot, so
+    pushes and sessions are never paired one by one.
+    """
+    day = F.expr("INTERVAL 24 HOURS")
+    slot = lambda time: F.date_diff(F.to_date(time), F.lit("1970-01-01"))
+    pushes = scripts(spark, data_dir).join(load(spark, data_dir, "tasks").select("task_id"), "task_id", "left_semi") \
+        .groupBy("learner_id", "task_id", slot("pushed_at").alias("pushed")) \
+        .agg(F.min("pushed_at").alias("first"), F.max("pushed_at").alias("last")) \
+        .withColumn("slot", F.explode(F.array(F.col("pushed") - 1, F.col("pushed"), F.col("pushed") + 1)))
+    sessions = load(spark, data_dir, "db_sessions").select("session_id", "learner_id", "connected_at", slot("connected_at").alias("slot"))
+    around = sessions.join(pushes, ["learner_id", "slot"]).filter(
+        (F.col("last") >= F.col("connected_at") - day) & (F.col("first") <= F.col("connected_at") + day)) \
+        .select("task_id", "session_id", "learner_id").distinct()
+    errors = statements(spark, data_dir, ["session_id", "sqlstate"]).filter(failed()) \
+        .groupBy("session_id", F.substring("sqlstate", 1, 2).alias("error_class")).agg(F.count(F.lit(1)).alias("n"))
+    per = around.join(errors, "session_id").groupBy("task_id", "error_class").agg(
+        F.sum("n").alias("failures"), F.count_distinct("learner_id").alias("learners"))
+    task = Window.partitionBy("task_id")
+    return per.select("task_id", "error_class", "failures", "learners",
+                      (F.col("failures") / F.sum("failures").over(task)).alias("share"),
+                      F.rank().over(task.orderBy(F.desc("failures"))).alias("share_rank"))
