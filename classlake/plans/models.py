@@ -2,7 +2,7 @@
 
 Features are built with DataFrame aggregations and joins; training and
 scoring run as distributed MLlib jobs.  Each job returns a score for every
-input row, together with the split it belonged to (``train`` or ``test``) so
+input row, together with the split it belonged to (``train`` or ``test``), so
 accuracy on held-out rows can be measured; no row is left out.
 """
 
@@ -21,6 +21,8 @@ from classlake.sources.tables import load, scripts, statements
 
 SPLIT_SEED = 20261010
 TEST_SHARE = 0.25
+# Days after enrolling from which the dropout model knows a learner's activity.
+WATCH_DAYS = 14
 
 
 def _split(df: DataFrame, key: str) -> DataFrame:
@@ -37,20 +39,31 @@ def _score(model, df: DataFrame, keep: list[str]) -> DataFrame:
 
 
 def learner_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per learner: activity, failures, scripts and grades, with label = has left."""
+    """One row per learner: activity, failures, scripts and grades of the first weeks, with label = has left.
+
+    Every learner is watched for the same ``WATCH_DAYS`` after enrolling, so
+    that nothing tells how long they stayed.  ``watched`` is false for those
+    who had left by then.
+    """
     l = load(spark, data_dir, "learners").select("learner_id", "enrolled_at", "left_at", "perm_mask")
-    s = statements(spark, data_dir, ["learner_id", "started_at", "sqlstate"]).select("learner_id", "started_at", failed().alias("f"))
-    act = s.groupBy("learner_id").agg(
-        F.count(F.lit(1)).alias("statements"), count_if(F.col("f")).alias("failures"),
+    until = F.col("enrolled_at") + F.expr(f"INTERVAL {WATCH_DAYS} DAYS")
+
+    def early(rows: DataFrame, time: str) -> DataFrame:
+        return rows.join(l.select("learner_id", "enrolled_at"), "learner_id") \
+            .filter((F.col(time) >= F.col("enrolled_at")) & (F.col(time) < until))
+
+    act = early(statements(spark, data_dir, ["learner_id", "started_at", "sqlstate"]), "started_at").groupBy("learner_id").agg(
+        F.count(F.lit(1)).alias("statements"), count_if(failed()).alias("failures"),
         F.count_distinct(F.to_date("started_at")).alias("active_days"),
         F.min("started_at").alias("first_at"))
-    sc = scripts(spark, data_dir).groupBy("learner_id").agg(F.count(F.lit(1)).alias("pushes"))
-    g = load(spark, data_dir, "grades").groupBy("learner_id").agg(
+    sc = early(scripts(spark, data_dir), "pushed_at").groupBy("learner_id").agg(F.count(F.lit(1)).alias("pushes"))
+    g = early(load(spark, data_dir, "grades"), "graded_at").groupBy("learner_id").agg(
         F.count("score").alias("graded"), F.avg(F.col("score").cast("double")).alias("mean_score"))
     j = l.join(act, "learner_id", "left").join(sc, "learner_id", "left").join(g, "learner_id", "left")
     return j.select(
         "learner_id",
         F.col("left_at").isNotNull().cast("double").alias("label"),
+        F.coalesce(F.col("left_at") >= until, F.lit(True)).alias("watched"),
         F.coalesce("statements", F.lit(0)).cast("double").alias("statements"),
         F.coalesce("failures", F.lit(0)).cast("double").alias("failures"),
         F.coalesce(F.col("failures") / F.col("statements"), F.lit(0.0)).alias("fail_share"),
@@ -58,8 +71,8 @@ def learner_features(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce("pushes", F.lit(0)).cast("double").alias("pushes"),
         F.coalesce("graded", F.lit(0)).cast("double").alias("graded"),
         F.coalesce("mean_score", F.lit(0.0)).alias("mean_score"),
-        F.coalesce((micros("first_at") - micros("enrolled_at")) / F.lit(86_400e6), F.lit(0.0)).alias("start_delay_days"),
-        F.col("perm_mask").cast("double").alias("perm_mask"))
+        F.coalesce((micros("first_at") - micros("enrolled_at")) / F.lit(86_400e6), F.lit(float(WATCH_DAYS))).alias("start_delay_days"),
+        F.coalesce("perm_mask", F.lit(0)).cast("double").alias("perm_mask"))
 
 
 DROPOUT_FEATURES = ["statements", "failures", "fail_share", "active_days", "pushes", "graded",
@@ -67,8 +80,13 @@ DROPOUT_FEATURES = ["statements", "failures", "fail_share", "active_days", "push
 
 
 def dropout_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict which learners leave the course (left_at set) from activity, failures and grades."""
-    feats = _split(learner_features(spark, data_dir), "learner_id")
+    """Predict which learners leave the course (left_at set) from activity, failures and grades of their first weeks.
+
+    Learners who left within those weeks are scored too, but their split is
+    ``left early``: they neither train nor test the model.
+    """
+    feats = _split(learner_features(spark, data_dir), "learner_id") \
+        .withColumn("split", F.when(F.col("watched"), F.col("split")).otherwise("left early"))
     pipe = Pipeline(stages=[
         VectorAssembler(inputCols=DROPOUT_FEATURES, outputCol="features"),
         LogisticRegression(maxIter=50, regParam=0.01, standardization=True)])
