@@ -15,12 +15,13 @@ count code points, ends are exclusive.
 from __future__ import annotations
 
 import base64
-import binascii
 import hashlib
 import re
 import zlib
+from bisect import bisect_right
 from collections import deque
 from collections.abc import Iterator
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,9 +43,17 @@ OVERLAP_BYTES = 10_000
 PERCENT = re.compile(r"[!-~]*%[0-9A-Fa-f]{2}[!-~]*")
 ESCAPES = re.compile(r"(?:[!-~]*?\\(?:u[0-9A-Fa-f]{4}|x[0-9A-Fa-f]{2}))+[!-~]*")
 ONE_ESCAPE = re.compile(r"\\u([0-9A-Fa-f]{4})|\\x([0-9A-Fa-f]{2})")
+# Base64 goes on over line ends, also over escaped ones in quoted strings.
+WRAP = re.compile(r"[ \t]*(?:\r?\n|(?:\\r)?\\n)[ \t>]*")
 # Prose holds long words too; encoded data of this length has digits or capitals inside.
-BASE64 = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_-]*[0-9]|[a-z0-9+/_-]+[A-Z]|[A-Z0-9+/_-]+[a-z][a-z0-9+/_-]*[A-Z])"
-                    r"[A-Za-z0-9+/_-]{16,}={0,2}")
+BASE64 = re.compile(rf"(?<![A-Za-z0-9+/_-])(?:[A-Za-z0-9+/_-]{{1,15}}+{WRAP.pattern})?+"
+                    r"(?=[A-Za-z+/_-]*[0-9]|[a-z0-9+/_-]+[A-Z]|[A-Z0-9+/_-]+[a-z][a-z0-9+/_-]*[A-Z])"
+                    rf"[A-Za-z0-9+/_-]{{16,}}+(?:{WRAP.pattern}[A-Za-z0-9+/_-]++)*+={{0,2}}")
+#: Characters that belong to base64 but also glue it to the text around it, as in a URL's path.
+GLUE = re.compile(r"[+/_-]")
+#: Text inside other bytes.  All patterns here match ASCII only; the shortest secret has 12 characters.
+ASCII_TEXT = re.compile(rb"[\t\n\r -~]{12,}")
+GZIP = re.compile(rb"\x1f\x8b\x08")
 LONG_WORD = re.compile(r"[A-Za-z0-9+/_-]{16}")
 
 
@@ -76,10 +85,16 @@ def readable(data: bytes) -> str | None:
     return text if text and odd * 20 <= len(text) else None
 
 
-def inflated(data: bytes) -> Iterator[str]:
-    """The text inside gzip or zlib data, in parts that overlap; nothing if it isn't such data."""
-    if data[:2] != b"\x1f\x8b" and not (data[:1] == b"\x78" and len(data) > 1 and (data[0] * 256 + data[1]) % 31 == 0):
+def inflated(data: bytes, start: int = 0) -> Iterator[str]:
+    """The text inside gzip or zlib data from ``start``, in parts that overlap; nothing if it isn't such data."""
+    head = data[start:start + 1000]
+    if head[:2] != b"\x1f\x8b" and not (head[:1] == b"\x78" and len(head) > 1 and (head[0] * 256 + head[1]) % 31 == 0):
         return
+    try:
+        zlib.decompressobj(wbits=47).decompress(head, 1000)
+    except zlib.error:
+        return
+    data = data[start:]
     unpacker, kept = zlib.decompressobj(wbits=47), b""
     while not unpacker.eof:
         try:
@@ -93,15 +108,47 @@ def inflated(data: bytes) -> Iterator[str]:
             yield text
 
 
-def from_base64(piece: str) -> Iterator[str]:
-    data = piece.rstrip("=").translate({45: "+", 95: "/"})
-    try:
-        decoded = base64.b64decode(data[:len(data) - (len(data) % 4 == 1)] + "=" * (-len(data) % 4), validate=True)
-    except (binascii.Error, ValueError):
+def bytes_of(letters: str) -> bytes:
+    """The bytes that base64 letters stand for; a single letter left over at the end has none."""
+    return base64.b64decode(letters[:len(letters) - (len(letters) % 4 == 1)] + "=" * (-len(letters) % 4))
+
+
+def from_base64(piece: str) -> Iterator[tuple[int, int, str]]:
+    """Texts inside a base64 piece, with the part of the piece that each comes from.
+
+    Where data begins is not always visible: words of a path or the lines of a
+    list may stand before it.  If the piece doesn't make sense as a whole, it is
+    read from each of its first four letters, which covers every beginning.
+    """
+    gaps = [(0, 0), *(m.span() for m in WRAP.finditer(piece))]
+    parts = [piece[end:start] for (_, end), (start, _) in zip(gaps, [*gaps[1:], (len(piece), 0)])]
+    lines = list(zip(accumulate(map(len, parts[:-1]), initial=0), (end for _, end in gaps)))
+    letters = "".join(parts).rstrip("=")
+    plain = letters.translate({45: "+", 95: "/"})
+    if text := readable(bytes_of(plain)):
+        yield 0, len(piece), text
         return
-    yield from inflated(decoded)
-    if text := readable(decoded):
-        yield text
+    begins = sorted({0, *(m.end() for m in GLUE.finditer(letters)), *(line for line, _ in lines)})
+
+    def span(first: int, last: int) -> tuple[int, int]:
+        """Letters first to last, extended to where words or lines begin and end, as a place in the piece."""
+        first = begins[bisect_right(begins, first) - 1]
+        after = GLUE.search(letters, last)
+        line, place = lines[bisect_right(lines, (first, len(piece))) - 1]
+        if not after:
+            return place + first - line, len(piece)
+        end_line, end_place = lines[bisect_right(lines, (after.start() - 1, len(piece))) - 1]
+        return place + first - line, end_place + after.start() - end_line
+
+    for skipped in range(min(4, len(letters))):
+        data = bytes_of(plain[skipped:])
+        packed = {m.start() for m in GZIP.finditer(data)}
+        packed.update((begin - skipped) // 4 * 3 for begin in begins if begin % 4 == skipped)
+        for start in sorted(packed):
+            for text in inflated(data, start):
+                yield *span(skipped + start * 4 // 3, len(letters)), text
+        for m in ASCII_TEXT.finditer(data):
+            yield *span(skipped + m.start() * 4 // 3, skipped - (-m.end() * 4 // 3)), m[0].decode()
 
 
 def from_percent(piece: str) -> Iterator[str]:
@@ -125,7 +172,7 @@ def layers(text: str) -> Iterator[tuple[int, int, str]]:
             yield from ((*m.span(), inner) for inner in from_escapes(m[0]))
     if LONG_WORD.search(text):
         for m in BASE64.finditer(text):
-            yield from ((*m.span(), inner) for inner in from_base64(m[0]))
+            yield from ((m.start() + start, m.start() + end, inner) for start, end, inner in from_base64(m[0]))
 
 
 def hidden_secrets(text: str) -> list[Found]:

@@ -180,3 +180,21 @@ def test_mix_meets_target_weights(spark):
     again = source_mixing.mix(docs.repartition(3), {"big": 1.0, "small": 1.0}).collect()
     assert sorted(map(tuple, again)) == sorted(map(tuple, rows))
     assert source_mixing.mix(docs, {}).count() == 0
+
+
+def test_base64_glued_to_other_text():
+    """Found after an equals sign, in a path and over several lines, packed or not. Key and texts are made up."""
+    key = "AKIA" + "ABCDEFGHIJ234567"
+    text = " ".join(f"line {i * i} of the settings" for i in range(40)) + f" id={key} end"
+    for data in (text.encode(), gzip.compress(text.encode())):
+        piece = base64.b64encode(data).decode()
+        lines = base64.encodebytes(data).decode().strip()
+        for before, inside, after in [("data=", piece, " end"), ("https://a.example/x?d=", piece, "&e=1"),
+                                      ("https://a.example/v1/some/", piece, ""), ("see\n\n", lines, "\n\nthe end"),
+                                      ("cert: ", lines.replace("\n", "\r\n  "), "\n"), ('"', lines.replace("\n", "\\n"), '"')]:
+            found = secret_layers.hidden_secrets(before + inside + after)
+            assert [("access", len(before), len(before + inside))] == found, (before, data[:2])
+    short = base64.b64encode(f"id={key}".encode()).decode().rstrip("=")
+    for before, after in [("/a/", "/view"), ("/ab/", "/view"), ("/abc/", "/view"), ("x1_", ""), ("Zm9vYmFyMTIzNDU2Nzg5\n", "")]:
+        found = secret_layers.hidden_secrets(f"{before}{short}{after}")
+        assert [s for s in found if s.start <= len(before) and s.end >= len(before + short)], before
