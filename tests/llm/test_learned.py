@@ -34,6 +34,23 @@ def test_quality_of_documents_without_labels(spark, sf001):
     assert np.mean(good) > 0.9 and np.mean(bad) < 0.5
 
 
+def test_surest_documents_are_found_among_all(spark):
+    """Of 9,000 made-up texts without labels, the few with the most marks are called bad, and as many plain ones good."""
+    docs = spark.range(9_000).selectExpr("id key", "concat(repeat('ab ', 40), repeat('#', int(id % 900))) text",
+                                         "'s' source", "'en' lang")
+    weights = np.zeros(co_training.PAGE, np.float32)
+    weights[co_training.SOURCES + co_training.LANGUAGES + 1] = -10
+    views = co_training.View(np.zeros(co_training.PAIRS, np.float32), 0.0), co_training.View(weights, 0.0)
+    pool = co_training.Pool(co_training.described(docs), docs.filter("key < 900").select("key"))
+    now, x, labels = pool.surest([], views, 0.5)
+    marks, called = x[:, co_training.PAIRS + co_training.SOURCES + co_training.LANGUAGES + 1], labels[1]
+    assert abs((called == 0).sum() - 202) < 30 and abs((called == 1).sum() - 202) < 30
+    assert marks[called == 0].min() > np.sqrt(870 / 990) * 4 and marks[called == 1].max() < np.sqrt(30 / 150) * 4
+    _, x, labels = pool.surest([now], views, 0.5)
+    later = x[:, co_training.PAIRS + co_training.SOURCES + co_training.LANGUAGES + 1]
+    assert later[labels[1] == 0].max() <= marks[called == 0].min() + 0.01
+
+
 def test_recurrent_model_beats_word_counts(spark, sf001):
     total = recurrent_lm.document_likelihood(spark, sf001).filter("held_out").agg(F.sum("score"), F.sum("base_score")).first()
     assert total[0] > total[1]
