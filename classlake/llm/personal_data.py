@@ -47,9 +47,17 @@ CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 DIGIT = re.compile(r"[0-9]")
 
-#: Forms that may hold personal data but need a verdict.
+#: Groups of digits as in phone numbers.  A group with letters behind it isn't part of one.
+GROUP = r"[0-9]++(?!\w|-\D|-\Z)"
+RUN = re.compile(rf"(?<![\w+.-])\(?{GROUP}(?:(?:\)[ \xa0\u202f./-]{{0,3}}| [/-] \(?|[ \xa0\u202f./-]\(?){GROUP})*+", re.A)
+#: Usual layouts: ten digits in pairs, or an area code and two groups.
+LAID_OUT = re.compile(r"(?<![\w+.-])(?:0[1-9](?:[ \xa0\u202f./-][0-9]{2}){4}(?![\w-]|\.[0-9])|"
+                      r"(?:\([0-9]{2,5}\) ?|0?[0-9]{2,4}[ /.-])[0-9]{3}[ .-]?[0-9]{3,4}(?![\w-]|\.[0-9]))", re.A)
+DATE = re.compile(r"(?<![0-9])(?:[0-9]{1,2}([ ./-])[0-9]{1,2}\1(?:19|20)[0-9]{2}|(?:19|20)[0-9]{2}([ ./-]?)[01][0-9]\2[0-3][0-9])(?![0-9])")
+LEAST_DIGITS, MOST_DIGITS = 8, 15
+
+#: Other forms that may hold personal data but need a verdict.
 LOOSE = {
-    "phone": re.compile(r"(?<![\w+.-])(?:\([0-9]{2,5}\) ?|0?[0-9]{2,4}[ /.-])[0-9]{3}[ .-]?[0-9]{3,4}(?![\w-]|\.[0-9])", re.A),
     "national_id": re.compile(r"(?<![\w.-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-])", re.A),
     "email": re.compile(r"(?<!\S)[A-Za-z0-9._-]{2,40} ?[\[(](?:at|AT)[\])] ?[A-Za-z0-9-]{2,40}"
                         r" ?[\[(](?:dot|DOT)[\])] ?[A-Za-z]{2,12}\b"),
@@ -117,16 +125,65 @@ def certain(text: str) -> list[Span]:
     return spans
 
 
+def digits_in(text: str) -> int:
+    return len(re.sub("[^0-9]", "", text))
+
+
+def numbers(text: str) -> Iterator[tuple[int, int]]:
+    """Runs of digit groups with as many digits as a phone number has.
+
+    A run that starts like a national number is taken whole.  Others may hold
+    further numbers, so usual layouts are taken out of them first.
+    """
+    for run in RUN.finditer(text):
+        begin, end = run.span()
+        size = digits_in(run[0])
+        if size < LEAST_DIGITS:
+            continue
+        if size <= MOST_DIGITS and run[0][0] in "(0" and not DATE.match(run[0]):
+            yield begin, end
+            continue
+        for start, stop in [*(m.span() for m in LAID_OUT.finditer(text, begin, end)), (end, end)]:
+            yield from grouped(text, begin, start)
+            if start < stop:
+                yield start, stop
+            begin = stop
+
+
+def grouped(text: str, begin: int, end: int) -> Iterator[tuple[int, int]]:
+    """Neighbouring digit groups, parted where a new national number begins or there are too many digits for one."""
+    first, last, size = begin, begin, 0
+    for group in re.compile(r"\(?[0-9]+\)?").finditer(text, begin, end):
+        more = digits_in(group[0])
+        if size and (size + more > MOST_DIGITS or size >= LEAST_DIGITS and group[0][0] in "(0"
+                     or DATE.fullmatch(text, first, last)):
+            if LEAST_DIGITS <= size <= MOST_DIGITS:
+                yield first, last
+            size = 0
+        first = first if size else group.start()
+        last, size = group.end(), size + more
+    if LEAST_DIGITS <= size <= MOST_DIGITS:
+        yield first, last
+
+
 def candidates(text: str, taken: list[Span]) -> Iterator[tuple[Span, tuple[int, ...], tuple[int, ...]]]:
     """Loose spans outside ``taken`` with their votes (1 yes, 0 no, -1 none) and features (0 or 1)."""
     if not MARKS.search(text):
         return
-    for kind, pattern in LOOSE.items():
-        for found in pattern.finditer(text):
-            start, end = found.span()
-            if any(span.start < end and start < span.end for span in taken):
-                continue
-            yield Span(kind, start, end), *votes_and_features(kind, found[0], text[max(0, start - CONTEXT_CHARS):start])
+    found = [Span(kind, *m.span()) for kind, pattern in LOOSE.items() for m in pattern.finditer(text)]
+    found = [span for span in found if not any(other.start < span.end and span.start < other.end for other in taken)]
+    # Numbers beside a span that is already settled are runs of their own.  Five groups with dots aren't an IP address.
+    settled = [s for s in taken if s.kind != "ip" or not re.match(r"\.[0-9]", text[s.end:s.end + 2])]
+    parts, end = [], 0
+    for span in sorted([*settled, *(s for s in found if s.kind == "national_id")], key=lambda s: s.start):
+        if span.end > end:
+            start = max(span.start, end)
+            parts += [text[end:start], "\0" * (span.end - start)]
+            end = span.end
+    found += [Span("phone", *place) for place in numbers("".join([*parts, text[end:]]))]
+    for span in found:
+        yield span, *votes_and_features(span.kind, text[span.start:span.end],
+                                        text[max(0, span.start - CONTEXT_CHARS):span.start])
 
 
 def votes_and_features(kind: str, span: str, before: str) -> tuple[tuple[int, ...], tuple[int, ...]]:
@@ -134,8 +191,10 @@ def votes_and_features(kind: str, span: str, before: str) -> tuple[tuple[int, ..
     digits = re.sub("[^0-9]", "", span)
     announced, otherwise = bool(ANNOUNCE.search(before)), bool(OTHERWISE.search(before))
     if kind == "phone":
-        form = int(9 <= len(digits) <= 12 and len(set(digits)) > 2)
-        known = 1 if span.startswith(("(", "0")) else -1
+        dated, national = bool(DATE.search(span)), span.startswith(("(", "0"))
+        usual = national or bool(LAID_OUT.fullmatch(span))
+        form = int(9 <= len(digits) <= 12 and len(set(digits)) > 2 and usual and not dated)
+        known = 0 if dated or not usual else 1 if national else -1
     elif kind == "national_id":
         form = int(digits[:3] not in ("000", "666") and digits[0] != "9" and digits[3:5] != "00" and digits[5:] != "0000")
         known = -1

@@ -133,6 +133,19 @@ def test_labelers_teach_the_classifier(spark):
     assert not any(spans[100 + i] for i in range(60))
 
 
+def test_national_numbers_in_every_layout(spark):
+    """Pairs, long groups and no separators are reported, also beside other numbers; dates aren't. All values are made up."""
+    forms = ["06 12 34 56 {:02d}", "030 123456{:02d}", "06123456{:02d}", "06.12.34.56.{:02d}", "(030) 123 45{:02d}"]
+    rows = [(i, f"Tel: {forms[i % 5].format(i)} merci") for i in range(60)]
+    rows += [(100 + i, f"order {12345600 + i} of 2021-03-{10 + i % 20} and 1{i % 10}.05.2021") for i in range(60)]
+    rows += [(200, "2021 06 12 34 56 78"), (201, "10.0.0.1 06 12 34 56 78"), (202, "06 12 34 56 78 06 98 76 54 32")]
+    found = personal_data.with_personal_data(spark.createDataFrame(rows, "doc_id long, text string"), "found", ["doc_id"])
+    spans = {r.doc_id: r.found.spans for r in found.collect()}
+    assert all(f"phone:5:{len(rows[i][1]) - 6}" in spans[i].split(",") for i in range(60))
+    assert not any(spans[100 + i] for i in range(60))
+    assert [spans[i] for i in (200, 201, 202)] == ["phone:5:19", "ip:0:8,phone:9:23", "phone:0:14,phone:15:29"]
+
+
 def test_secrets_in_nested_layers():
     """A made-up key is found through every stack of encodings, at the place of the outermost one."""
     key = "AKIA" + "ABCDEFGHIJ234567"
