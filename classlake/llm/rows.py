@@ -10,6 +10,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from classlake.session import cut_lineage
 
 #: Bytes of text that a task works on at a time (one longer text stands alone).
 SLICE_BYTES = 8_000_000
@@ -82,10 +85,10 @@ def with_measures(df: DataFrame, into: str, fields: dict[str, str],
     """
     types = [ARROW[kind] for kind in fields.values()]
     struct = pa.struct(list(zip(fields, types)))
-    source = df.select(*[F.col(f"`{c}`") for c in carry], F.col(f"`{text}`").alias(free_name(df, "source_text")))
+    # Numbered names on the way, because Arrow functions can't read a column with a dot in its name.
+    source = df.select(*[F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(carry)], F.col(f"`{text}`").alias("text"))
     kinds = ", ".join(f"`{name}`: {kind}" for name, kind in fields.items())
-    schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in source.schema.fields[:-1]]
-                       + [f"`{into}` struct<{kinds}>"])
+    schema = StructType(source.schema.fields[:-1] + StructType.fromDDL(f"found struct<{kinds}>").fields)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         measure = make()
@@ -94,6 +97,24 @@ def with_measures(df: DataFrame, into: str, fields: dict[str, str],
             found = pa.StructArray.from_arrays([pa.array(v, kind) for v, kind in zip(values, types)],
                                                fields=list(struct))
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], found],
-                                             names=[*batch.schema.names[:-1], into])
+                                             names=[*batch.schema.names[:-1], "found"])
+
+    return source.mapInArrow(run, schema).select(*[F.col(f"c{i}").alias(c) for i, c in enumerate(carry)],
+                                                 F.col("found").alias(into))
+
+
+#: At most this many groups can each hold as small a share (one part in as many) of all rows, or more.
+LARGE_GROUPS = 10_000
 
-    return source.mapInArrow(run, schema)
+
+def with_group(rows: DataFrame, groups: DataFrame, key: list[str]) -> DataFrame:
+    """Each row with the columns of its group in ``groups``, which has one row for each ``key`` and its size in ``n``.
+
+    One group may hold most rows.  The few large groups are sent to every task,
+    so that their rows stay where they are; the others are joined by a shuffle.
+    """
+    groups = cut_lineage(groups)
+    least = max(2, (groups.agg(F.sum("n")).first()[0] or 0) / LARGE_GROUPS)
+    large = F.broadcast(groups.filter(F.col("n") >= least))
+    others = rows.join(large.select(*key), key, "left_anti").join(groups.filter(F.col("n") < least), key)
+    return rows.join(large, key).unionByName(others)
