@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from classlake.session import cut_lineage
 
 #: Bytes of text that a task works on at a time (one longer text stands alone).
-SLICE_BYTES = 8_000_000
+SLICE_BYTES = 2_000_000
 
 ARROW = {"long": pa.int64(), "int": pa.int32(), "double": pa.float64(), "boolean": pa.bool_(),
          "string": pa.string(), "binary": pa.binary(), "array<binary>": pa.list_(pa.binary()),
