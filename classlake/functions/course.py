@@ -85,6 +85,17 @@ def statement_fingerprint(c: Column | str = "statement") -> Column:
     return x
 
 
+def without_comments(c: Column | str) -> Column:
+    """SQL text without its ``--`` comments; those inside quoted literals stay."""
+    return F.regexp_replace(F.col(c) if isinstance(c, str) else c, r"('[^']*+'?)|--[^\n]*+", "$1")
+
+
+def statement_key(c: Column | str = "statement") -> Column:
+    """SHA-256 of a statement without comments, white space, letter case and semicolons at its end."""
+    squashed = F.regexp_replace(without_comments(c), r"[ \t\r\n]+", "")
+    return F.unhex(F.sha2(F.regexp_replace(F.lower(squashed), ";+$", ""), 256))
+
+
 def whole_word(c: Column | str, word: str) -> Column:
     """True when ``word`` occurs in the text as a whole word, in any letter case."""
     c = F.col(c) if isinstance(c, str) else c

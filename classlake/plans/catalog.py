@@ -56,6 +56,7 @@ JOBS = {
     "grade_changes_stream_merge": log_streams.grade_changes_stream_merge,
     "grade_changes_upsert": grading.grade_changes_upsert,
     "grade_status_clean": grading.grade_status_clean,
+    "grader_comparison": grading.grader_comparison,
     "grades_jdbc_copy": grading.grades_jdbc_copy,
     "hourly_activity": activity.hourly_activity,
     "late_submission_view": scripts.late_submission_view,
@@ -72,6 +73,7 @@ JOBS = {
     "learners_with_errors": activity.learners_with_errors,
     "mentor_chain_roots": people.mentor_chain_roots,
     "mentor_pairs": people.mentor_pairs,
+    "merge_learner_accounts": maintenance.merge_learner_accounts,
     "missed_deadlines": scripts.missed_deadlines,
     "order_revenue_by_region": orders.order_revenue_by_region,
     "params_typed_read": activity.params_typed_read,
@@ -94,6 +96,8 @@ JOBS = {
     "script_derived_columns": scripts.script_derived_columns,
     "script_keyword_search": scripts.script_keyword_search,
     "script_statements_split": scripts.script_statements_split,
+    "scripts_tried_before_push": scripts.scripts_tried_before_push,
+    "server_peak_sessions": sessions.server_peak_sessions,
     "session_idle_time": activity.session_idle_time,
     "session_summary": sessions.session_summary,
     "slow_statement_filter": activity.slow_statement_filter,

@@ -371,3 +371,29 @@ def grade_book_publish(spark: SparkSession, data_dir: str, name: str = "grade_bo
     pct = F.try_divide(F.lit(100.0) * F.col("score").cast("double"), F.col("max_score").cast("double"))
     return save_named_table(spark, judged.filter("reason IS NULL").select(
         "learner_id", "task_id", "login", "title", "score", pct.alias("pct"), "graded_at"), name)
+
+
+def grader_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each grader's scores for a task beside those that all other graders gave for it.
+
+    Scores are first counted per grader, so the lowest and highest score of
+    the others come from the few graders before and after each in the task.
+    """
+    graded = load(spark, data_dir, "grades").select("task_id", norm_text("grader").alias("grader"), "score") \
+        .filter("score IS NOT NULL AND grader != ''").groupBy("task_id", "grader", "score").agg(F.count("*").alias("n"))
+    own = graded.groupBy("task_id", "grader").agg(
+        F.sum("n").alias("grades"), F.sum(F.col("score") * F.col("n")).alias("total"),
+        F.min("score").alias("least"), F.max("score").alias("most"))
+    task = Window.partitionBy("task_id")
+    before = task.orderBy("grader").rowsBetween(Window.unboundedPreceding, -1)
+    after = task.orderBy("grader").rowsBetween(1, Window.unboundedFollowing)
+    others = own.select(
+        "task_id", "grader", "grades", (F.col("total").cast("double") / F.col("grades")).alias("mean_score"),
+        F.try_divide((F.sum("total").over(task) - F.col("total")).cast("double"), F.sum("grades").over(task) - F.col("grades"))
+        .alias("others_mean"),
+        F.least(F.min("least").over(before), F.min("least").over(after)).alias("others_min"),
+        F.greatest(F.max("most").over(before), F.max("most").over(after)).alias("others_max"))
+    outside = (F.col("score") < F.col("others_min")) | (F.col("score") > F.col("others_max"))
+    counted = graded.join(others.select("task_id", "grader", "others_min", "others_max"), ["task_id", "grader"]) \
+        .groupBy("task_id", "grader").agg(F.sum(F.when(outside, F.col("n")).when(~outside, 0)).alias("outside"))
+    return others.join(counted, ["task_id", "grader"])

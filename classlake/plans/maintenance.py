@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from classlake.functions.course import count_if, failed, norm_text
 from classlake.operators.running import running_sums
+from classlake.session import cut_lineage
 from classlake.sources.roster import parse_roster
-from classlake.sources.store import save_named_table, write_version
+from classlake.sources.store import save_named_table, write_together, write_version
 from classlake.sources.tables import COURSE_KEYS, COURSE_SCHEMAS, load, statements
 
 
@@ -169,3 +170,36 @@ def cohort_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_cohort_activity(spark: SparkSession, data_dir: str, name: str = "cohort_activity") -> DataFrame:
     """Recompute the per-cohort activity summary and replace the stored table (a full refresh)."""
     return save_named_table(spark, cohort_activity(spark, data_dir), name)
+
+
+#: Tables whose rows belong to a learner.
+LEARNER_TABLES = ["db_sessions", "statement_log", "scripts", "grades", "grade_changes"]
+
+
+def merge_learner_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the earliest of the accounts that share a login, and move the others' rows to it.
+
+    The next versions of learners and of the five tables with learners' rows
+    take effect together, so no row ever names an account that is gone.  One
+    row per account: the account it became part of and the rows that moved.
+    """
+    learners = load(spark, data_dir, "learners")
+    accounts = learners.select("learner_id", "enrolled_at", norm_text("login").alias("login"))
+    first = accounts.groupBy("login").agg(F.min(F.struct("enrolled_at", "learner_id")).alias("first"))
+    accounts = cut_lineage(accounts.join(first, "login").select("learner_id", F.col("first.learner_id").alias("kept_id")))
+    merged = accounts.filter("learner_id != kept_id")
+
+    def renamed(df: DataFrame, column: str) -> DataFrame:
+        to = merged.select(F.col("learner_id").alias(column), "kept_id")
+        return df.join(to, column, "left").withColumn(column, F.coalesce("kept_id", column)).select(*df.columns)
+
+    stored = {name: load(spark, data_dir, name) for name in LEARNER_TABLES}
+    kept = learners.join(merged.select("learner_id"), "learner_id", "left_anti").select(*learners.columns)
+    write_together(spark, {"learners": renamed(kept, "mentor_id")} | {name: renamed(df, "learner_id") for name, df in stored.items()})
+
+    moved = None
+    for df in stored.values():
+        n = df.join(merged.select("learner_id"), "learner_id", "left_semi").groupBy("learner_id").agg(F.count("*").alias("n"))
+        moved = n if moved is None else moved.union(n)
+    return accounts.join(moved.groupBy("learner_id").agg(F.sum("n").alias("moved_rows")), "learner_id", "left") \
+        .select("learner_id", "kept_id", F.coalesce("moved_rows", F.lit(0)).alias("moved_rows"))

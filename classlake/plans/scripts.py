@@ -9,7 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from classlake.functions.course import body_key, micros, statement_fingerprint, trim_ws
+from classlake.functions.course import body_key, count_if, micros, squash_body, statement_key, succeeded, trim_ws, without_comments
 from classlake.operators.graph import connected_components
 from classlake.operators.relational import latest_row
 from classlake.session import cut_lineage
@@ -192,46 +192,70 @@ def script_statements_split(spark: SparkSession, data_dir: str) -> DataFrame:
         FROM __scripts_once s, LATERAL split_statements(s.body) p""")
 
 
-# Only queries are run, and none that could call Java code or a program, write, or name a file as a table.
-QUERY = re.compile(r"(?:\s|--[^\n]*\n)*+(?:select|with|values)\b", re.IGNORECASE)
-FORBIDDEN = re.compile(r"reflect|java_method|transform\s*\(.*\busing\b|\binsert\b|`", re.IGNORECASE | re.DOTALL)
+def scripts_tried_before_push(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of a script's statements its learner had run successfully before pushing it.
 
-
-def run_queries(spark: SparkSession, texts: list[str]) -> tuple[DataFrame | None, list[str]]:
-    """Run a script's queries in order; return the result of the last one that works, and what went wrong.
-
-    Other statements than queries are skipped with a note: scripts are learners' text.
+    The log is reduced to the earliest success of each learner and statement,
+    so every statement of a script looks up one row, however often it was run.
     """
-    result, notes = None, []
-    for text in texts:
-        if not QUERY.match(text) or FORBIDDEN.search(text):
-            notes.append(f"skipped: {text[:80]}")
-            continue
-        try:
-            result = cut_lineage(spark.sql(text))
-        except PySparkException as error:
-            notes.append(f"failed: {text[:80]}: {error.getCondition()}")
-    return result, notes
+    pieces = script_statements_split(spark, data_dir).select("script_id", statement_key("statement").alias("key")).distinct()
+    pushed = scripts(spark, data_dir).select("script_id", "learner_id", "pushed_at")
+    ran = load(spark, data_dir, "statement_log").filter(succeeded()) \
+        .groupBy("learner_id", statement_key("statement").alias("key")).agg(F.min("started_at").alias("first_run"))
+    return pushed.join(pieces, "script_id", "left").join(ran, ["learner_id", "key"], "left") \
+        .groupBy("script_id", "learner_id", "pushed_at") \
+        .agg(F.count("key").alias("statements"), count_if(F.col("first_run") <= F.col("pushed_at")).alias("tried"))
+
+
+#: The first word of a statement, after comments.
+FIRST_WORD = r"^(?:[\s\p{Z}]|--[^\n]*+(?:\n|$))*+([A-Za-z]*)"
+#: What a learner's query may not do: call Java code, run a program, write.  Literals are empty when this is looked for.
+FORBIDDEN = re.compile(r"\b(?:try_)?reflect\s*\(|\bjava_method\s*\(|\busing\s*''|\binsert\s+(?:into|overwrite)\b", re.IGNORECASE)
+
+
+def run_queries(spark: SparkSession, texts: dict[int, str]) -> tuple[int | None, DataFrame | None, dict[int, str]]:
+    """Run queries in order; the number and result of the last one that works, and the error of each that doesn't."""
+    last, result, errors = None, None, {}
+    files = spark.conf.get("spark.sql.runSQLOnFiles")
+    spark.conf.set("spark.sql.runSQLOnFiles", "false")
+    try:
+        for number, text in sorted(texts.items()):
+            if FORBIDDEN.search(re.sub(r"--[^\n]*|'[^']*'?", lambda found: "''" if found[0][0] == "'" else "", text)):
+                errors[number] = "not only a query"
+                continue
+            try:
+                last, result = number, cut_lineage(spark.sql(text))
+            except PySparkException as error:
+                errors[number] = error.getCondition() or str(error).splitlines()[0]
+    finally:
+        spark.conf.set("spark.sql.runSQLOnFiles", files)
+    return last, result, errors
 
 
 def saved_script_replay(spark: SparkSession, data_dir: str, script_id: int | None = None) -> DataFrame:
-    """Run a saved script's queries over the course tables and return the last result.
+    """Run a saved script's queries over the course tables and return the rows of the last one that works, as text.
 
     By default that is the first script holding the course's smoke test
-    (``select 1+1`` in any spelling).  Errors are logged: many scripts name
-    exercise tables that only their authors have.
+    (``select 1+1`` in any spelling).  Other statements than queries aren't
+    run.  Errors are logged: many scripts name exercise tables that only their
+    authors have.  Without a working query, or for an unknown script, there are
+    no rows.
     """
     register(spark, data_dir)
     pieces = script_statements_split(spark, data_dir)
     if script_id is None:
-        script_id = pieces.filter(statement_fingerprint("statement") == "select ? + ?").agg(F.min("script_id")).first()[0]
-    texts = [r.statement for r in pieces.filter(F.col("script_id") == script_id).orderBy("ordinal").collect()]
-    result, notes = run_queries(spark, texts)
-    for note in notes:
-        logging.getLogger(__name__).warning("script %s %s", script_id, note)
+        script_id = pieces.filter(squash_body(without_comments("statement")) == "select1+1").agg(F.min("script_id")).first()[0]
+    queries = pieces.filter((F.col("script_id") == script_id)
+                            & F.lower(F.regexp_extract("statement", FIRST_WORD, 1)).isin("select", "with"))
+    last, result, errors = run_queries(spark, {r.ordinal: r.statement for r in queries.collect()})
+    for number, error in errors.items():
+        logging.getLogger(__name__).warning("script %s, statement %s: %s", script_id, number, error)
     if result is None:
-        raise ValueError(f"script {script_id} holds no query that works")
-    return result
+        return spark.createDataFrame([], "script_id long, ordinal int, row_values array<string>")
+    names = [f"c{i}" for i in range(len(result.columns))]
+    values = [F.col(name).cast("string") for name in names]
+    return result.toDF(*names).select(F.lit(script_id).cast("long").alias("script_id"), F.lit(last).alias("ordinal"),
+                                      F.array(*values).alias("row_values"))
 
 
 def copied_script_timeline(spark: SparkSession, data_dir: str) -> DataFrame:

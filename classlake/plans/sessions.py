@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from classlake.functions.course import count_if, failed, seconds_between
+from classlake.functions.course import EPOCH_NTZ, count_if, failed, micros, seconds_between
 from classlake.sources.store import write_version
 from classlake.sources.tables import load, scripts, statements
 
@@ -85,6 +85,42 @@ def statements_in_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
         "log_seq", "learner_id", "started_at", F.col("b.sid").alias("session_id"))
 
 
+def server_peak_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Most sessions open at one moment of each day on which one started, and when that was first reached.
+
+    A sweep over starts (one more open) and ends (one fewer), never over pairs
+    of sessions.  Each minute is summed up as its net change and its highest
+    point; minutes carry over to the next within a day, and days to the next
+    day, so a busy day isn't one long window.
+    """
+    last = load(spark, data_dir, "statement_log").filter(F.col("session_id").isNotNull()) \
+        .groupBy("session_id").agg(F.max("started_at").alias("last_started"))
+    all_ = load(spark, data_dir, "db_sessions").select("session_id", "connected_at", "disconnected_at")
+    never_closed = all_.filter("disconnected_at IS NULL").join(last, "session_id")
+    spans = all_.select("connected_at", F.col("disconnected_at").alias("ended_at")) \
+        .union(never_closed.select("connected_at", "last_started")).filter("ended_at > connected_at")
+    days = all_.select(F.to_date("connected_at").alias("day")).distinct()
+    changes = spans.select(F.col("connected_at").alias("at"), F.lit(1).alias("change")) \
+        .union(spans.select("ended_at", F.lit(-1))) \
+        .union(days.select(F.col("day").cast("timestamp_ntz"), F.lit(0))) \
+        .groupBy("at").agg(F.sum("change").alias("change"))
+
+    minute = F.date_trunc("minute", "at").cast("timestamp_ntz")
+    changes = changes.withColumn("minute", minute)
+    so_far = Window.partitionBy("minute").orderBy("at")
+    minutes = changes.withColumn("open", F.sum("change").over(so_far)).groupBy("minute").agg(
+        F.sum("change").alias("change"), F.max(F.struct("open", (-micros("at")).alias("earlier"))).alias("high"))
+    before = Window.partitionBy("day").orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
+    per_day = minutes.withColumn("day", F.to_date("minute")) \
+        .withColumn("open", F.col("high.open") + F.coalesce(F.sum("change").over(before), F.lit(0))) \
+        .groupBy("day").agg(F.sum("change").alias("change"), F.max(F.struct("open", "high.earlier")).alias("high"))
+    # One row per calendar day is left.
+    earlier = Window.partitionBy(F.lit(0)).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    peak = F.col("high.open") + F.coalesce(F.sum("change").over(earlier), F.lit(0))
+    at = F.timestamp_add("MICROSECOND", -F.col("high.earlier"), F.expr(EPOCH_NTZ))
+    return per_day.select("day", peak.alias("peak"), at.alias("peak_at")).join(days, "day", "left_semi")
+
+
 def close_open_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next version of db_sessions: never-closed sessions end at their last logged statement."""
     last = load(spark, data_dir, "statement_log").filter(F.col("session_id").isNotNull()) \

@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from classlake.session import store_dir
 
 _VERSION = re.compile(r"v=(\d+)$")
+#: Folder of versions that several tables share, and the file that puts one in force.
+TOGETHER, IN_FORCE = "_together", "_IN_FORCE"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -29,19 +31,39 @@ def _fs(spark: SparkSession, path: str):
 
 def list_versions(spark: SparkSession, table: str) -> list[int]:
     """Committed version numbers of a stored table, ascending."""
-    fs, root = _fs(spark, f"{store_dir(spark)}/{table}")
-    if not fs.exists(root):
-        return []
     out = []
-    for st in fs.listStatus(root):
-        m = _VERSION.search(st.getPath().getName())
-        if m and fs.exists(st.getPath().suffix("/_SUCCESS")):
-            out.append(int(m.group(1)))
+    for folder, needed in ((table, ["/_SUCCESS"]), (TOGETHER, [f"/{IN_FORCE}", f"/{table}"])):
+        fs, root = _fs(spark, f"{store_dir(spark)}/{folder}")
+        for st in fs.listStatus(root) if fs.exists(root) else []:
+            m = _VERSION.search(st.getPath().getName())
+            if m and all(fs.exists(st.getPath().suffix(name)) for name in needed):
+                out.append(int(m.group(1)))
     return sorted(out)
 
 
 def version_path(spark: SparkSession, table: str, version: int) -> str:
-    return f"{store_dir(spark)}/{table}/v={version}"
+    """Folder of one version, be it the table's own or one written together with other tables."""
+    shared = f"{store_dir(spark)}/{TOGETHER}/v={version}/{table}"
+    return shared if path_exists(spark, shared) else f"{store_dir(spark)}/{table}/v={version}"
+
+
+def write_together(spark: SparkSession, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Write the next version of several tables so that all of them take effect at once, or none does.
+
+    The versions lie in one folder, and creating a single file in it puts them
+    all in force.  After a failure before that, every table still has its
+    earlier version.
+    """
+    taken = [v + 1 for name in tables for v in list_versions(spark, name)]
+    folder = f"{store_dir(spark)}/{TOGETHER}/v={max([int(time.time() * 1000), *taken])}"
+    for name, df in tables.items():
+        df.write.mode("error").parquet(f"{folder}/{name}")
+    fs, path = _fs(spark, f"{folder}/{IN_FORCE}")
+    fs.create(path, False).close()
+    out = {name: spark.read.parquet(f"{folder}/{name}") for name in tables}
+    for name, df in out.items():
+        df.createOrReplaceTempView(name)
+    return out
 
 
 def write_version(spark: SparkSession, df: DataFrame, table: str, *,

@@ -352,12 +352,3 @@ def test_json_integers(spark):
     v, ok = json_object("text")
     rows = spark.createDataFrame([(c,) for c in cases], "text string").select("text", F.when(ok, json_int(v, "n")).alias("n"))
     assert {r.text: r.n for r in rows.collect()} == cases
-
-
-def test_saved_script_runs_its_queries(spark, tmp_path):
-    """Made-up script: errors and writes are passed over, the last working query counts."""
-    result, notes = scripts.run_queries(spark, ["select 1+1 AS n", "insert into t values (1)", "-- c\nselect 5 AS n",
-                                                "select * from no_such_table", "select 1/0", "select reflect('java.lang.Math', 'random')"])
-    assert [r.n for r in result.collect()] == [5] and len(notes) == 4
-    first = scripts.saved_script_replay(spark, data_dir("sf0.001"))
-    assert first.count() >= 1
