@@ -161,18 +161,22 @@ def accept_repeated_members(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
-def json_object(text: Column | str) -> tuple[Column, Column]:
-    """Parse JSON text as a variant; return (variant, is-a-JSON-object flag).
+def json_value(text: Column | str) -> tuple[Column, Column]:
+    """Parse JSON text as a variant; return (variant, is-JSON flag).
 
-    The flag is false for NULL, text that is not JSON, and JSON that is not an
-    object.  The parser stops after the first value, so the text is put into
-    an array with an end mark: anything after the object moves or breaks the mark.
+    The flag is false for NULL and for text that is not one JSON value.  The parser stops after the first value, so the text is put into
+    an array with an end mark: anything after the value moves or breaks the mark.
     """
     text = F.col(text) if isinstance(text, str) else text
     v = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"~end~"]')))
     whole = (F.try_variant_get(v, "$[1]", "string") == "~end~") & F.try_variant_get(v, "$[2]", "variant").isNull()
-    first = F.try_variant_get(v, "$[0]", "variant")
-    return first, F.coalesce(whole & F.schema_of_variant(first).startswith("OBJECT"), F.lit(False))
+    return F.try_variant_get(v, "$[0]", "variant"), F.coalesce(whole, F.lit(False))
+
+
+def json_object(text: Column | str) -> tuple[Column, Column]:
+    """Parse JSON text as a variant; return (variant, is-a-JSON-object flag)."""
+    v, whole = json_value(text)
+    return v, whole & F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
 
 
 def json_type(v: Column, name: str) -> Column:

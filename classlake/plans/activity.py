@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from classlake.functions.course import count_if, failed, iso_dow, micros, week_start, whole_word
 from classlake.functions.course import statement_fingerprint as fingerprint_of
 from classlake.operators.running import rolling_rows, running_sums, trailing_time_counts
+from classlake.sources.store import save_named_table
 from classlake.sources.tables import load, statements
 
 
@@ -563,3 +564,23 @@ def session_idle_time(spark: SparkSession, data_dir: str, idle_seconds: int = 60
     idle = F.when(F.col("gap_seconds") > idle_seconds, F.col("gap_seconds"))
     return _neighbours(spark, data_dir).groupBy("learner_id").agg(
         F.count(idle).alias("gaps"), F.coalesce(F.sum(idle) / F.lit(3600.0), F.lit(0.0)).alias("idle_hours"))
+
+
+def usage_cube(spark: SparkSession, data_dir: str, name: str = "usage_cube") -> DataFrame:
+    """Statements and learners for every combination of week, cohort and client application, with all subtotals.
+
+    Stored as a named table for dashboards.  Distinct learners are sketched
+    once, in the finest cells; subtotals merge these sketches, so the log is
+    read once and never multiplied by the number of subtotals.  ``level`` adds
+    4, 2 and 1 for the dimensions that a row sums over.
+    """
+    s = statements(spark, data_dir, ["learner_id", "started_at", "session_id"]) \
+        .groupBy("learner_id", "session_id", week_start("started_at").alias("week_start")).agg(F.count("*").alias("n"))
+    apps = load(spark, data_dir, "db_sessions").select("session_id", F.col("client.app").alias("app"))
+    cohorts = load(spark, data_dir, "learners").select("learner_id", "cohort_id")
+    cells = s.join(cohorts, "learner_id", "left").join(apps, "session_id", "left").groupBy("week_start", "cohort_id", "app") \
+        .agg(F.sum("n").alias("n"), F.hll_sketch_agg("learner_id", 14).alias("who"))
+    cube = cells.cube("week_start", "cohort_id", "app").agg(
+        F.grouping_id().cast("int").alias("level"), F.sum("n").alias("statements"),
+        F.hll_sketch_estimate(F.hll_union_agg("who")).alias("learners"))
+    return save_named_table(spark, cube.select("level", "week_start", "cohort_id", "app", "statements", "learners"), name)

@@ -3,12 +3,17 @@
 from __future__ import annotations
 
 from classlake.plans import activity
+from classlake.plans import attendance
 from classlake.plans import grading
+from classlake.plans import history
+from classlake.plans import json_members
 from classlake.plans import maintenance
 from classlake.plans import models
 from classlake.plans import orders
 from classlake.plans import people
+from classlake.plans import repairs
 from classlake.plans import scripts
+from classlake.plans import search
 from classlake.plans import sessions
 from classlake.streaming import log_streams
 
@@ -18,6 +23,7 @@ JOBS = {
     "activity_sessions_stream": log_streams.activity_sessions_stream,
     "approx_daily_learners": activity.approx_daily_learners,
     "approx_duration_quantiles": activity.approx_duration_quantiles,
+    "attendance_book": attendance.attendance_book,
     "client_versions_distinct": sessions.client_versions_distinct,
     "close_open_sessions": sessions.close_open_sessions,
     "cohort_hierarchy_paths": people.cohort_hierarchy_paths,
@@ -40,6 +46,7 @@ JOBS = {
     "duration_percentiles": activity.duration_percentiles,
     "duration_rows_statistics": activity.duration_rows_statistics,
     "enroll_new_learners": maintenance.enroll_new_learners,
+    "error_repairs": repairs.error_repairs,
     "errors_by_cohort": activity.errors_by_cohort,
     "failure_rate_by_command": activity.failure_rate_by_command,
     "failure_rate_stream": log_streams.failure_rate_stream,
@@ -59,10 +66,12 @@ JOBS = {
     "grader_comparison": grading.grader_comparison,
     "grades_jdbc_copy": grading.grades_jdbc_copy,
     "hourly_activity": activity.hourly_activity,
+    "json_member_report": json_members.json_member_report,
     "late_submission_view": scripts.late_submission_view,
     "latest_script_per_task": scripts.latest_script_per_task,
     "learner_activity_deciles": activity.learner_activity_deciles,
     "learner_error_digest": activity.learner_error_digest,
+    "learner_history": history.learner_history,
     "learner_name_normalise": people.learner_name_normalise,
     "learner_profile_fields": people.learner_profile_fields,
     "learner_progress_report": grading.learner_progress_report,
@@ -95,6 +104,7 @@ JOBS = {
     "script_body_fingerprint": scripts.script_body_fingerprint,
     "script_derived_columns": scripts.script_derived_columns,
     "script_keyword_search": scripts.script_keyword_search,
+    "script_search_index": search.script_search_index,
     "script_statements_split": scripts.script_statements_split,
     "scripts_tried_before_push": scripts.scripts_tried_before_push,
     "server_peak_sessions": sessions.server_peak_sessions,
@@ -122,5 +132,6 @@ JOBS = {
     "top_learners_per_cohort": grading.top_learners_per_cohort,
     "top_scores_with_ties": grading.top_scores_with_ties,
     "transaction_outcomes": sessions.transaction_outcomes,
+    "usage_cube": activity.usage_cube,
     "weekly_report_labels": activity.weekly_report_labels,
 }

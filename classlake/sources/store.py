@@ -94,8 +94,8 @@ def read_latest(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.parquet(version_path(spark, table, versions[-1]))
 
 
-def _repoint(spark: SparkSession, name: str, path: str, schema) -> None:
-    """Point the catalog name at ``path``, replacing only an entry this store made.
+def _release(spark: SparkSession, name: str) -> None:
+    """Free a catalog name, but only of an entry that this store made.
 
     An existing table is dropped only when it is an external table stored
     under this store's folder for ``name`` (dropping it removes the catalog
@@ -109,9 +109,31 @@ def _repoint(spark: SparkSession, name: str, path: str, schema) -> None:
         if info.get("Type", "").upper() != "EXTERNAL" or own.split(":", 1)[-1].lstrip("/") not in location:
             raise ValueError(f"table {name} exists and was not created by this store; not replacing it")
         spark.sql(f"DROP TABLE {name}")
+
+
+def _repoint(spark: SparkSession, name: str, path: str, schema) -> None:
+    """Point the catalog name at ``path``."""
+    _release(spark, name)
     spark.catalog.createTable(name, path=path, source="parquet", schema=schema)
 
 
+def save_divided_table(spark: SparkSession, df: DataFrame, name: str, key: str, groups: int, by: str | None = None) -> DataFrame:
+    """Store ``df`` as a named table in ``groups`` buckets of ``key`` and, if given, folders for each value of ``by``.
+
+    A filter on ``by`` or on single keys reads only their files, and tables
+    with as many groups of the same key are joined without a shuffle.  Each
+    folder's share of a group is written by one task, into one file.
+    """
+    version = max([int(time.time() * 1000), *[v + 1 for v in list_versions(spark, name)]])
+    group = F.pmod(F.hash(key), F.lit(groups))
+    rows = df.repartition(*[F.col(by)] if by else [], group).write.format("parquet").bucketBy(groups, key).sortBy(key)
+    new = f"{name}_{version}"
+    (rows.partitionBy(by) if by else rows).option("path", f"{store_dir(spark)}/{name}/v={version}").saveAsTable(new)
+    _release(spark, name)
+    spark.sql(f"ALTER TABLE {new} RENAME TO {name}")
+    return spark.table(name)
+
+
 def save_named_table(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     """Store ``df`` as a named table, replacing its whole contents.
 

@@ -17,8 +17,8 @@ SKIP = {"activity_sessions_stream", "failure_rate_stream", "grade_changes_stream
         "grade_board_csv_export", "saved_script_replay"}
 # Jobs whose plan may hold a product: both sides are fixed-size tables.
 PRODUCT_OK = {"cohort_task_grid"}
-# Jobs that run a Python function by design (Unicode normalisation, digest, splitter).
-PYTHON_OK = {"learner_name_normalise"}
+# Jobs that run a Python function by design (repairs in a session's order, Unicode normalisation).
+PYTHON_OK = {"error_repairs", "learner_name_normalise"}
 CASES = sorted(set(JOBS) - SKIP)
 
 

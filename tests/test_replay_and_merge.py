@@ -69,18 +69,23 @@ def test_scripts_tried_equals_plain_count(spark, folder):
     assert sorted(got) == sorted(want) and sum(r[4] for r in got) > 0
 
 
-def test_merged_accounts_are_gone_everywhere(spark):
-    where = data_dir("sf0.01")
+def test_merged_accounts_are_gone_everywhere(spark, tmp_path):
+    """Sample tables whose learners are given shared logins."""
+    for name in maintenance.LEARNER_TABLES:
+        (tmp_path / f"{name}.parquet").symlink_to(f"{data_dir('sf0.001')}/{name}.parquet")
+    load(spark, data_dir("sf0.001"), "learners").withColumn("login", F.expr("concat(if(learner_id % 2 = 0, ' Lab', 'lab'), learner_id % 3)")) \
+        .write.parquet(f"{tmp_path}/learners.parquet")
+    where = str(tmp_path)
     got = maintenance.merge_learner_accounts(spark, where)
     kept = {r.learner_id: r.kept_id for r in got.collect()}
     gone = {a for a, b in kept.items() if a != b}
-    assert gone
+    assert len(kept) - len(gone) == 3 and sum(r.moved_rows for r in got.collect()) > 0
     for name in ["learners", *maintenance.LEARNER_TABLES]:
         old, new = load(spark, where, name), store.read_latest(spark, name)
         column = "mentor_id" if name == "learners" else "learner_id"
         if name == "learners":
             old = old.filter(~F.col("learner_id").isin(gone))
-        want = sorted(str(tuple(r.asDict() | {column: kept.get(r[column], r[column])}.items())) for r in old.collect())
+        want = sorted(str(tuple((r.asDict() | {column: kept.get(r[column], r[column])}).items())) for r in old.collect())
         assert sorted(str(tuple(r.asDict().items())) for r in new.collect()) == want
 
 
