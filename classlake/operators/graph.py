@@ -74,20 +74,19 @@ def follow_links(links: DataFrame, node: str = "node", nxt: str = "next") -> Dat
     known = base.select("v")
 
     def double(ptr: DataFrame) -> DataFrame:
-        """ptr: v, j, d, done.  Jump until 2^rounds links or until every pointer is done."""
+        """ptr: v, j, d, done.  Jump until 2^rounds links or until every pointer is done; those are set aside."""
         ptr = _cut(ptr)
+        settled, moving = ptr.filter("done"), ptr.filter("NOT done")
         for _ in range(rounds):
-            if ptr.filter(~F.col("done")).limit(1).count() == 0:
+            if moving.limit(1).count() == 0:
                 break
-            hop = ptr.select(F.col("v").alias("j"), F.col("j").alias("j2"),
-                             F.col("d").alias("d2"), F.col("done").alias("done2"))
-            ptr = ptr.join(hop, "j", "left").select(
-                "v",
-                F.when(F.col("done"), F.col("j")).otherwise(F.coalesce("j2", "j")).alias("j"),
-                F.when(F.col("done"), F.col("d")).otherwise(F.col("d") + F.coalesce("d2", F.lit(0))).alias("d"),
-                (F.col("done") | F.coalesce("done2", F.lit(True))).alias("done"))
-            ptr = _cut(ptr)
-        return ptr
+            hop = settled.union(moving).select(F.col("v").alias("j"), F.col("j").alias("j2"),
+                                               F.col("d").alias("d2"), F.col("done").alias("done2"))
+            moved = _cut(moving.join(hop, "j", "left").select(
+                "v", F.coalesce("j2", "j").alias("j"), (F.col("d") + F.coalesce("d2", F.lit(0))).alias("d"),
+                F.coalesce("done2", F.lit(True)).alias("done")))
+            settled, moving = settled.union(moved.filter("done")), moved.filter("NOT done")
+        return settled.union(moving)
 
     # First pass: chains that end at a node without link or an unknown id.
     ends = known.join(with_link.select("v"), "v", "left_anti").withColumn("stop", F.lit(True))

@@ -175,12 +175,11 @@ def grade_board(spark: SparkSession, data_dir: str) -> DataFrame:
     c = counted_grades(spark, data_dir)
     t = load(spark, data_dir, "tasks").select("task_id", "max_score", "weight")
     j = c.join(F.broadcast(t), "task_id", "left")
-    frac = F.col("weight") * F.col("score").cast("double") / F.col("max_score").cast("double")
+    frac = F.col("weight") * F.try_divide(F.col("score").cast("double"), F.col("max_score").cast("double"))
     per = j.groupBy("learner_id").agg(
         F.count(F.lit(1)).alias("tasks_graded"),
         F.sum("score").alias("total"),
-        F.sum(F.when(F.col("max_score").isNotNull(), frac)).alias("wsum"),
-        F.sum(F.when(F.col("max_score").isNotNull(), F.col("weight"))).alias("w"))
+        F.sum(frac).alias("wsum"), F.sum(F.when(frac.isNotNull(), F.col("weight"))).alias("w"))
     everyone = load(spark, data_dir, "grades").select("learner_id").distinct()
     return everyone.join(per, "learner_id", "left").select(
         "learner_id",
@@ -267,7 +266,7 @@ def score_activity_regression(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("learner_id", "task_id").agg(F.count(F.lit(1)).alias("x"))
     j = c.join(F.broadcast(t), "task_id").join(pushes, ["learner_id", "task_id"], "left").select(
         "task_id", F.coalesce("x", F.lit(0)).cast("double").alias("x"),
-        (F.col("score").cast("double") / F.col("max_score").cast("double")).alias("y"))
+        F.try_divide(F.col("score").cast("double"), F.col("max_score").cast("double")).alias("y")).filter("y IS NOT NULL")
     a = j.groupBy("task_id").agg(
         F.count(F.lit(1)).alias("n"), F.var_pop("x").alias("vx"), F.var_pop("y").alias("vy"),
         F.covar_pop("x", "y").alias("cxy"), F.avg("x").alias("mx"), F.avg("y").alias("my"))

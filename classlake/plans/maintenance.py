@@ -31,7 +31,7 @@ def course_tables_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
         keys = COURSE_KEYS[name]
         counts = df.agg(F.count(F.lit(1)).alias("row_count"),
                         F.count_distinct(*[F.col(k) for k in keys]).alias("distinct_keys"))
-        distinct_rows = df.select(*keys, F.sha2(F.to_json(F.struct(*df.columns)), 256)).distinct().agg(F.count(F.lit(1))).scalar()
+        distinct_rows = df.select(*keys, F.sha2(F.to_json(F.struct(*df.columns), {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}), 256)).distinct().agg(F.count(F.lit(1))).scalar()
         parts.append(counts.select(
             F.lit(name).alias("table_name"), "row_count", "distinct_keys",
             (F.col("row_count") - distinct_rows).alias("repeated_rows")))

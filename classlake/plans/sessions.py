@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from classlake.functions.course import EPOCH_NTZ, count_if, failed, micros, seconds_between
@@ -45,44 +45,47 @@ def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(F.col("first_ok").isNotNull(), F.coalesce("fails_before", F.lit(0))).alias("fails_before_success"))
 
 
+#: Times are counted in microseconds since 1970; all of them lie below two to this power.
+TIME_BITS = 52
+
+
+def time_blocks(start: Column, end: Column) -> Column:
+    """The fewest blocks of power-of-two length that make up the time from ``start`` up to ``end``, as (level, number)."""
+    def at(level: Column) -> Column:
+        width = F.call_function("shiftleft", F.lit(1).cast("long"), level)
+        first = F.call_function("div", start + width - 1, width)
+        last = F.call_function("div", end, width)
+        some = first < last
+        return F.array_compact(F.array(
+            F.when(some & (first % 2 == 1), F.struct(level.alias("level"), first.alias("number"))),
+            F.when(some & (last % 2 == 1), F.struct(level.alias("level"), (last - 1).alias("number")))))
+    return F.flatten(F.transform(F.sequence(F.lit(0), F.lit(TIME_BITS)), at))
+
+
 def statements_in_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach each statement without a session id to the learner's session covering its time.
 
     A session covers [connected_at, disconnected_at), open-ended when never
     closed; among covering sessions the latest connected_at wins, ties to the
-    larger session_id.  The range match becomes equi-joins:
-
-    * closed sessions are listed once per clock hour they span and joined on
-      (learner, hour), so candidate pairs stay within one learner's hour;
-    * a never-closed session covers everything after it starts, so only the
-      latest one started before the statement matters: sessions opened the
-      same day join on (learner, day), and for earlier days one carried-in
-      session per (learner, day) is found by an aggregate.
+    larger session_id.
+
+    Sessions are cut into blocks of time of power-of-two length, and each block
+    of a learner keeps its latest session.  A statement looks up the one block
+    of each length that it lies in.  So statements and sessions are never
+    paired, however many sessions an account has open at once.
     """
     loose = statements(spark, data_dir, ["learner_id", "started_at", "session_id"]) \
-        .filter(F.col("session_id").isNull()).select("log_seq", "learner_id", "started_at") \
-        .withColumn("day", F.to_date("started_at")) \
-        .withColumn("hour", F.date_trunc("hour", F.col("started_at")).cast("timestamp_ntz"))
-    sessions = load(spark, data_dir, "db_sessions").select(
-        F.col("session_id").alias("sid"), "learner_id", "connected_at", "disconnected_at")
-    pick = F.struct("connected_at", "sid")
-    hour = F.expr("INTERVAL 1 HOUR")
-    closed = sessions.filter(F.col("connected_at") < F.col("disconnected_at")).withColumn(
-        "hour", F.explode(F.sequence(F.date_trunc("hour", "connected_at").cast("timestamp_ntz"),
-                                     F.date_trunc("hour", "disconnected_at").cast("timestamp_ntz"), hour)))
-    in_closed = loose.join(closed, ["learner_id", "hour"]).filter(
-        (F.col("connected_at") <= F.col("started_at")) & (F.col("started_at") < F.col("disconnected_at"))) \
-        .select("log_seq", pick.alias("c"))
-    never = sessions.filter(F.col("disconnected_at").isNull()).withColumn("day", F.to_date("connected_at"))
-    same_day = loose.join(never.drop("disconnected_at"), ["learner_id", "day"]) \
-        .filter(F.col("connected_at") <= F.col("started_at")).select("log_seq", pick.alias("c"))
-    days = loose.select("learner_id", "day").distinct()
-    earlier = days.join(never.withColumnRenamed("day", "opened"), "learner_id") \
-        .filter(F.col("opened") < F.col("day")).groupBy("learner_id", "day").agg(F.max(pick).alias("c"))
-    carried = loose.join(earlier, ["learner_id", "day"]).select("log_seq", "c")
-    best = in_closed.unionByName(same_day).unionByName(carried).groupBy("log_seq").agg(F.max("c").alias("b"))
-    return loose.join(best, "log_seq", "left").select(
-        "log_seq", "learner_id", "started_at", F.col("b.sid").alias("session_id"))
+        .filter(F.col("session_id").isNull()).select("log_seq", "learner_id", "started_at")
+    end = F.coalesce(micros("disconnected_at"), F.lit(1 << TIME_BITS))
+    latest = load(spark, data_dir, "db_sessions") \
+        .select("learner_id", F.struct("connected_at", "session_id").alias("session"),
+                F.explode(time_blocks(micros("connected_at"), end)).alias("block")) \
+        .groupBy("learner_id", "block").agg(F.max("session").alias("session"))
+    block = F.transform(F.sequence(F.lit(0), F.lit(TIME_BITS)), lambda level: F.struct(
+        level.alias("level"), F.call_function("shiftright", micros("started_at"), level).alias("number")))
+    best = loose.select("log_seq", "learner_id", F.explode(block).alias("block")).join(latest, ["learner_id", "block"]) \
+        .groupBy("log_seq").agg(F.max("session").alias("session"))
+    return loose.join(best, "log_seq", "left").select("log_seq", "learner_id", "started_at", "session.session_id")
 
 
 def server_peak_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from classlake.plans import maintenance, scripts
+from classlake.plans import grading, maintenance, scripts
 from classlake.sources import store
 from classlake.sources.tables import load
 from tests.conftest import data_dir
@@ -100,3 +100,20 @@ def test_tables_written_together_change_together(spark):
     assert store.read_latest(spark, "pair_a").count() == 4 and store.read_latest(spark, "pair_b").count() == 5
     store.write_version(spark, spark.range(6), "pair_a")
     assert store.read_latest(spark, "pair_a").count() == 6 and len(store.list_versions(spark, "pair_a")) == 3
+
+
+def test_tasks_without_points_and_close_times(spark, tmp_path):
+    """A task worth nothing gives no share, and rows that differ by a microsecond aren't repeats."""
+    small = data_dir("sf0.001")
+    for name in (*maintenance.LEARNER_TABLES, "learners", "roster_lines"):
+        if name != "grades":
+            (tmp_path / f"{name}.parquet").symlink_to(f"{small}/{name}.parquet")
+    load(spark, small, "tasks").withColumn("max_score", F.lit(0).cast("decimal(5,2)")).write.parquet(f"{tmp_path}/tasks.parquet")
+    grades, cohorts = load(spark, small, "grades"), load(spark, small, "cohorts")
+    one = grades.filter("graded_at IS NOT NULL").limit(1)
+    one.union(one.withColumn("graded_at", F.expr("graded_at + INTERVAL '0.000001' SECOND"))).union(one).write.parquet(f"{tmp_path}/grades.parquet")
+    cohorts.write.parquet(f"{tmp_path}/cohorts.parquet")
+    assert {r.weighted_pct for r in grading.grade_board(spark, str(tmp_path)).collect()} == {None}
+    assert grading.score_activity_regression(spark, str(tmp_path)).collect() == []
+    report = {r.table_name: r.repeated_rows for r in maintenance.course_tables_bootstrap(spark, str(tmp_path)).collect()}
+    assert report["grades"] == 1
