@@ -21,7 +21,7 @@ import zlib
 from bisect import bisect_right
 from collections import deque
 from collections.abc import Iterator
-from itertools import accumulate
+from itertools import accumulate, chain
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,9 +39,12 @@ MIN_ASSIGNED, MIN_ACCESS, MIN_HEX = 6, 20, 24
 #: Largest size of one unwrapped layer.  Larger ones are read in overlapping parts of this size.
 PART_BYTES = 1_000_000
 OVERLAP_BYTES = 10_000
+#: How much of a layer tells what it is.
+HEAD_BYTES = 1_000
 
-PERCENT = re.compile(r"[!-~]*%[0-9A-Fa-f]{2}[!-~]*")
-ESCAPES = re.compile(r"(?:[!-~]*?\\(?:u[0-9A-Fa-f]{4}|x[0-9A-Fa-f]{2}))+[!-~]*")
+# Both take whole words and look at each character once, however long a word is.
+PERCENT = re.compile(r"(?<![!-~])[!-~]*?%[0-9A-Fa-f]{2}[!-~]*+")
+ESCAPES = re.compile(r"(?<![!-~])[!-~]*?\\(?:u[0-9A-Fa-f]{4}|x[0-9A-Fa-f]{2})[!-~]*+")
 ONE_ESCAPE = re.compile(r"\\u([0-9A-Fa-f]{4})|\\x([0-9A-Fa-f]{2})")
 # Base64 goes on over line ends, also over escaped ones in quoted strings.
 WRAP = re.compile(r"[ \t]*(?:\r?\n|(?:\\r)?\\n)[ \t>]*")
@@ -85,27 +88,61 @@ def readable(data: bytes) -> str | None:
     return text if text and odd * 20 <= len(text) else None
 
 
-def inflated(data: bytes, start: int = 0) -> Iterator[str]:
-    """The text inside gzip or zlib data from ``start``, in parts that overlap; nothing if it isn't such data."""
-    head = data[start:start + 1000]
+def is_packed(head: bytes) -> bool:
+    """Whether data that begins like this is gzip or zlib data."""
     if head[:2] != b"\x1f\x8b" and not (head[:1] == b"\x78" and len(head) > 1 and (head[0] * 256 + head[1]) % 31 == 0):
-        return
+        return False
     try:
-        zlib.decompressobj(wbits=47).decompress(head, 1000)
+        zlib.decompressobj(wbits=47).decompress(head[:HEAD_BYTES], HEAD_BYTES)
     except zlib.error:
+        return False
+    return True
+
+
+def unpacked(parts: Iterator[bytes]) -> Iterator[bytes]:
+    """The contents of compressed data that comes in parts, in parts of bounded size, as far as the data is sound."""
+    for data in parts:
+        unpacker = zlib.decompressobj(wbits=47)
+        while not unpacker.eof:
+            try:
+                part = unpacker.decompress(data, PART_BYTES)
+            except zlib.error:
+                return
+            if part:
+                yield part
+            data = unpacker.unconsumed_tail
+            if not part and not data and not (data := next(parts, b"")):
+                return
         return
-    data = data[start:]
-    unpacker, kept = zlib.decompressobj(wbits=47), b""
-    while not unpacker.eof:
-        try:
-            part = unpacker.decompress(data, PART_BYTES)
-        except zlib.error:
-            return
-        if not part:
-            return
-        data, kept = unpacker.unconsumed_tail, kept[-OVERLAP_BYTES:] + part
-        if text := readable(kept.decode(errors="ignore").encode()):
+
+
+def inflated(data: bytes, start: int = 0) -> Iterator[str]:
+    """The text inside gzip or zlib data from ``start``, in parts that overlap; nothing if it isn't such data.
+
+    What comes out compressed is unpacked again, layer by layer, unless a layer
+    begins like one before it.  Of archives and other contents that aren't text
+    as a whole, the readable stretches are given.
+    """
+    head, parts, seen = data[start:start + HEAD_BYTES], iter([data[start:]]), set()
+    if not is_packed(head):
+        return
+    while is_packed(head) and head not in seen:
+        seen.add(head)
+        parts = unpacked(parts)
+        first = b""
+        while len(first) < HEAD_BYTES and (more := next(parts, b"")):
+            first += more
+        head, parts = first[:HEAD_BYTES], chain([first], parts)
+    kept = b""
+    for part in parts:
+        kept = kept[-OVERLAP_BYTES:] + part
+        if text := readable(kept.decode(errors="ignore").encode()) if kept.count(0) == 0 else None:
             yield text
+            continue
+        for packed in GZIP.finditer(kept):
+            if packed.start():
+                yield from inflated(kept, packed.start())
+        yield from (m[0].decode() for m in ASCII_TEXT.finditer(kept))
 
 
 def bytes_of(letters: str) -> bytes:
