@@ -28,7 +28,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from classlake.llm.rows import read, slices, split_words, with_measures
+from classlake.llm.rows import Words, read, slices, split_words, with_measures
 from classlake.session import cut_lineage
 
 #: One document in this many is held out.
@@ -43,6 +43,10 @@ CLASSES = NAMED // CLASS + ENDINGS + 1
 STATE = 32
 #: Documents read side by side, and steps after which gradients are cut.
 LANES, WINDOW = 256, 32
+#: In training fewer are read side by side, so that weights move more often, in stretches of at most so many words.
+TAUGHT_LANES, STRETCH = 96, 1_024
+#: Bytes of text read at a time; more than usual, so that long texts are read side by side.
+READ_BYTES = 8_000_000
 RATE = 0.15
 #: Documents that the common starting point is trained on.
 SAMPLE = 1_500
@@ -64,12 +68,12 @@ class Counts(NamedTuple):
     #: Raised count of each class of endings, with room for one unseen word.
     endings: np.ndarray
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]:
-        """Each word's place among the common words or -1, its ending class, each text's words, and all as strings."""
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, Words]:
+        """Each word's place among the common words or -1, its ending class, and the words themselves."""
         words = split_words(texts, lower=True)
         place = pc.fill_null(pc.index_in(words.vocabulary, self.words), -1).to_numpy().astype(np.int64)
         last = np.fromiter(map(ending, words.vocabulary.to_numpy(zero_copy_only=False)), np.int64, len(place))
-        return place[words.codes], last[words.codes], words.sizes, words.vocabulary.take(pa.array(words.codes))
+        return place[words.codes], last[words.codes], words
 
 
 def count_words(docs: DataFrame, text: str) -> tuple[Counts, DataFrame]:
@@ -232,25 +236,15 @@ class Lanes(NamedTuple):
             yield slice(start, start + WINDOW), int((self.lengths > start).sum())
 
 
-def laid_out(place: np.ndarray, last: np.ndarray, sizes: np.ndarray) -> Lanes:
-    """Lanes of about equal length for texts with these words."""
-    lengths = sizes + 1
-    order = np.argsort(-lengths, kind="stable")
-    # One very long text leaves most lanes empty, so there are fewer then.
-    lanes = min(LANES, len(sizes), max(1, int(2 * lengths.sum() // lengths.max())))
-    heights, lane_of, start_of = np.zeros(lanes, np.int64), np.zeros_like(sizes), np.zeros_like(sizes)
-    for first in range(0, len(order), len(heights)):
-        some = order[first:first + len(heights)]
-        lanes = np.argsort(heights, kind="stable")[:len(some)]
-        lane_of[some], start_of[some] = lanes, heights[lanes]
-        heights[lanes] += lengths[some]
-    rank = np.empty_like(heights)
-    rank[np.argsort(-heights, kind="stable")] = np.arange(len(heights))
-    shape = (int(heights.max()), len(heights))
-    document = np.full(shape, -1)
-    owner = np.repeat(np.arange(len(sizes)), lengths)
-    step = np.arange(len(owner)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-    at = start_of[owner] + step, rank[lane_of][owner]
+def laid_out(place: np.ndarray, last: np.ndarray, sizes: np.ndarray, lanes: int = LANES,
+             longest: int | None = None) -> Iterator[Lanes]:
+    """Lanes of about equal length for texts with these words, the longest texts in lanes of their own.
+
+    With ``longest`` texts are cut into stretches of so many words, each in any lane.
+    """
+    texts = sizes + 1
+    owner = np.repeat(np.arange(len(sizes)), texts)
+    step = np.arange(len(owner)) - np.repeat(np.cumsum(texts) - texts, texts)
     is_end = step == sizes[owner]
     named = (place >= 0) & (place < NAMED)
     word_class, word_input = np.full(len(owner), CLASSES - 1), np.full(len(owner), NAMED + ENDINGS)
@@ -258,34 +252,67 @@ def laid_out(place: np.ndarray, last: np.ndarray, sizes: np.ndarray) -> Lanes:
     word_class[~is_end] = np.where(named, place // CLASS, NAMED // CLASS + last)
     word_member[~is_end] = np.where(named, place % CLASS, 0)
     word_input[1:][step[1:] > 0] = np.where(named, place, NAMED + last)
-    tables = [np.full(shape, NAMED + ENDINGS), np.zeros(shape, np.int64), np.zeros(shape, np.int64), np.zeros(shape, bool)]
-    for table, values in zip(tables, (word_input, word_class, word_member, step == 0)):
+
+    begins = np.flatnonzero(step % longest == 0 if longest else step == 0)
+    lengths = np.diff(begins, append=len(owner))
+    piece = np.repeat(np.arange(len(begins)), lengths)
+    rest = np.ones(len(begins), bool)
+    while rest.any():
+        some = rest & (lengths <= 2 * lengths[rest].sum() // min(lanes, rest.sum()))
+        words = np.flatnonzero(some[piece])
+        inside = words - begins[piece[words]]
+        yield side_by_side(lanes, lengths[some], inside, word_input[words], word_class[words], word_member[words],
+                           owner[words])
+        rest &= ~some
+
+
+def side_by_side(lanes: int, lengths: np.ndarray, step: np.ndarray, word_input: np.ndarray, word_class: np.ndarray,
+                 word_member: np.ndarray, document: np.ndarray) -> Lanes:
+    """At most so many lanes for pieces of these lengths, given each word's step in its piece."""
+    order = np.argsort(-lengths, kind="stable")
+    heights, lane_of, start_of = np.zeros(min(lanes, len(lengths)), np.int64), np.zeros_like(lengths), np.zeros_like(lengths)
+    for first in range(0, len(order), len(heights)):
+        some = order[first:first + len(heights)]
+        lowest = np.argsort(heights, kind="stable")[:len(some)]
+        lane_of[some], start_of[some] = lowest, heights[lowest]
+        heights[lowest] += lengths[some]
+    rank = np.empty_like(heights)
+    rank[np.argsort(-heights, kind="stable")] = np.arange(len(heights))
+    shape = (int(heights.max()), len(heights))
+    piece = np.repeat(np.arange(len(lengths)), lengths)
+    at = start_of[piece] + step, rank[lane_of][piece]
+    tables = [np.full(shape, NAMED + ENDINGS), np.zeros(shape, np.int64), np.zeros(shape, np.int64), np.zeros(shape, bool),
+              np.full(shape, -1)]
+    for table, values in zip(tables, (word_input, word_class, word_member, step == 0, document)):
         table[at] = values
-    document[at] = owner
-    return Lanes(*tables, document, np.sort(heights)[::-1])
+    return Lanes(*tables, np.sort(heights)[::-1])
 
 
 def train_on(network: Network, counts: Counts, texts: pa.Array) -> int:
     """Trains on all the texts; returns their number of words and ends."""
-    place, last, sizes, _ = counts.encode(texts)
-    lanes = laid_out(place, last, sizes)
-    state = np.zeros((lanes.inputs.shape[1], STATE), np.float32)
-    for steps, n in lanes.windows():
-        real = lanes.document[steps, :n] >= 0
-        state = network.learn(lanes.inputs[steps, :n], lanes.fresh[steps, :n], state[:n], lanes.classes[steps, :n],
-                              lanes.members[steps, :n], real)
-    return int(sizes.sum() + len(sizes))
+    place, last, words = counts.encode(texts)
+    for lanes in laid_out(place, last, words.sizes, TAUGHT_LANES, STRETCH):
+        state = np.zeros((lanes.inputs.shape[1], STATE), np.float32)
+        for steps, n in lanes.windows():
+            real = lanes.document[steps, :n] >= 0
+            state = network.learn(lanes.inputs[steps, :n], lanes.fresh[steps, :n], state[:n], lanes.classes[steps, :n],
+                                  lanes.members[steps, :n], real)
+    return int(words.sizes.sum() + len(words.sizes))
 
 
 def log_probabilities(network: Network, lanes: Lanes, documents: int) -> np.ndarray:
-    """Natural logarithms summed over each document."""
+    """Natural logarithms summed over each document; words are predicted many at a time, however few lanes there are."""
     total, state = np.zeros(documents), np.zeros((lanes.inputs.shape[1], STATE), np.float32)
+    held: list[tuple] = []
     for steps, n in lanes.windows():
         states, _ = network.read(lanes.inputs[steps, :n], lanes.fresh[steps, :n], state[:n])
         state, owner = states[-1], lanes.document[steps, :n]
         real = owner >= 0
-        logs = network.predict(states[real], lanes.classes[steps, :n][real], lanes.members[steps, :n][real])
-        total += np.bincount(owner[real], logs, documents)
+        held.append((states[real], lanes.classes[steps, :n][real], lanes.members[steps, :n][real], owner[real]))
+        if sum(len(part[0]) for part in held) >= LANES * WINDOW or steps.stop >= len(lanes.inputs):
+            *words, owner = map(np.concatenate, zip(*held))
+            total += np.bincount(owner, network.predict(*words), documents)
+            held = []
     return total
 
 
@@ -303,7 +330,7 @@ def train(docs: DataFrame, counts: Counts, key: str, text: str) -> Network:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packed, known = shared.value
         network, words = Network.unpacked(packed), 0
-        for batch in slices(batches):
+        for batch in slices(batches, size=READ_BYTES):
             words += train_on(network, known, batch.column(0))
         if words:
             yield pa.RecordBatch.from_arrays([pa.array([network.packed()], pa.binary()), pa.array([float(words)])],
@@ -340,9 +367,10 @@ def with_likelihood(docs: DataFrame, known: DataFrame, carry: list[str], key: st
         model = Network.unpacked(packed)
 
         def measure(texts: pa.Array) -> list:
-            place, last, sizes, words = known_.encode(texts)
-            owner, documents = np.repeat(np.arange(len(sizes)), sizes), len(sizes)
-            total = log_probabilities(model, laid_out(place, last, sizes), documents) / np.log(10)
+            place, last, words = known_.encode(texts)
+            sizes, owner, documents = words.sizes, words.owner, len(words.sizes)
+            total = sum((log_probabilities(model, lanes, documents) for lanes in laid_out(place, last, sizes)),
+                        np.zeros(documents)) / np.log(10)
             common = place >= 0
             raised = np.log10(known_.counts[place[common]] + ADDED)
             base = np.bincount(owner[common], raised, documents) + np.log10(known_.documents + ADDED)
@@ -353,11 +381,11 @@ def with_likelihood(docs: DataFrame, known: DataFrame, carry: list[str], key: st
             rare = np.flatnonzero(~common)
             ends = np.concatenate([[0], np.cumsum(np.bincount(owner[rare], minlength=documents))])
             return [sizes + 1, np.bincount(owner[common], minlength=documents) + (known_.documents > 0), base, total,
-                    pa.ListArray.from_arrays(pa.array(ends, pa.int32()), words.take(pa.array(rare)))]
+                    pa.ListArray.from_arrays(pa.array(ends, pa.int32()), words.vocabulary.take(pa.array(words.codes[rare])))]
         return measure
 
     fields = {"n_tokens": "long", "n_known": "long", "base": "double", "total": "double", "rare": "array<string>"}
-    read_ = with_measures(docs, "read", fields, make, carry, text)
+    read_ = with_measures(docs, "read", fields, make, carry, text, READ_BYTES)
     stored = cut_lineage(read_.withColumn("row_", F.monotonically_increasing_id()))
     rare = stored.select("row_", F.explode("read.rare").alias("word")).join(table, "word", "left") \
         .groupBy("row_").agg(F.sum(F.log10(F.coalesce("n", F.lit(0)) + ADDED)).alias("rare_sum"),

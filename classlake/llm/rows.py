@@ -27,11 +27,11 @@ def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{table}.parquet")
 
 
-def slices(batches: Iterator[pa.RecordBatch], text: int = -1) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterator[pa.RecordBatch], text: int = -1, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in pieces of bounded text size; ``text`` is the text column's position."""
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(text % batch.num_columns)), 0).to_numpy()
-        piece = np.cumsum(sizes, dtype=np.int64) // SLICE_BYTES
+        piece = np.cumsum(sizes, dtype=np.int64) // size
         starts = np.flatnonzero(np.diff(piece, prepend=-1)).tolist()
         for start, end in zip(starts, [*starts[1:], batch.num_rows]):
             yield batch.slice(start, end - start)
@@ -76,7 +76,7 @@ def each(measure: Callable[[str | None], Sequence]) -> Callable[[pa.Array], list
 
 def with_measures(df: DataFrame, into: str, fields: dict[str, str],
                   make: Callable[[], Callable[[pa.Array], Sequence]],
-                  carry: Sequence[str], text: str = "text") -> DataFrame:
+                  carry: Sequence[str], text: str = "text", size: int = SLICE_BYTES) -> DataFrame:
     """Columns ``carry`` plus a struct column ``into`` computed from each row's text.
 
     ``make`` runs once per task (it may load a model) and returns the function
@@ -92,7 +92,7 @@ def with_measures(df: DataFrame, into: str, fields: dict[str, str],
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         measure = make()
-        for batch in slices(batches):
+        for batch in slices(batches, size=size):
             values = measure(batch.column(batch.num_columns - 1))
             found = pa.StructArray.from_arrays([pa.array(v, kind) for v, kind in zip(values, types)],
                                                fields=list(struct))
