@@ -62,8 +62,8 @@ def test_gradients_agree_with_differences():
     counts = recurrent_lm.Counts(pa.array(["a", "b"]), np.array([5, 3]), 10, 3, 2, np.full(recurrent_lm.ENDINGS, 0.1))
     net = recurrent_lm.Network.fresh(counts)
     net.arrays = [a.astype(float) for a in net.arrays]
-    place, last, sizes, _ = counts.encode(pa.array(["a b a x b", "b b"]))
-    lanes = recurrent_lm.laid_out(place, last, sizes)
+    place, last, words = counts.encode(pa.array(["a b a x b", "b b"]))
+    lanes, = recurrent_lm.laid_out(place, last, words.sizes)
     seen = {}
     net.move = lambda i, gradient, at: seen.update({i: (gradient, at)})
     state = np.zeros((lanes.inputs.shape[1], recurrent_lm.STATE))
@@ -78,3 +78,19 @@ def test_gradients_agree_with_differences():
         gradient, rows = seen[i]
         got = gradient[np.flatnonzero(rows == at[0])[0], at[1]] if i == 0 else gradient[at]
         assert np.isclose(got, (values[0] - values[1]) / 2e-2, rtol=0.05, atol=1e-5), i
+
+
+def test_scores_do_not_depend_on_other_texts():
+    """A long text keeps its state over all windows, alone or beside many short ones."""
+    import pyarrow as pa
+    rng = np.random.default_rng(3)
+    texts = [" ".join(rng.choice(["a", "b", "x"], n)) for n in (5_000, 700, *rng.integers(0, 40, 500))]
+    counts = recurrent_lm.Counts(pa.array(["a", "b"]), np.array([5, 3]), 10, 3, 2, np.full(recurrent_lm.ENDINGS, 0.1))
+    net = recurrent_lm.Network.fresh(counts)
+
+    def scores(some: list[str]) -> np.ndarray:
+        place, last, words = counts.encode(pa.array(some))
+        return sum(recurrent_lm.log_probabilities(net, lanes, len(some)) for lanes in recurrent_lm.laid_out(place, last, words.sizes))
+
+    together = scores(texts)
+    assert np.allclose(together[:40], [scores([text])[0] for text in texts[:40]], rtol=1e-4)
