@@ -11,9 +11,11 @@ link between different sets without comparing all of them:
    one.  The lists of a shingle are ordered by set size and cut into blocks;
    blocks whose positions leave too few shingles to overlap are skipped whole.
 4. Leaders that meet in a list are compared.  What that says about their
-   followers comes from the triangle inequality of the Jaccard distance: only
-   followers that could still be linked are compared themselves, and only if
-   their leaders aren't connected yet.
+   followers comes from the triangle inequality of the Jaccard distance: it
+   leaves few pairs of groups that could still be linked and aren't connected.
+5. Between those, each set is written as its few differences from what is
+   usual in the larger group.  Sets that are linked share some of these, so
+   they are found by a join on differences, without comparing all members.
 
 A large group of near copies therefore costs each of its members one
 comparison, and one entry per shingle and batch in the lists.  How frequent
@@ -35,7 +37,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from classlake.llm.rows import free_name, read, slices, split_words, with_measures
+from classlake.llm.rows import free_name, read, slices, split_words, with_group, with_measures
 from classlake.session import cut_lineage
 
 WORDS = 5
@@ -46,6 +48,12 @@ FOLLOW_WITHIN = 0.2
 BANDS, ROWS = 8, 3
 #: Shingles in this many documents or more are ordered by frequency, behind all others; at most ``ORDERED`` of them.
 REPEATED, ORDERED = 8, 1 << 20
+#: Largest distance of linked sets, with room for rounding.
+NEAR = 1 - PER_CENT / 100 + 1e-9
+#: Members of a group, on average, that tell what is usual in it.
+DRAWN = 16
+#: What a shared difference adds to the weight that two linked sets may have together.
+SHARED = 2 * (100 + PER_CENT)
 BLOCK = 64
 #: Pairs that a task holds at a time.
 PAIRS = 1 << 20
@@ -203,11 +211,8 @@ def sized(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if df.count() <= BROADCAST_KEYS else df
 
 
-def compared(pairs: DataFrame, docs: DataFrame, text: str) -> DataFrame:
-    """``a, b, linked, distance`` for pairs of set keys, from their whole sets.
-
-    Sets travel to the place of ``a``, where usually many are compared with one.
-    """
+def whole_sets(docs: DataFrame, text: str) -> DataFrame:
+    """``set_key, found``: the set of every document that has words; equal sets appear once per task."""
     def make() -> Callable[[pa.Array], list]:
         seen: set[int] = set()
 
@@ -218,8 +223,16 @@ def compared(pairs: DataFrame, docs: DataFrame, text: str) -> DataFrame:
             return [np.where(fresh, keys, 0), per_text(found[fresh[of]], np.where(fresh, sizes, 0))]
         return measure
 
-    whole = with_measures(docs, "whole", {"set_key": "long", "found": "array<long>"}, make, [], text) \
+    return with_measures(docs, "whole", {"set_key": "long", "found": "array<long>"}, make, [], text) \
         .select("whole.*").filter(F.size("found") > 0)
+
+
+def compared(pairs: DataFrame, docs: DataFrame, text: str) -> DataFrame:
+    """``a, b, linked, distance`` for pairs of set keys, from their whole sets.
+
+    Sets travel to the place of ``a``, where usually many are compared with one.
+    """
+    whole = whole_sets(docs, text)
     pairs = sized(pairs)
     ones = whole.join(sized(pairs.select(F.col("a").alias("set_key")).distinct()), "set_key") \
         .groupBy(F.col("set_key").alias("a")).agg(F.any_value("found").alias("x"))
@@ -365,6 +378,76 @@ def connected(links: DataFrame) -> DataFrame:
     return cut_lineage(place)
 
 
+def differences(roles: DataFrame, docs: DataFrame, text: str) -> DataFrame:
+    """``base, set_key, asked, apart, weight``: each set as its differences from what is usual in group ``base``.
+
+    Usual are the shingles of most of about ``DRAWN`` members.  Any other set
+    would do; this one keeps the differences few.  They come in one order for
+    the whole group: first what a set has more, then what it lacks.  Two sets
+    are linked if their weights add up to at most ``SHARED`` times the number
+    of differences that they share.
+    """
+    sets = cut_lineage(whole_sets(docs, text).join(sized(roles.select("set_key").distinct()), "set_key")
+                       .groupBy("set_key").agg(F.any_value("found").alias("found")))
+    members = roles.filter("not asked")
+    sizes = members.groupBy("base").agg(F.count(F.lit(1)).alias("n"))
+    drawn = members.join(sized(sizes), "base").filter(F.pmod(F.xxhash64("set_key"), F.col("n")) < DRAWN)
+    half = sized(drawn.groupBy("base").agg((F.count(F.lit(1)) / 2).alias("half")))
+    usual = drawn.join(sets, "set_key").select("base", F.explode("found").alias("shingle")) \
+        .groupBy("base", "shingle").agg(F.count(F.lit(1)).alias("times")).join(half, "base").filter("times > half") \
+        .groupBy("base").agg(F.array_sort(F.collect_list("shingle")).alias("usual"))
+    usual = sizes.join(usual, "base", "left").withColumn("usual", F.coalesce("usual", F.array().cast("array<bigint>")))
+    apart = F.concat(F.array_except("found", "usual"), F.array_except("usual", "found"))
+    return cut_lineage(with_group(roles.join(sets, "set_key"), usual, ["base"])
+                       .select("base", "set_key", "asked", apart.alias("apart"), F.size("found").alias("size"))
+                       .withColumn("weight", (100 + PER_CENT) * F.size("apart") - (100 - PER_CENT) * F.col("size")))
+
+
+def bridges(open_: DataFrame, followed: DataFrame, docs: DataFrame, text: str) -> DataFrame:
+    """``a, b``: linked sets that connect groups whose leaders ``a, b`` aren't linked, if there are any.
+
+    The members of the smaller group are asked for links with those of the
+    larger one, its base.  All of them are close to what is usual there, so
+    their differences from it tell how much they overlap.  A set is linked with
+    the most usual member or it shares differences with each member that it is
+    linked with; only sets that share one of the first few meet.
+    """
+    larger = F.col("n_a") >= F.col("n_b")
+    turned = open_.select(F.when(larger, F.col("a")).otherwise(F.col("b")).alias("base"),
+                          F.when(larger, F.col("b")).otherwise(F.col("a")).alias("other"),
+                          (F.col("apart") - F.when(larger, F.col("reach_a")).otherwise(F.col("reach_b"))).alias("least"))
+    own = followed.select(F.col("leader").alias("other"), "set_key", "distance") \
+        .union(followed.select("leader", "leader", F.lit(0.0)).distinct())
+    asked = turned.join(own, "other", "left").filter(F.col("least") <= NEAR + F.coalesce("distance", F.lit(0.0))) \
+        .select("base", F.coalesce("set_key", "other").alias("set_key"), F.lit(True).alias("asked"))
+    members = own.withColumnRenamed("other", "base").join(sized(turned.select("base").distinct()), "base") \
+        .select("base", "set_key", F.lit(False).alias("asked"))
+    found = differences(cut_lineage(asked.union(members).distinct()), docs, text)
+
+    members, asked = found.filter("not asked"), found.filter("asked")
+    best = sized(members.groupBy("base").agg(F.min(F.struct("weight", "set_key")).alias("best")))
+    asked = asked.join(best, "base")
+    sure = asked.filter("weight + best.weight <= 0").select(F.col("best.set_key").alias("a"), F.col("set_key").alias("b"))
+    asked = asked.filter("weight + best.weight > 0").withColumn("against", F.col("best.weight"))
+    members = members.join(sized(asked.groupBy("base").agg(F.min("weight").alias("against"))), "base")
+
+    def first(sets: DataFrame, side: str) -> DataFrame:
+        """The differences of which linked sets share one, and how many are left from each on."""
+        fewest = F.ceil((F.col("weight") + F.col("against")) / SHARED)
+        few = F.slice("apart", F.lit(1), F.greatest(F.size("apart") - fewest + 1, F.lit(0)).cast("int"))
+        return sets.select("base", F.col("set_key").alias(side), F.col("weight").alias(f"weight_{side}"),
+                           F.size("apart").alias("size"), F.posexplode(few).alias("place", "shingle")) \
+            .withColumn(f"left_{side}", F.col("size") - F.col("place")).drop("size", "place")
+
+    total = F.col("weight_a") + F.col("weight_b")
+    pairs = first(members, "a").join(first(asked, "b"), ["base", "shingle"]) \
+        .filter(F.least("left_a", "left_b") * SHARED >= total).select("base", "a", "b", total.alias("total")).distinct()
+    for side in "ab":
+        pairs = pairs.join(found.select("base", F.col("set_key").alias(side), F.col("apart").alias(f"apart_{side}")),
+                           ["base", side])
+    return sure.union(pairs.filter(F.size(F.array_intersect("apart_a", "apart_b")) * SHARED >= F.col("total")).select("a", "b"))
+
+
 def groups(docs: DataFrame, sets: DataFrame, text: str) -> DataFrame:
     """``set_key, label``: for every set linked with another, its connected component."""
     sets = sets.select("described.*").filter(F.size("bands") > 0)
@@ -381,25 +464,18 @@ def groups(docs: DataFrame, sets: DataFrame, text: str) -> DataFrame:
     label = connected(links)
 
     # Leaders that aren't linked themselves may have followers that are.
-    reach = followed.groupBy(F.col("leader").alias("set_key")).agg(F.max("distance").alias("reach"))
+    reach = followed.groupBy(F.col("leader").alias("set_key")).agg(F.max("distance").alias("reach"),
+                                                                   F.count(F.lit(1)).alias("n"))
     open_ = across.filter("not linked").select("a", "b", F.col("distance").alias("apart"))
     for side in "ab":
-        open_ = open_.join(reach.select(F.col("set_key").alias(side), F.col("reach").alias(f"reach_{side}")), side, "left") \
+        own = reach.select(F.col("set_key").alias(side), F.col("reach").alias(f"reach_{side}"), F.col("n").alias(f"n_{side}"))
+        open_ = open_.join(own, side, "left") \
             .join(label.select(F.col("node").alias(side), F.col("label").alias(f"label_{side}")), side, "left")
-    limit = 1 - PER_CENT / 100 + 1e-9
-    open_ = open_.fillna(0.0, ["reach_a", "reach_b"]).filter(
-        (F.col("apart") <= limit + F.col("reach_a") + F.col("reach_b"))
-        & (F.coalesce("label_a", "a") != F.coalesce("label_b", "b")))
-    members = followed.union(followed.select("leader", "leader", F.lit(0.0)).distinct())
-    for side in "ab":
-        own = members.select(F.col("leader").alias(side), F.col("set_key").alias(f"set_{side}"),
-                             F.col("distance").alias(f"far_{side}"))
-        open_ = open_.join(own, side, "left").withColumn(f"set_{side}", F.coalesce(f"set_{side}", side)) \
-            .fillna(0.0, [f"far_{side}"]).filter(
-                F.col("apart") <= limit + F.col(f"far_{side}") + (F.col("reach_b") if side == "a" else F.col("far_a")))
-    open_ = cut_lineage(open_.select(F.col("set_a").alias("a"), F.col("set_b").alias("b")).distinct())
+    open_ = cut_lineage(open_.fillna(0, ["reach_a", "reach_b", "n_a", "n_b"]).filter(
+        (F.col("apart") <= NEAR + F.col("reach_a") + F.col("reach_b"))
+        & (F.coalesce("label_a", "a") != F.coalesce("label_b", "b"))))
     if open_.limit(1).count():
-        more = compared(open_, docs, text).filter("linked").select("a", "b")
+        more = bridges(open_, followed, docs, text)
         label = connected(links.union(led("b", followed, led("a", followed, more)).select("a", "b").filter("a != b")))
     of_leaders = label.select(F.col("node").alias("leader"), "label")
     return followed.join(of_leaders, "leader", "left").select("set_key", F.coalesce("label", "leader").alias("label")) \
@@ -409,18 +485,21 @@ def groups(docs: DataFrame, sets: DataFrame, text: str) -> DataFrame:
 def with_components(docs: DataFrame, into: str, carry: list[str], key: str = "doc_id", text: str = "text") -> DataFrame:
     """Columns ``carry`` and a struct ``into``: set size and the smallest ``key`` of the document's component.
 
-    A null key is only the smallest where a component has no other.
+    A null key is only the smallest where a component has no other.  Carried
+    columns may have any names.
     """
-    own = free_name(docs, "own_key")
-    sets = cut_lineage(described(docs.withColumn(own, F.col(key)), [*carry, own], text))
+    names = [f"carried_{i}" for i in range(len(carry))]
+    docs = docs.select(*[F.col(f"`{c}`").alias(name) for c, name in zip(carry, names)],
+                       F.col(f"`{key}`").alias("own_key"), F.col(f"`{text}`").alias("text"))
+    sets = cut_lineage(described(docs, [*names, "own_key"], "text"))
     rows = sets.withColumn("set_key", F.col("described.set_key"))
-    linked = rows.filter("described.size > 0").join(groups(docs, sets, text), "set_key", "left") \
+    linked = rows.filter("described.size > 0").join(groups(docs, sets, "text"), "set_key", "left") \
         .withColumn("label", F.coalesce("label", "set_key"))
-    smallest = linked.groupBy("label").agg(F.min(own).alias("component"))
+    smallest = linked.groupBy("label").agg(F.min("own_key").alias("component"))
     size = F.col("described.size").alias("n_shingles")
-    columns = [F.col(f"`{c}`") for c in carry]
+    columns = [F.col(name).alias(c) for c, name in zip(carry, names)]
     return linked.join(smallest, "label").select(*columns, F.struct(size, F.col("component")).alias(into)).union(
-        rows.filter("described.size = 0").select(*columns, F.struct(size, F.col(own).alias("component")).alias(into)))
+        rows.filter("described.size = 0").select(*columns, F.struct(size, F.col("own_key").alias("component")).alias(into)))
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

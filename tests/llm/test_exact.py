@@ -55,6 +55,57 @@ def test_near_duplicates_equal_all_pairs(spark, seed):
     assert {(r.doc_id, r.found.n_shingles, r.found.component) for r in found.collect()} == brute_components(rows)
 
 
+def test_sets_are_linked_through_members_of_a_large_group(spark):
+    """Made-up copies of one text with words left out: many are linked with few others, and not with the most usual one."""
+    rng = random.Random(11)
+    base = [f"b{i}" for i in range(120)]
+    rows = []
+    for key in range(160):
+        gone = set(rng.sample(range(0, 120, 6), rng.choice([0, 1, 2, 3, 4, 5, 6, 7])))
+        rows.append((key, " ".join(word for i, word in enumerate(base) if i not in gone)))
+    rng.shuffle(rows)
+    docs = spark.createDataFrame([(*row, key) for key, row in enumerate(rows)], "old long, text string, `a.b` long") \
+        .selectExpr("old as doc_id", "text", "`a.b`", "old as label", "old as described", "old as set_key", "old as own_key")
+    carry = ["doc_id", "a.b", "label", "described", "set_key", "own_key"]
+    found = shingle_join.with_components(docs, "found", carry).collect()
+    assert {(r.doc_id, r.found.n_shingles, r.found.component) for r in found} == brute_components(rows)
+    assert all(r.label == r.described == r.set_key == r.own_key == rows[r["a.b"]][0] for r in found)
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_bridges_find_what_connects_groups(spark, seed):
+    """Groups around made-up texts, whose members are linked across or aren't."""
+    rng = random.Random(seed)
+    texts, sets, distance = [], {}, {}
+    base = [f"b{i}" for i in range(100)]
+    for _ in range(70):
+        gone = set(rng.sample(range(0, 100, 5), rng.randint(0, 6)))
+        texts.append(" ".join(word for i, word in enumerate(base) if i not in gone))
+    docs = spark.createDataFrame([(text,) for text in dict.fromkeys(texts)], "text string")
+    for row in shingle_join.whole_sets(docs, "text").collect():
+        sets[row.set_key] = set(row.found)
+    for a in sets:
+        for b in sets:
+            distance[a, b] = 1 - len(sets[a] & sets[b]) / len(sets[a] | sets[b])
+    leaders, followed = [], []
+    for key in sets:
+        near = [(distance[key, leader], leader) for leader in leaders if distance[key, leader] <= 0.2]
+        if near:
+            followed.append((key, min(near)[1], min(near)[0]))
+        else:
+            leaders.append(key)
+    of = {key: leader for key, leader, _ in followed} | {key: key for key in leaders}
+    reach = {a: max([far for _, leader, far in followed if leader == a], default=0.0) for a in leaders}
+    size = Counter(leader for _, leader, _ in followed)
+    open_ = [(a, b, distance[a, b], reach[a], reach[b], size[a], size[b]) for a in leaders for b in leaders if a < b]
+    found = shingle_join.bridges(
+        spark.createDataFrame(open_, "a long, b long, apart double, reach_a double, reach_b double, n_a long, n_b long"),
+        spark.createDataFrame(followed, "set_key long, leader long, distance double"), docs, "text").collect()
+    assert all(distance[r.a, r.b] <= 0.2 for r in found)
+    want = {frozenset((of[a], of[b])) for a, b in distance if of[a] != of[b] and distance[a, b] <= 0.2}
+    assert want and {frozenset((of[r.a], of[r.b])) for r in found} == want
+
+
 def test_one_document_of_each_group_stays(spark, tmp_path):
     rows = copies_and_edits(3)
     spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/docs")
