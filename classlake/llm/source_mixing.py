@@ -52,23 +52,22 @@ def rates(docs: DataFrame, weights: Mapping[str, float] | None = None, epochs: f
         "source", "characters", (F.lit(epochs) * share * F.col("all_characters") / F.col("characters")).alias("rate"))
 
 
-def poisson_steps(rate: Column) -> Column:
-    """The distribution function of a Poisson variable at 0, 1, 2, ... until it is one in double precision.
+def poisson(rate: Column, uniform: Column) -> Column:
+    """The Poisson variable with mean ``rate`` at ``uniform``: how many of 0, 1, 2, ... have a distribution function up to it.
 
-    Terms are built from their logarithms, so that large rates don't underflow.
+    Only the running sum is kept, so the work follows the copies made.  Terms
+    are built from their logarithms, so that large rates don't underflow.
     """
     last = F.ceil(rate + 12 * F.sqrt(rate) + 20).cast("int")
-    start = F.struct(F.lit(0.0).alias("log_factorial"), F.lit(0.0).alias("sum"),
-                     F.array().cast("array<double>").alias("steps"))
+    start = F.struct(F.lit(0.0).alias("log_factorial"), F.lit(0.0).alias("sum"), F.lit(0).alias("times"))
 
     def add(state: Column, k: Column) -> Column:
         factorial = state["log_factorial"] + F.log(F.greatest(k, F.lit(1)).cast("double"))
         total = state["sum"] + F.exp(k * F.log(rate) - rate - factorial)
         return F.struct(factorial.alias("log_factorial"), total.alias("sum"),
-                        F.concat(state["steps"], F.array(total)).alias("steps"))
+                        (state["times"] + (total <= uniform).cast("int")).alias("times"))
 
-    return F.when(rate > 0, F.aggregate(F.sequence(F.lit(0), last), start, add, lambda s: s["steps"])) \
-        .otherwise(F.array(F.lit(1.0)))
+    return F.when(rate > 0, F.aggregate(F.sequence(F.lit(0), last), start, add, lambda s: s["times"])).otherwise(0)
 
 
 def mix(docs: DataFrame, weights: Mapping[str, float] | None = None, epochs: float = 1.0, seed: int = SEED,
@@ -78,21 +77,19 @@ def mix(docs: DataFrame, weights: Mapping[str, float] | None = None, epochs: flo
     A column of ``docs`` that is called ``copy`` is replaced.
     """
     docs = docs.drop("copy")
-    steps, name = free_name(docs, "poisson_steps"), free_name(docs, "mix_source")
-    table = rates(docs, weights, epochs, source, text).select(F.col("source").alias(name),
-                                                              poisson_steps(F.col("rate")).alias(steps))
+    rate, name = free_name(docs, "mix_rate"), free_name(docs, "mix_source")
+    table = rates(docs, weights, epochs, source, text).select(F.col("source").alias(name), F.col("rate").alias(rate))
     if table.count() <= BROADCAST_SOURCES:
         table = F.broadcast(table)
     identity = [F.col(key), F.xxhash64(F.col(text))]
     uniform = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *identity), 11) * F.lit(2.0 ** -53)
-    times = F.size(F.filter(F.col(steps), lambda step: step <= uniform))
     place = free_name(docs, "mix_place")
     return (docs.join(table, F.col(source).eqNullSafe(F.col(name)))
-            .withColumn("copy", times).filter("copy > 0")
+            .withColumn("copy", poisson(F.col(rate), uniform)).filter("copy > 0")
             .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copy"))))
             .withColumn(place, F.xxhash64(F.lit(seed + 1), *identity, F.col("copy")))
             .repartition(F.col(place)).sortWithinPartitions(place)
-            .select(*docs.columns, "copy"))
+            .select(*[F.col(f"`{c}`") for c in docs.columns], "copy"))
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

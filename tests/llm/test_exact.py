@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import base64
 import gzip
+import math
 import random
 import re
 from collections import Counter, defaultdict
 from urllib.parse import quote
 
 import pytest
+from pyspark.sql import functions as F
 
 from classlake.llm import contamination, personal_data, secret_layers, shingle_join, source_mixing, token_fertility, url_index
 
@@ -262,3 +264,21 @@ def test_base64_glued_to_other_text():
     for before, after in [("/a/", "/view"), ("/ab/", "/view"), ("/abc/", "/view"), ("x1_", ""), ("Zm9vYmFyMTIzNDU2Nzg5\n", "")]:
         found = secret_layers.hidden_secrets(f"{before}{short}{after}")
         assert [s for s in found if s.start <= len(before) and s.end >= len(before + short)], before
+
+
+def test_number_of_copies_equals_the_inverted_distribution(spark):
+    cases = [(rate, (i + 0.5) / 20) for rate in (0.0, 0.01, 0.7, 3.0, 40.0, 20_000.0) for i in range(20)]
+    rows = spark.createDataFrame(cases, "rate double, uniform double") \
+        .select("rate", "uniform", source_mixing.poisson(F.col("rate"), F.col("uniform")).alias("times")).collect()
+    for rate, uniform, times in rows:
+        below, want = 0.0, 0
+        while rate and (below := below + math.exp(want * math.log(rate) - rate - math.lgamma(want + 1))) <= uniform:
+            want += 1
+        assert times == want
+
+
+def test_mix_keeps_columns_with_a_dot(spark):
+    docs = spark.createDataFrame([(i, "some words", "web", i) for i in range(50)], "doc_id long, text string, source string, `a.b` long")
+    mixed = source_mixing.mix(docs)
+    assert mixed.columns == ["doc_id", "text", "source", "a.b", "copy"]
+    assert all(row["a.b"] == row.doc_id for row in mixed.collect())
