@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from classlake.plans import activity
 from classlake.plans import attendance
+from classlake.plans import difficulty
 from classlake.plans import grading
 from classlake.plans import history
 from classlake.plans import json_members
@@ -123,6 +124,7 @@ JOBS = {
     "statements_in_sessions": sessions.statements_in_sessions,
     "statements_touching_table": activity.statements_touching_table,
     "submission_timing": scripts.submission_timing,
+    "task_difficulty": difficulty.task_difficulty,
     "task_error_hotspots": sessions.task_error_hotspots,
     "task_order_per_learner": scripts.task_order_per_learner,
     "task_submission_outer": scripts.task_submission_outer,
@@ -132,6 +134,7 @@ JOBS = {
     "top_learners_per_cohort": grading.top_learners_per_cohort,
     "top_scores_with_ties": grading.top_scores_with_ties,
     "transaction_outcomes": sessions.transaction_outcomes,
+    "unsaved_changes": scripts.unsaved_changes,
     "usage_cube": activity.usage_cube,
     "weekly_report_labels": activity.weekly_report_labels,
 }

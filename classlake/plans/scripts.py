@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 from classlake.functions.course import body_key, count_if, micros, squash_body, statement_key, succeeded, trim_ws, without_comments
 from classlake.operators.graph import connected_components
 from classlake.operators.relational import latest_row
+from classlake.operators.running import row_numbers
+from classlake.plans.sessions import outcomes, statements_by_transaction
 from classlake.session import cut_lineage
-from classlake.sources.tables import load, register, scripts
+from classlake.sources.tables import load, register, scripts, statements
 
 
 def script_body_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -207,6 +209,28 @@ def scripts_tried_before_push(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.count("key").alias("statements"), count_if(F.col("first_run") <= F.col("pushed_at")).alias("tried"))
 
 
+def unsaved_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Changes to the course database that took effect but stand in none of their learner's scripts.
+
+    The database starts anew from the saved scripts, so these would be lost.
+    Changes in transactions that were rolled back or left open don't count.
+    A learner's changes are numbered day by day, so a shared account isn't one
+    long window.
+    """
+    in_transaction = cut_lineage(statements_by_transaction(spark, data_dir))
+    undone = in_transaction.filter("inside AND NOT failed").join(
+        outcomes(in_transaction).filter("outcome <> 'committed'").select("session_id", "number"), ["session_id", "number"], "left_semi")
+    ran = statements(spark, data_dir, ["learner_id", "started_at", "command", "sqlstate", "statement"]) \
+        .filter(~F.col("command").isin("SELECT", "BEGIN", "COMMIT", "ROLLBACK") & succeeded()) \
+        .select("log_seq", "learner_id", "started_at", "statement")
+    pieces = script_statements_split(spark, data_dir).select("script_id", statement_key("statement").alias("key"))
+    saved = pieces.join(scripts(spark, data_dir).select("script_id", "learner_id"), "script_id").select("learner_id", "key").distinct()
+    lost = ran.join(undone.select("log_seq"), "log_seq", "left_anti").withColumn("key", statement_key("statement")) \
+        .join(saved, ["learner_id", "key"], "left_anti").withColumn("day", F.to_date("started_at"))
+    return row_numbers(cut_lineage(lost.drop("key")), ["learner_id"], "day", ["started_at", "log_seq"], "position") \
+        .select("log_seq", "learner_id", "position", "started_at", "statement")
+
+
 #: The first word of a statement, after comments.
 FIRST_WORD = r"^(?:[\s\p{Z}]|--[^\n]*+(?:\n|$))*+([A-Za-z]*)"
 #: What a learner's query may not do: call Java code, run a program, write.  Literals are empty when this is looked for.

@@ -135,11 +135,11 @@ def close_open_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_version(spark, nxt, "db_sessions")
 
 
-def transaction_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each transaction of a session and whether it was committed, rolled back or left open.
+def statements_by_transaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Statements of sessions that belong to a transaction, with its ``number`` in the session.
 
-    A successful BEGIN opens a transaction unless one is open; the next COMMIT
-    or ROLLBACK ends it.  One failed statement inside undoes all of it.
+    A successful BEGIN opens a transaction unless one is open (``opens``); the
+    next COMMIT or ROLLBACK ends it (``ends``); the rest lies ``inside``.
     """
     s = statements(spark, data_dir, ["session_id", "started_at", "command", "sqlstate"]).filter("session_id IS NOT NULL") \
         .withColumn("failed", failed())
@@ -148,16 +148,27 @@ def transaction_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     before = F.last("mark", ignorenulls=True).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     s = s.withColumn("mark", mark).withColumn("open", F.coalesce(before == "begin", F.lit(False)))
     opens = ~F.col("open") & F.col("mark").eqNullSafe("begin")
-    ends = F.col("open") & F.col("mark").eqNullSafe("end")
-    inside = F.col("open") & ~F.col("mark").eqNullSafe("end")
-    s = s.withColumn("number", F.count(F.when(opens, 1)).over(in_order)).filter(opens | F.col("open"))
+    return s.withColumn("number", F.count(F.when(opens, 1)).over(in_order)).filter(opens | F.col("open")).withColumns({
+        "opens": opens, "ends": F.col("open") & F.col("mark").eqNullSafe("end"),
+        "inside": F.col("open") & ~F.col("mark").eqNullSafe("end")})
+
+
+def outcomes(s: DataFrame) -> DataFrame:
+    """One row per transaction of ``statements_by_transaction``; one failed statement inside undoes all of it."""
+    inside, ends = F.col("inside"), F.col("ends")
     per = s.groupBy("session_id", "number").agg(
-        F.min(F.when(opens, F.col("log_seq"))).alias("begin_seq"), F.max(F.when(ends, F.col("started_at"))).alias("ended_at"),
+        F.min(F.when(F.col("opens"), F.col("log_seq"))).alias("begin_seq"), F.max(F.when(ends, F.col("started_at"))).alias("ended_at"),
         count_if(inside).alias("statements"), count_if(inside & F.col("failed")).alias("failed"),
         count_if(ends).alias("ended"), count_if(ends & (F.col("command") == "COMMIT") & ~F.col("failed")).alias("committed"))
     outcome = F.when(F.col("ended") == 0, "open").when((F.col("committed") > 0) & (F.col("failed") == 0), "committed") \
         .otherwise("rolled back")
-    return per.select("session_id", "begin_seq", "ended_at", "statements", "failed", outcome.alias("outcome"))
+    return per.withColumn("outcome", outcome)
+
+
+def transaction_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each transaction of a session and whether it was committed, rolled back or left open."""
+    return outcomes(statements_by_transaction(spark, data_dir)) \
+        .select("session_id", "begin_seq", "ended_at", "statements", "failed", "outcome")
 
 
 def task_error_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
