@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -41,7 +42,8 @@ STEPS = 100
 KEEP_FROM = 0.5
 
 PAIRS = 2_048
-SOURCES, LANGUAGES = 64, 16
+#: Places that sources and languages are hashed to.
+SOURCES, LANGUAGES = 512, 64
 #: ASCII characters by what they say about layout: marks of markup and noise, capitals, digits, line ends.
 LAYOUT = [b"#*$%&|<>{}[]\\^~=_", b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b"\n", b"!?", b",.;:"]
 #: Columns of the page view: source, language, length, layout and repeated lines.
@@ -70,10 +72,10 @@ def page_view(texts: pa.Array, sources: pa.Array, languages: pa.Array) -> np.nda
     lines = [[line for line in row.split(b"\n") if line.strip()] for row in rows]
     repeated = np.array([[1 - len(set(own)) / max(len(own), 1)] for own in lines], float).reshape(-1, 1)
     shares = np.sqrt(marks.reshape(-1, len(LAYOUT)) / size) * 4
-    named = np.zeros((len(rows), SOURCES + LANGUAGES))
+    named = np.zeros((len(rows), SOURCES + LANGUAGES), np.float32)
     for column, first, width in ((sources, 0, SOURCES), (languages, SOURCES, LANGUAGES)):
         for i, value in enumerate(column.to_pylist()):
-            named[i, first + (sum(str(value).encode()) if value is not None else 0) % width] = 1
+            named[i, first + crc32(str(value or "").encode()) % width] = 1
     return np.column_stack([named, np.log(size) / 10, shares, repeated]).astype(np.float32)
 
 

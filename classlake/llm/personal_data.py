@@ -23,7 +23,9 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_left
 from collections.abc import Callable, Iterator
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -171,7 +173,11 @@ def candidates(text: str, taken: list[Span]) -> Iterator[tuple[Span, tuple[int,
     if not MARKS.search(text):
         return
     found = [Span(kind, *m.span()) for kind, pattern in LOOSE.items() for m in pattern.finditer(text)]
-    found = [span for span in found if not any(other.start < span.end and span.start < other.end for other in taken)]
+    in_order = sorted(taken, key=lambda s: s.start)
+    starts = [s.start for s in in_order]
+    # The furthest end of all spans up to each; the 0 stands before the first.
+    reach = [0, *accumulate((s.end for s in in_order), max)]
+    found = [span for span in found if reach[bisect_left(starts, span.end)] <= span.start]
     # Numbers beside a span that is already settled are runs of their own.  Five groups with dots aren't an IP address.
     settled = [s for s in taken if s.kind != "ip" or not re.match(r"\.[0-9]", text[s.end:s.end + 2])]
     parts, end = [], 0

@@ -4,10 +4,13 @@ Every language has a probability for each piece of a fixed public vocabulary.
 A word can be put together from pieces in many ways; its probability under a
 language is the sum over all of them, which the forward algorithm computes
 letter by letter.  The language under which a text's words are likeliest wins.
+Words may be of any length.  Long ones are worked through in stretches, each
+taking up the values that the one before ended with.
 
 The piece probabilities are fitted by expectation-maximisation on a sample of
 about ``SAMPLE`` documents per language, drawn by a hash of their id from the
-documents that aren't held out.  Only text is used to predict.
+documents that aren't held out; only there, words are cut after ``STRETCH``
+letters.  Only text is used to predict.
 
 Texts that are null or hold no letter are ``und`` with score 0, and so are all
 texts if there is nothing to learn from.  Ties go to the first language in
@@ -35,14 +38,16 @@ SAMPLE = 600
 HELD_OUT = 5
 EM_ROUNDS = 4
 START = "▁"
-#: Longest piece used, and longest stretch of a word that is scored at once.
-PIECE, STRETCH = 10, 24
+#: Letters of a word that are worked through at once.
+STRETCH = 24
 #: Least probability of a piece, and that of a letter which is no piece.
 LEAST = 1e-7
 NOT_LETTERS = regex.compile(r"[^\p{L}\n]+")
 MIX = np.uint64(0x9E3779B97F4A7C15)
-#: Words of the same length that are scored at a time.
-WORDS = 20_000
+#: Letters that are scored at a time (one longer word stands alone).
+LETTERS = 100_000
+#: Fills up words in front; no piece holds it.
+FILLER = "\0"
 
 
 def letters_of(vocabulary: pa.Array) -> list[str]:
@@ -59,7 +64,8 @@ class Pieces:
 
         model = sentencepiece.SentencePieceProcessor(model_file=model_file)
         names = {model.id_to_piece(i) for i in range(model.get_piece_size())}
-        rest = {name for name in names if len(name) <= PIECE and name.removeprefix(START).isalpha()} | {START}
+        rest = {name for name in names if name.removeprefix(START).isalpha()} | {START}
+        self.longest = max(map(len, rest))
         hashes = np.zeros(len(rest), np.uint64)
         for i, name in enumerate(rest):
             for points in np.frombuffer(name.encode("utf-32-le"), np.uint32).astype(np.uint64):
@@ -71,7 +77,7 @@ class Pieces:
     def lattice(self, words: np.ndarray) -> list[np.ndarray]:
         """For each length, the row of the piece at each start; ``words`` holds code points."""
         tables, hashed = [], np.zeros(words.shape, np.uint64)
-        for length in range(1, min(PIECE, words.shape[1]) + 1):
+        for length in range(1, min(self.longest, words.shape[1]) + 1):
             starts = words.shape[1] - length + 1
             hashed = (hashed[:, :starts] + words[:, length - 1:] + np.uint64(1)) * MIX
             at = np.minimum(np.searchsorted(self.hashes, hashed), len(self.hashes) - 1)
@@ -81,28 +87,43 @@ class Pieces:
 
 
 def by_length(words: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Stretches of words as code points in tables of equal length, with each stretch's word."""
-    parts = [(START + word)[i:i + STRETCH] for word in words if word for i in range(0, len(word) + 1, STRETCH)]
-    counts = [len(word) // STRETCH + 1 if word else 0 for word in words]
-    owner, sizes = np.repeat(np.arange(len(words)), counts), np.fromiter(map(len, parts), np.int64, len(parts))
-    points = np.frombuffer("".join(parts).encode("utf-32-le"), np.uint32).astype(np.uint64)
+    """Words as code points in tables of equal length, with each one's position in ``words``."""
+    sizes = np.fromiter(map(len, words), np.int64, len(words))
+    points = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)
     starts = np.cumsum(sizes) - sizes
     for size in np.unique(sizes).tolist():
         same = np.flatnonzero(sizes == size)
-        for first in range(0, len(same), WORDS):
-            rows = same[first:first + WORDS]
-            yield points[starts[rows][:, None] + np.arange(size)], owner[rows]
+        at_once = max(LETTERS // size, 1)
+        for first in range(0, len(same), at_once):
+            rows = same[first:first + at_once]
+            yield points[starts[rows][:, None] + np.arange(size)].astype(np.uint64), rows
 
 
-def forward(tables: list[np.ndarray], chances: np.ndarray) -> np.ndarray:
-    """Probability of each beginning of each word, for every language: letters x words x languages."""
-    words, letters = tables[0].shape
-    alpha = np.zeros((letters + 1, words, chances.shape[1]))
-    alpha[0] = 1
-    for end in range(1, letters + 1):
-        for length in range(1, min(len(tables), end) + 1):
-            alpha[end] += alpha[end - length] * chances[tables[length - 1][:, end - length]]
-    return alpha
+def filled(word: str) -> str:
+    """The word with its start mark; if long, filled up in front so that few different lengths remain."""
+    size = STRETCH
+    while size <= len(word):
+        size += max(size // 8 // STRETCH, 1) * STRETCH
+    return (START + word).rjust(size if size > STRETCH else 0, FILLER)
+
+
+def forward(tables: list[np.ndarray], chances: np.ndarray, before: np.ndarray | None = None) -> np.ndarray:
+    """Probability of each beginning of each word, for every language: letters x words x languages.
+
+    ``before`` holds those that are known already.
+    """
+    (words, letters), most = tables[0].shape, len(tables)
+    known = 1 if before is None else len(before)
+    # The piece of each length that ends at each letter; the last row of chances is that of no piece.
+    ending = np.full((letters, most, words), len(chances) - 1)
+    for i, table in enumerate(tables):
+        ending[i:, i] = table.T
+    # Beginnings of less than no letters, so that all steps look back equally far.
+    alpha = np.zeros((most + letters, words, chances.shape[1]))
+    alpha[most - 1:most - 1 + known] = 1 if before is None else before
+    for end in range(known, letters + 1):
+        alpha[most - 1 + end] = np.einsum("lwk,lwk->wk", alpha[end - 1:end - 1 + most][::-1], chances[ending[end - 1]])
+    return alpha[most - 1:]
 
 
 def expected(tables: list[np.ndarray], chances: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -131,9 +152,17 @@ class Languages(NamedTuple):
     def log_probabilities(self, pieces: Pieces, words: list[str]) -> np.ndarray:
         """Natural logarithm of each word's probability under each language; 0 for words without letters."""
         total = np.zeros((len(words), len(self.names)))
-        for points, owner in by_length(words):
-            logs = np.log(forward(pieces.lattice(points), self.chances)[-1])
-            np.add.at(total, owner, logs)
+        spelled = np.flatnonzero([bool(word) for word in words])
+        for points, rows in by_length([filled(words[i]) for i in spelled]):
+            # Each filler counts as a letter that is no piece.
+            logs = -np.log(LEAST) * (points == ord(FILLER)).sum(1, keepdims=True)
+            before = np.ones((1, len(points), len(self.names)))
+            for start in range(0, points.shape[1], STRETCH):
+                stretch = points[:, start + 1 - len(before):start + STRETCH]
+                before = forward(pieces.lattice(stretch), self.chances, before)[-pieces.longest:]
+                last = before[-1]
+                logs, before = logs + np.log(last), before / last
+            total[spelled[rows]] = logs
         return total
 
 
@@ -145,10 +174,12 @@ def fit(pieces: Pieces, texts: pa.Array, langs: list[str], rounds: int = EM_ROUN
     counts = np.bincount(words.codes * len(names) + lang, minlength=len(words.vocabulary) * len(names))
     counts = counts.reshape(-1, len(names)).astype(float)
     letters = letters_of(words.vocabulary)
+    owner = np.repeat(np.arange(len(letters)), [len(word) // STRETCH + 1 if word else 0 for word in letters])
+    parts = [(START + word)[i:i + STRETCH] for word in letters if word for i in range(0, len(word) + 1, STRETCH)]
     chances = np.full((pieces.rows, len(names)), 1 / pieces.rows)
     for _ in range(rounds):
         chances[-2:] = [[LEAST], [0]]
-        used = sum((expected(pieces.lattice(points), chances, counts[owner]) for points, owner in by_length(letters)),
+        used = sum((expected(pieces.lattice(points), chances, counts[owner[rows]]) for points, rows in by_length(parts)),
                    np.zeros_like(chances))
         chances = np.maximum(used / np.maximum(used.sum(0), 1), LEAST)
     chances[-2:] = [[LEAST], [0]]

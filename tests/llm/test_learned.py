@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import math
+from fractions import Fraction
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from classlake.llm import co_training, piece_language, recurrent_lm
 from classlake.llm.rows import read
+from classlake.llm.token_fertility import tokenizer_file
 
 
 def test_languages_of_held_out_documents(spark, sf001):
@@ -25,6 +30,39 @@ def test_forward_sums_all_segmentations():
     assert np.allclose(used[:3, 0], [0.06 / 0.16, 0.06 / 0.16, 0.1 / 0.16])
 
 
+def test_words_of_any_length_are_scored_over_all_segmentations():
+    """Made-up words, each summed piece by piece in plain Python."""
+    pieces = piece_language.Pieces(tokenizer_file())
+    rng = np.random.default_rng(3)
+    chances = rng.random((pieces.rows, 2)) * 0.01
+    chances[-2:] = [[piece_language.LEAST], [0]]
+    languages = piece_language.Languages(("a", "b"), chances)
+    syllables = ["inter", "nation", "al", "ization", "ß", "x", "straße", "Ω", "ment", "über"]
+    words = ["", "a", "internationalization"] + ["".join(rng.choice(syllables, n)) for n in (4, 5, 6, 15, 60, 300)]
+    words += [("internationalization" * 5)[:n] for n in range(20, 75)]
+
+    def row(part: str) -> int:
+        return int(pieces.lattice(np.array([[ord(c) for c in part]], np.uint64))[len(part) - 1][0, 0])
+
+    def plain(word: str) -> list[float]:
+        word, out = piece_language.START + word, []
+        rows = {(i, j): row(word[i:j]) for j in range(len(word) + 1) for i in range(max(0, j - pieces.longest), j)}
+        for language in range(2):
+            sums = [Fraction(1)]
+            for end in range(1, len(word) + 1):
+                sums.append(sum(sums[i] * Fraction(chances[rows[i, end], language]) for i in range(max(0, end - pieces.longest), end)))
+            out.append(math.log(sums[-1].numerator) - math.log(sums[-1].denominator))
+        return out
+
+    got = languages.log_probabilities(pieces, words)
+    assert np.allclose(got, [plain(word) if word else [0, 0] for word in words], rtol=1e-10)
+
+
+def test_sources_with_the_same_letters_differ():
+    views = co_training.page_view(pa.array(["text"] * 4), pa.array(["ab", "ba", None, "ab"]), pa.array(["en"] * 4))
+    assert len({tuple(row) for row in views}) == 3 and tuple(views[0]) == tuple(views[3])
+
+
 def test_quality_of_documents_without_labels(spark, sf001):
     labels = read(spark, sf001, "labels")
     held = labels.filter("doc_id % 3 = 0")
