@@ -72,7 +72,8 @@ class Counts(NamedTuple):
         """Each word's place among the common words or -1, its ending class, and the words themselves."""
         words = split_words(texts, lower=True)
         place = pc.fill_null(pc.index_in(words.vocabulary, self.words), -1).to_numpy().astype(np.int64)
-        last = np.fromiter(map(ending, words.vocabulary.to_numpy(zero_copy_only=False)), np.int64, len(place))
+        tails = pc.utf8_slice_codeunits(words.vocabulary, -2).dictionary_encode()
+        last = np.array([*map(ending, tails.dictionary.to_pylist())], np.int64)[tails.indices.to_numpy()]
         return place[words.codes], last[words.codes], words
 
 
@@ -136,48 +137,66 @@ class Network:
         cuts = np.cumsum([np.prod(shape) for shape in Network.SHAPES])[:-1]
         return Network([part.reshape(shape).copy() for part, shape in zip(np.split(flat, cuts), Network.SHAPES)])
 
-    def read(self, inputs: np.ndarray, fresh: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, list]:
-        """States after each step, and what backpropagation needs; ``fresh`` marks the first word of a document."""
-        ahead, recurrent = self.arrays[0][inputs], self.arrays[1]
-        states, trace = np.empty((*inputs.shape, STATE), np.float32), []
+    def read(self, inputs: np.ndarray, fresh: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, tuple[np.ndarray, ...]]:
+        """States after each step, and what backpropagation needs; ``fresh`` marks the first word of a document.
+
+        Inside, lanes are the last axis, so that every part of a state lies together.
+        """
+        ahead, goes_on = turned(self.arrays[0][inputs]), (~fresh).astype(np.float32)
+        recurrent, state = turned(self.arrays[1]), turned(state)
+        states, before, new, gates, inner = (np.empty((len(inputs), n * STATE, inputs.shape[1]), np.float32)
+                                             for n in (1, 1, 1, 2, 3))
         for t in range(len(inputs)):
-            before = state * ~fresh[t][:, None]
-            inner = before @ recurrent
-            gates = 1 / (1 + np.exp(-(ahead[t, :, :2 * STATE] + inner[:, :2 * STATE])))
-            reset, keep = gates[:, :STATE], gates[:, STATE:]
-            new = np.tanh(ahead[t, :, 2 * STATE:] + reset * inner[:, 2 * STATE:])
-            state = states[t] = keep * before + (1 - keep) * new
-            trace.append((before, reset, keep, new, inner[:, 2 * STATE:]))
-        return states, trace
+            old = np.multiply(state, goes_on[t], out=before[t])
+            np.matmul(recurrent, old, out=inner[t])
+            gate = np.add(ahead[t, :2 * STATE], inner[t, :2 * STATE], out=gates[t])
+            np.exp(np.negative(gate, out=gate), out=gate)
+            gate += 1
+            np.reciprocal(gate, out=gate)
+            fill = np.multiply(gate[:STATE], inner[t, 2 * STATE:], out=new[t])
+            fill += ahead[t, 2 * STATE:]
+            np.tanh(fill, out=fill)
+            state = np.subtract(old, fill, out=states[t])
+            state *= gate[STATE:]
+            state += fill
+        return turned(states), (before, gates[:, :STATE], gates[:, STATE:], new, inner[:, 2 * STATE:], goes_on)
 
     def predict(self, states: np.ndarray, classes: np.ndarray, members: np.ndarray, learn: bool = False):
         """Log-probability of each next word's class and, for named words, of the word within it.
 
         With ``learn`` also the gradients of the states and of the two output layers.
         """
-        x = np.column_stack([states, np.ones(len(states), np.float32)])
-        share, total = softmax(x @ self.arrays[2])
-        rows = np.arange(len(x))
-        logs = np.log(share[rows, classes] / total).astype(np.float64)
         order = np.argsort(classes, kind="stable")
-        ends = np.searchsorted(classes[order], np.arange(NAMED // CLASS + 1))
-        grads = [np.zeros_like(self.arrays[3])]
+        # Words are the last axis, by class.
+        x = np.ones((STATE + 1, len(states)), np.float32)
+        x[:-1], classes, members = states[order].T, classes[order], members[order]
+        share, total = softmax(self.arrays[2].T @ x)
+        places = np.arange(len(classes))
+        logs = np.log(share[classes, places] / total).astype(np.float64)
+        ends = np.searchsorted(classes, np.arange(NAMED // CLASS + 1)).tolist()
+        to_member = np.zeros_like(self.arrays[3]) if learn else None
         if learn:
-            wrong = share / -total[:, None]
-            wrong[rows, classes] += 1
-            back = wrong @ self.arrays[2].T
-        for c in range(NAMED // CLASS):
-            own = order[ends[c]:ends[c + 1]]
-            if not len(own):
+            share /= -total
+            share[classes, places] += 1
+            back = self.arrays[2] @ share
+        for c, (start, end) in enumerate(zip(ends, ends[1:])):
+            if start == end:
                 continue
-            inner, sums = softmax(x[own] @ self.arrays[3][c])
-            logs[own] += np.log(inner[np.arange(len(own)), members[own]] / sums)
+            own, chosen = x[:, start:end], (members[start:end], places[:end - start])
+            inner, sums = softmax(self.arrays[3][c].T @ own)
+            logs[start:end] += np.log(inner[chosen] / sums)
             if learn:
-                inner /= -sums[:, None]
-                inner[np.arange(len(own)), members[own]] += 1
-                grads[0][c] = x[own].T @ inner
-                back[own] += inner @ self.arrays[3][c].T
-        return (logs, back[:, :-1], x.T @ wrong, grads[0]) if learn else logs
+                inner /= -sums
+                inner[chosen] += 1
+                np.matmul(own, inner.T, out=to_member[c])
+                back[:, start:end] += self.arrays[3][c] @ inner
+        in_place = np.empty_like(logs)
+        in_place[order] = logs
+        if not learn:
+            return in_place
+        to_states = np.empty((len(order), STATE), np.float32)
+        to_states[order] = back[:-1].T
+        return in_place, to_states, x @ share.T, to_member
 
     def learn(self, inputs: np.ndarray, fresh: np.ndarray, state: np.ndarray, classes: np.ndarray, members: np.ndarray,
               real: np.ndarray) -> np.ndarray:
@@ -186,17 +205,24 @@ class Network:
         _, back, to_class, to_member = self.predict(states[real], classes[real], members[real], learn=True)
         error = np.zeros_like(states)
         error[real] = back
-        recurrent, flow = self.arrays[1], np.zeros_like(state)
-        to_recurrent, to_input = np.zeros_like(recurrent), np.empty((*inputs.shape, 3 * STATE), np.float32)
+        before, reset, keep, new, inner, goes_on = trace
+        # All that doesn't depend on later steps is worked out for the whole window.
+        to_new, to_reset = (1 - keep) * (1 - new * new), inner * reset * (1 - reset)
+        to_keep = (before - new) * keep * (1 - keep)
+        error, flow = turned(error), np.zeros_like(before[0])
+        toward, through = np.empty_like(before), np.empty((len(inputs), 3 * STATE, inputs.shape[1]), np.float32)
         for t in range(len(inputs) - 1, -1, -1):
-            before, reset, keep, new, inner = trace[t]
-            flow = flow + error[t]
-            toward = flow * (1 - keep) * (1 - new * new)
-            gates = np.concatenate([toward * inner * reset * (1 - reset), flow * (before - new) * keep * (1 - keep)], 1)
-            to_input[t] = np.concatenate([gates, toward], 1)
-            through = np.concatenate([gates, toward * reset], 1)
-            to_recurrent += before.T @ through
-            flow = (flow * keep + through @ recurrent.T) * ~fresh[t][:, None]
+            flow += error[t]
+            own = np.multiply(flow, to_new[t], out=toward[t])
+            np.multiply(own, to_reset[t], out=through[t, :STATE])
+            np.multiply(flow, to_keep[t], out=through[t, STATE:2 * STATE])
+            np.multiply(own, reset[t], out=through[t, 2 * STATE:])
+            flow *= keep[t]
+            flow += self.arrays[1] @ through[t]
+            flow *= goes_on[t]
+        to_recurrent = (before @ through.transpose(0, 2, 1)).sum(0)
+        through[:, 2 * STATE:] = toward
+        to_input = turned(through)
         n = np.float32(max(real.sum(), 1))
         ids = inputs[real]
         order = np.argsort(ids, kind="stable")
@@ -214,10 +240,16 @@ class Network:
             self.arrays[i][rows] += np.float32(RATE) * gradient / np.sqrt(self.steps[i][rows])
 
 
+def turned(x: np.ndarray) -> np.ndarray:
+    """A copy with the last two axes exchanged."""
+    return np.ascontiguousarray(np.swapaxes(x, -1, -2))
+
+
 def softmax(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Exponentials of each row, scaled to stay in range, and their sums."""
-    x = np.exp(x - x.max(1, keepdims=True))
-    return x, x.sum(1)
+    """Exponentials of each column, scaled to stay in range, and their sums."""
+    x -= x.max(0)
+    np.exp(x, out=x)
+    return x, x.sum(0)
 
 
 class Lanes(NamedTuple):
