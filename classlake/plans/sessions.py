@@ -73,6 +73,9 @@ def statements_in_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     of a learner keeps its latest session.  A statement looks up the one block
     of each length that it lies in.  So statements and sessions are never
     paired, however many sessions an account has open at once.
+
+    Both sides of that join have many more rows than Spark's size estimate tells.
+    The hint keeps it from gathering one of them to send it to every task.
     """
     loose = statements(spark, data_dir, ["learner_id", "started_at", "session_id"]) \
         .filter(F.col("session_id").isNull()).select("log_seq", "learner_id", "started_at")
@@ -80,7 +83,7 @@ def statements_in_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     latest = load(spark, data_dir, "db_sessions") \
         .select("learner_id", F.struct("connected_at", "session_id").alias("session"),
                 F.explode(time_blocks(micros("connected_at"), end)).alias("block")) \
-        .groupBy("learner_id", "block").agg(F.max("session").alias("session"))
+        .groupBy("learner_id", "block").agg(F.max("session").alias("session")).hint("merge")
     block = F.transform(F.sequence(F.lit(0), F.lit(TIME_BITS)), lambda level: F.struct(
         level.alias("level"), F.call_function("shiftright", micros("started_at"), level).alias("number")))
     best = loose.select("log_seq", "learner_id", F.explode(block).alias("block")).join(latest, ["learner_id", "block"]) \

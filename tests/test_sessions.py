@@ -7,6 +7,7 @@ import random
 
 from classlake.plans.sessions import statements_in_sessions
 from classlake.sources.tables import declared_schema
+from tests.test_plans import plan_text
 
 
 def brute(stmts, sessions):
@@ -50,3 +51,8 @@ def test_statements_in_sessions_brute_force(spark, tmp_path):
     spark.createDataFrame(sess_rows, declared_schema("db_sessions")).write.parquet(folder + "/db_sessions.parquet")
     got = {r["log_seq"]: r["session_id"] for r in statements_in_sessions(spark, folder).collect()}
     assert got == brute(stmts, sessions)
+
+
+def test_blocks_of_time_are_not_broadcast(spark, small):
+    plan = plan_text(statements_in_sessions(spark, small))
+    assert "SortMergeJoin Inner" in plan and "BroadcastHashJoin Inner" not in plan
