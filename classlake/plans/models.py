@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from classlake.functions.course import count_if, failed, micros
 from classlake.operators.running import trailing_time_counts
+from classlake.session import scratch_path
 from classlake.sources.tables import load, scripts, statements
 
 SPLIT_SEED = 20261010
@@ -31,9 +32,18 @@ def _split(df: DataFrame, key: str) -> DataFrame:
     return df.withColumn("split", F.when(u < TEST_SHARE, F.lit("test")).otherwise(F.lit("train")))
 
 
-def _score(model, df: DataFrame, keep: list[str]) -> DataFrame:
-    out = model.transform(df)
-    return out.select(*keep, "label", "split",
+def _fit_and_score(pipe: Pipeline, feats: DataFrame, key: str) -> DataFrame:
+    """Fit ``pipe`` on the training rows of ``feats`` and score all rows.
+
+    Fitting reads the features several times and scoring once more, so they
+    are worked out once and stored, as columns since few steps need all.
+    """
+    spark = feats.sparkSession
+    path = scratch_path(spark, "model_features")
+    feats.write.parquet(path)
+    feats = spark.read.schema(feats.schema).parquet(path)
+    out = pipe.fit(feats.filter(F.col("split") == "train")).transform(feats)
+    return out.select(key, "label", "split",
                       vector_to_array("probability")[1].alias("probability"),
                       F.col("prediction").cast("int").alias("prediction"))
 
@@ -90,8 +100,7 @@ def dropout_model(spark: SparkSession, data_dir: str) -> DataFrame:
     pipe = Pipeline(stages=[
         VectorAssembler(inputCols=DROPOUT_FEATURES, outputCol="features"),
         LogisticRegression(maxIter=50, regParam=0.01, standardization=True)])
-    model = pipe.fit(feats.filter(F.col("split") == "train"))
-    return _score(model, feats, ["learner_id"])
+    return _fit_and_score(pipe, feats, "learner_id")
 
 
 def statement_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,5 +134,4 @@ def statement_failure_model(spark: SparkSession, data_dir: str) -> DataFrame:
         VectorAssembler(inputCols=["command_v", "app_v", "tf", "log_len", "in_txn", "prior_fails_1h",
                                    "prior_stmts_1h"], outputCol="features"),
         LogisticRegression(maxIter=50, regParam=0.001)])
-    model = pipe.fit(feats.filter(F.col("split") == "train"))
-    return _score(model, feats, ["log_seq"])
+    return _fit_and_score(pipe, feats, "log_seq")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from classlake.plans import models
 from classlake.sources.tables import declared_schema
 from tests.conftest import data_dir
+from tests.test_plans import plan_text
 
 
 def held_out(df):
@@ -28,6 +29,11 @@ def test_statement_failure_model(spark, sf001):
     assert acc > majority
 
 
+def test_features_are_worked_out_once(spark, small):
+    plan = plan_text(models.statement_failure_model(spark, small))
+    assert "model_features" in plan and "statement_log.parquet" not in plan and "Exchange" not in plan
+
+
 def test_dropout_model_scores_everyone(spark, sf001):
     out = models.dropout_model(spark, sf001)
     assert out.count() == len(pd.read_parquet(f"{data_dir('sf0.01')}/learners.parquet"))
