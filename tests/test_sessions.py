@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import re
 
+from classlake.plans.repairs import error_repairs
 from classlake.plans.sessions import statements_in_sessions
 from classlake.sources.tables import declared_schema
 from tests.test_plans import plan_text
@@ -56,3 +58,16 @@ def test_statements_in_sessions_brute_force(spark, tmp_path):
 def test_blocks_of_time_are_not_broadcast(spark, small):
     plan = plan_text(statements_in_sessions(spark, small))
     assert "SortMergeJoin Inner" in plan and "BroadcastHashJoin Inner" not in plan
+
+
+def test_repairs_sort_words_only_and_count_copies_once(spark, tmp_path):
+    # Made-up session: two tries that fail, a different query, the one that works; every row comes twice.
+    t0 = dt.datetime(2026, 10, 1)
+    tries = [("42601", "select a frm t"), ("42601", "select a from from t"), (None, "select b"), (None, "SELECT a FROM t;")]
+    rows = [(seq, 7, 1, t0 + dt.timedelta(seconds=seq // 2), t0, 1.0, 1, state, "SELECT", False, text, None)
+            for seq, (state, text) in enumerate(tries)]
+    folder = str(tmp_path / "r")
+    spark.createDataFrame(rows + rows, declared_schema("statement_log")).write.parquet(folder + "/statement_log.parquet")
+    found = error_repairs(spark, folder)
+    assert sorted(map(tuple, found.collect())) == [(0, 1, "42601", 3, 2, 1.0), (1, 1, "42601", 3, 1, 1.0)]
+    assert not re.search(r"Keys \[\d+\]: \[[^\n]*statement#", plan_text(found))
