@@ -6,7 +6,8 @@ link between different sets without comparing all of them:
 
 1. Equal sets are one node from the start.
 2. Min-hash bands suggest a leader for each set.  A set that is very close to
-   its leader follows it, and the leader answers for it in the join.
+   its leader follows it, and the leader answers for it in the join.  So do
+   sets that are a little farther away, but linked with one of its followers.
 3. Each set lists its rarest shingles, enough of them that linked sets share
    one.  The lists of a shingle are ordered by set size and cut into blocks;
    blocks whose positions leave too few shingles to overlap are skipped whole.
@@ -29,6 +30,7 @@ judged by their own texts.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -38,7 +40,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from classlake.llm.rows import free_name, read, slices, split_words, with_group, with_measures
-from classlake.session import cut_lineage
+from classlake.session import checkpoint_dir, cut_lineage
 
 WORDS = 5
 #: Smallest similarity of linked sets, in per cent.
@@ -352,6 +354,17 @@ def led(column: str, followed: DataFrame, pairs: DataFrame) -> DataFrame:
     return pairs.join(leaders, column, "left").withColumn(column, F.coalesce("leader", column)).drop("leader")
 
 
+def written(df: DataFrame) -> DataFrame:
+    """``df`` from files in the checkpoint folder, so that Spark knows its real size.
+
+    A checkpoint keeps the estimate of its plan.  Over rounds of joins that
+    grows to a number with millions of digits, which takes longer than the joins.
+    """
+    path = f"{checkpoint_dir(df.sparkSession).rstrip('/')}/links-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def connected(links: DataFrame) -> DataFrame:
     """``node, label``: one label for all nodes that links ``a, b`` connect.
 
@@ -359,16 +372,16 @@ def connected(links: DataFrame) -> DataFrame:
     between different places.  Keys are hashes, so only a share of the nodes
     remains each time, whatever the graph looks like.
     """
-    links, moves = cut_lineage(links), []
+    links, moves = written(links), []
     while links.limit(1).count():
         step = links.union(links.select("b", "a")).groupBy(F.col("a").alias("node")) \
             .agg(F.min("b").alias("label")).withColumn("label", F.least("node", "label"))
-        moves.append(cut_lineage(step))
+        moves.append(written(step))
         for side in "ab":
             to = moves[-1].select(F.col("node").alias(side), "label")
             links = links.join(to, side).drop(side).withColumnRenamed("label", side)
-        links = cut_lineage(links.filter("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-                            .distinct())
+        links = written(links.filter("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+                        .distinct())
     if not moves:
         return links.select(F.col("a").alias("node"), F.col("b").alias("label"))
     place = moves.pop()
@@ -448,6 +461,25 @@ def bridges(open_: DataFrame, followed: DataFrame, docs: DataFrame, text: str) -
     return sure.union(pairs.filter(F.size(F.array_intersect("apart_a", "apart_b")) * SHARED >= F.col("total")).select("a", "b"))
 
 
+def later_followers(near: DataFrame, followed: DataFrame, docs: DataFrame, text: str) -> DataFrame:
+    """``set_key, leader, distance`` of sets that are linked with followers of a leader, but not close to it themselves.
+
+    Around a large group there may be many of them, all sharing its shingles.
+    If each answered for itself, each would be compared with all others.
+    """
+    leaders = sized(followed.groupBy(F.col("leader").alias("a")).agg(F.max("distance").alias("reach_a"),
+                                                                     F.count(F.lit(1)).alias("n_a")))
+    settled = followed.select(F.col("set_key").alias("b")).union(leaders.select("a"))
+    beside = cut_lineage(near.join(leaders, "a").filter(F.col("distance") <= NEAR + F.col("reach_a"))
+                         .join(settled, "b", "left_anti")
+                         .select("a", "b", F.col("distance").alias("apart"), "reach_a", F.lit(0.0).alias("reach_b"), "n_a",
+                                 F.lit(0).alias("n_b")))
+    members = followed.select(F.col("set_key").alias("a"), "leader").union(leaders.select("a", "a"))
+    found = bridges(beside, followed, docs, text).join(members, "a").select(F.col("leader").alias("a"), "b")
+    return found.join(beside, ["a", "b"]).groupBy(F.col("b").alias("set_key")).agg(F.min(F.struct("apart", "a")).alias("to")) \
+        .select("set_key", F.col("to.a").alias("leader"), F.col("to.apart").alias("distance"))
+
+
 def groups(docs: DataFrame, sets: DataFrame, text: str) -> DataFrame:
     """``set_key, label``: for every set linked with another, its connected component."""
     sets = sets.select("described.*").filter(F.size("bands") > 0)
@@ -456,6 +488,7 @@ def groups(docs: DataFrame, sets: DataFrame, text: str) -> DataFrame:
     near = cut_lineage(compared(banded.join(heads, "band").filter("a < set_key")
                                 .select("a", F.col("set_key").alias("b")).distinct(), docs, text))
     followed = sized(followers(near))
+    followed = sized(followed.union(later_followers(near, followed, docs, text)))
     parts = list_parts(docs)
     lists = listed(sets.join(followed, "set_key", "left").withColumn("leader", F.coalesce("leader", "set_key")), parts)
     across = cut_lineage(compared(met(lists, parts), docs, text))

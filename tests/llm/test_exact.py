@@ -74,6 +74,27 @@ def test_sets_are_linked_through_members_of_a_large_group(spark):
     assert all(r.label == r.described == r.set_key == r.own_key == rows[r["a.b"]][0] for r in found)
 
 
+def test_sets_around_a_large_group_do_not_all_meet(spark, monkeypatch):
+    """Made-up copies of one text, many of them close to its most usual form but not to each other."""
+    rng = random.Random(4)
+    rows = []
+    for key in range(240):
+        words = [f"b{i}" for i in range(150)]
+        for edit, place in enumerate(rng.sample(range(5, 145, 10), 1 if key % 2 else 3)):
+            words[place] = f"new{key}x{edit}"
+        rows.append((key, " ".join(words)))
+    pairs, met = [], shingle_join.met
+
+    def counted(*args):
+        pairs.append(met(*args).count())
+        return met(*args)
+
+    monkeypatch.setattr(shingle_join, "met", counted)
+    found = shingle_join.with_components(spark.createDataFrame(rows, "doc_id long, text string"), "found", ["doc_id"])
+    assert {(r.doc_id, r.found.n_shingles, r.found.component) for r in found.collect()} == brute_components(rows)
+    assert sum(pairs) < len(rows)
+
+
 @pytest.mark.parametrize("seed", range(3))
 def test_bridges_find_what_connects_groups(spark, seed):
     """Groups around made-up texts, whose members are linked across or aren't."""
