@@ -137,107 +137,123 @@ class Network:
         cuts = np.cumsum([np.prod(shape) for shape in Network.SHAPES])[:-1]
         return Network([part.reshape(shape).copy() for part, shape in zip(np.split(flat, cuts), Network.SHAPES)])
 
-    def read(self, inputs: np.ndarray, fresh: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, tuple[np.ndarray, ...]]:
-        """States after each step, and what backpropagation needs; ``fresh`` marks the first word of a document.
+    def read(self, inputs: np.ndarray, fresh: np.ndarray, state: np.ndarray,
+             learn: bool = False) -> tuple[np.ndarray, tuple[np.ndarray, ...]]:
+        """States after each step, each followed by a one, and with ``learn`` what backpropagation needs of each step.
 
-        Inside, lanes are the last axis, so that every part of a state lies together.
+        ``fresh`` marks the first word of a document.  Inside, lanes are the last axis, so that every part of a state
+        lies together.
         """
-        ahead, goes_on = turned(self.arrays[0][inputs]), (~fresh).astype(np.float32)
-        recurrent, state = turned(self.arrays[1]), turned(state)
-        states, before, new, gates, inner = (np.empty((len(inputs), n * STATE, inputs.shape[1]), np.float32)
-                                             for n in (1, 1, 1, 2, 3))
+        goes_on, recurrent, state = (~fresh).astype(np.float32), turned(self.arrays[1]), turned(state)
+        # Without ``learn`` all steps use the same few arrays, which then stay in the processor's cache.
+        kept = len(inputs) if learn else 1
+        before, new, gates, inner = (np.empty((kept, n * STATE, inputs.shape[1]), np.float32) for n in (1, 1, 2, 3))
+        after = np.ones((len(inputs), inputs.shape[1], STATE + 1), np.float32)
         for t in range(len(inputs)):
-            old = np.multiply(state, goes_on[t], out=before[t])
-            np.matmul(recurrent, old, out=inner[t])
-            gate = np.add(ahead[t, :2 * STATE], inner[t, :2 * STATE], out=gates[t])
+            at, ahead = t % kept, turned(self.arrays[0].take(inputs[t], axis=0))
+            old = np.multiply(state, goes_on[t], out=before[at])
+            np.matmul(recurrent, old, out=inner[at])
+            gate = np.add(ahead[:2 * STATE], inner[at, :2 * STATE], out=gates[at])
             np.exp(np.negative(gate, out=gate), out=gate)
             gate += 1
             np.reciprocal(gate, out=gate)
-            fill = np.multiply(gate[:STATE], inner[t, 2 * STATE:], out=new[t])
-            fill += ahead[t, 2 * STATE:]
+            fill = np.multiply(gate[:STATE], inner[at, 2 * STATE:], out=new[at])
+            fill += ahead[2 * STATE:]
             np.tanh(fill, out=fill)
-            state = np.subtract(old, fill, out=states[t])
+            state = old - fill
             state *= gate[STATE:]
             state += fill
-        return turned(states), (before, gates[:, :STATE], gates[:, STATE:], new, inner[:, 2 * STATE:], goes_on)
+            after[t, :, :-1] = state.T
+        return after, (before, gates[:, :STATE], gates[:, STATE:], new, inner[:, 2 * STATE:], goes_on)
 
     def predict(self, states: np.ndarray, classes: np.ndarray, members: np.ndarray, learn: bool = False):
         """Log-probability of each next word's class and, for named words, of the word within it.
 
-        With ``learn`` also the gradients of the states and of the two output layers.
+        With ``learn`` instead the gradients of the states and of the two output layers.
         """
         order = np.argsort(classes, kind="stable")
-        # Words are the last axis, by class.
-        x = np.ones((STATE + 1, len(states)), np.float32)
-        x[:-1], classes, members = states[order].T, classes[order], members[order]
-        share, total = softmax(self.arrays[2].T @ x)
+        # Words by class.
+        x, classes, members = states.take(order, axis=0), classes[order], members[order]
+        share, total = softmax(self.arrays[2].T @ x.T)
         places = np.arange(len(classes))
-        logs = np.log(share[classes, places] / total).astype(np.float64)
-        ends = np.searchsorted(classes, np.arange(NAMED // CLASS + 1)).tolist()
-        to_member = np.zeros_like(self.arrays[3]) if learn else None
+        ends = np.searchsorted(classes, np.arange(NAMED // CLASS + 1, dtype=classes.dtype)).tolist()
         if learn:
             share /= -total
             share[classes, places] += 1
-            back = self.arrays[2] @ share
+            back, to_member = self.arrays[2] @ share, np.zeros_like(self.arrays[3])
+        else:
+            logs = np.log(share[classes, places] / total).astype(np.float64)
         for c, (start, end) in enumerate(zip(ends, ends[1:])):
             if start == end:
                 continue
-            own, chosen = x[:, start:end], (members[start:end], places[:end - start])
-            inner, sums = softmax(self.arrays[3][c].T @ own)
-            logs[start:end] += np.log(inner[chosen] / sums)
+            own, weights, chosen = x[start:end], self.arrays[3][c], (members[start:end], places[:end - start])
+            inner, sums = softmax(weights.T @ own.T)
             if learn:
                 inner /= -sums
                 inner[chosen] += 1
-                np.matmul(own, inner.T, out=to_member[c])
-                back[:, start:end] += self.arrays[3][c] @ inner
-        in_place = np.empty_like(logs)
-        in_place[order] = logs
-        if not learn:
-            return in_place
-        to_states = np.empty((len(order), STATE), np.float32)
-        to_states[order] = back[:-1].T
-        return in_place, to_states, x @ share.T, to_member
+                np.matmul(own.T, inner.T, out=to_member[c])
+                back[:, start:end] += weights @ inner
+            else:
+                logs[start:end] += np.log(inner[chosen] / sums)
+        result = back[:-1].T if learn else logs
+        in_place = np.empty(result.shape, result.dtype)
+        in_place[order] = result
+        return (in_place, (share @ x).T, to_member) if learn else in_place
 
     def learn(self, inputs: np.ndarray, fresh: np.ndarray, state: np.ndarray, classes: np.ndarray, members: np.ndarray,
               real: np.ndarray) -> np.ndarray:
         """One step of gradient ascent on a window; returns the state after it."""
-        states, trace = self.read(inputs, fresh, state)
-        _, back, to_class, to_member = self.predict(states[real], classes[real], members[real], learn=True)
-        error = np.zeros_like(states)
-        error[real] = back
+        states, trace = self.read(inputs, fresh, state, learn=True)
+        taught = np.flatnonzero(real)
+        back, to_class, to_member = self.predict(states.reshape(-1, STATE + 1).take(taught, axis=0), classes[real],
+                                                 members[real], learn=True)
+        error = np.zeros((real.size, STATE), np.float32)
+        error[taught] = back
         before, reset, keep, new, inner, goes_on = trace
-        # All that doesn't depend on later steps is worked out for the whole window.
-        to_new, to_reset = (1 - keep) * (1 - new * new), inner * reset * (1 - reset)
-        to_keep = (before - new) * keep * (1 - keep)
-        error, flow = turned(error), np.zeros_like(before[0])
+        error, flow = turned(error.reshape(*real.shape, STATE)), np.zeros_like(before[0])
         toward, through = np.empty_like(before), np.empty((len(inputs), 3 * STATE, inputs.shape[1]), np.float32)
         for t in range(len(inputs) - 1, -1, -1):
             flow += error[t]
-            own = np.multiply(flow, to_new[t], out=toward[t])
-            np.multiply(own, to_reset[t], out=through[t, :STATE])
-            np.multiply(flow, to_keep[t], out=through[t, STATE:2 * STATE])
-            np.multiply(own, reset[t], out=through[t, 2 * STATE:])
+            to_reset, to_keep, to_inner = through[t, :STATE], through[t, STATE:2 * STATE], through[t, 2 * STATE:]
+            filled, own = 1 - keep[t], np.multiply(new[t], new[t], out=toward[t])
+            np.subtract(1, own, out=own)
+            own *= filled
+            own *= flow
+            np.multiply(inner[t], reset[t], out=to_reset)
+            to_reset *= 1 - reset[t]
+            to_reset *= own
+            np.subtract(before[t], new[t], out=to_keep)
+            to_keep *= keep[t]
+            to_keep *= filled
+            to_keep *= flow
+            np.multiply(own, reset[t], out=to_inner)
             flow *= keep[t]
             flow += self.arrays[1] @ through[t]
             flow *= goes_on[t]
-        to_recurrent = (before @ through.transpose(0, 2, 1)).sum(0)
-        through[:, 2 * STATE:] = toward
         to_input = turned(through)
-        n = np.float32(max(real.sum(), 1))
+        to_recurrent = (before @ to_input).sum(0)
+        to_input[..., 2 * STATE:] = np.swapaxes(toward, 1, 2)
+        n = np.float32(max(len(taught), 1))
         ids = inputs[real]
         order = np.argsort(ids, kind="stable")
-        rows, starts = np.unique(ids[order], return_index=True)
-        self.move(0, np.add.reduceat(to_input[real][order], starts) / n if len(rows) else None, rows)
+        ids = ids[order]
+        starts = np.flatnonzero(np.diff(ids, prepend=-1))
+        if len(starts):
+            sums = np.add.reduceat(to_input.reshape(real.size, -1).take(taught[order], axis=0), starts)
+            self.move(0, sums / n, ids[starts])
         for i, gradient in ((1, to_recurrent), (2, to_class), (3, to_member)):
             self.move(i, gradient / n, slice(None))
-        return states[-1]
+        return states[-1, :, :-1]
 
-    def move(self, i: int, gradient: np.ndarray | None, rows) -> None:
+    def move(self, i: int, gradient: np.ndarray, rows) -> None:
         """A step whose size shrinks with the gradients seen so far."""
-        if gradient is not None:
-            gradient = np.clip(gradient, -1, 1)
-            self.steps[i][rows] += gradient * gradient
-            self.arrays[i][rows] += np.float32(RATE) * gradient / np.sqrt(self.steps[i][rows])
+        gradient = np.clip(gradient, -1, 1)
+        seen = self.steps[i][rows]
+        seen += gradient * gradient
+        self.steps[i][rows] = seen
+        gradient *= np.float32(RATE)
+        gradient /= np.sqrt(seen)
+        self.arrays[i][rows] += gradient
 
 
 def turned(x: np.ndarray) -> np.ndarray:
@@ -279,8 +295,8 @@ def laid_out(place: np.ndarray, last: np.ndarray, sizes: np.ndarray, lanes: int
     step = np.arange(len(owner)) - np.repeat(np.cumsum(texts) - texts, texts)
     is_end = step == sizes[owner]
     named = (place >= 0) & (place < NAMED)
-    word_class, word_input = np.full(len(owner), CLASSES - 1), np.full(len(owner), NAMED + ENDINGS)
-    word_member = np.zeros(len(owner), np.int64)
+    word_class, word_input = np.full(len(owner), CLASSES - 1, np.int16), np.full(len(owner), NAMED + ENDINGS, np.int16)
+    word_member = np.zeros(len(owner), np.int16)
     word_class[~is_end] = np.where(named, place // CLASS, NAMED // CLASS + last)
     word_member[~is_end] = np.where(named, place % CLASS, 0)
     word_input[1:][step[1:] > 0] = np.where(named, place, NAMED + last)
@@ -312,11 +328,11 @@ def side_by_side(lanes: int, lengths: np.ndarray, step: np.ndarray, word_input:
     rank[np.argsort(-heights, kind="stable")] = np.arange(len(heights))
     shape = (int(heights.max()), len(heights))
     piece = np.repeat(np.arange(len(lengths)), lengths)
-    at = start_of[piece] + step, rank[lane_of][piece]
-    tables = [np.full(shape, NAMED + ENDINGS), np.zeros(shape, np.int64), np.zeros(shape, np.int64), np.zeros(shape, bool),
-              np.full(shape, -1)]
+    at = (start_of * shape[1] + rank[lane_of])[piece] + step * shape[1]
+    tables = [np.full(shape, NAMED + ENDINGS, np.int16), np.zeros(shape, np.int16), np.zeros(shape, np.int16),
+              np.zeros(shape, bool), np.full(shape, -1)]
     for table, values in zip(tables, (word_input, word_class, word_member, step == 0, document)):
-        table[at] = values
+        table.reshape(-1)[at] = values
     return Lanes(*tables, np.sort(heights)[::-1])
 
 
@@ -338,7 +354,7 @@ def log_probabilities(network: Network, lanes: Lanes, documents: int) -> np.ndar
     held: list[tuple] = []
     for steps, n in lanes.windows():
         states, _ = network.read(lanes.inputs[steps, :n], lanes.fresh[steps, :n], state[:n])
-        state, owner = states[-1], lanes.document[steps, :n]
+        state, owner = states[-1, :, :-1], lanes.document[steps, :n]
         real = owner >= 0
         held.append((states[real], lanes.classes[steps, :n][real], lanes.members[steps, :n][real], owner[real]))
         if sum(len(part[0]) for part in held) >= LANES * WINDOW or steps.stop >= len(lanes.inputs):

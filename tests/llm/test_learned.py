@@ -132,3 +132,16 @@ def test_scores_do_not_depend_on_other_texts():
 
     together = scores(texts)
     assert np.allclose(together[:40], [scores([text])[0] for text in texts[:40]], rtol=1e-4)
+
+
+def test_scoring_keeps_one_step_of_the_network():
+    """Only training needs what happened at each step; the states are the same without it."""
+    counts = recurrent_lm.Counts(pa.array(["a", "b"]), np.array([5, 3]), 10, 3, 2, np.full(recurrent_lm.ENDINGS, 0.1))
+    net = recurrent_lm.Network.fresh(counts)
+    rng = np.random.default_rng(5)
+    inputs, fresh = rng.integers(0, recurrent_lm.NAMED, (20, 7)), rng.random((20, 7)) < 0.2
+    state = rng.random((7, recurrent_lm.STATE)).astype(np.float32)
+    states, kept = net.read(inputs, fresh, state)
+    taught, all_kept = net.read(inputs, fresh, state, learn=True)
+    assert np.array_equal(states, taught)
+    assert {len(part) for part in kept[:-1]} == {1} and {len(part) for part in all_kept} == {20}
